@@ -2,13 +2,11 @@
 
 Sorting all legs of a tail number would put a placeholder tail number, which may stand on a large
 part of the table, into one task. So chains are formed within each aircraft's day, and then the
-first and last piece of each day are joined across midnight. Both steps are the same operation on
-*pieces*: runs of legs of which all but the first inherit their delay.
+first and last piece of each day are joined across midnight. A *piece* is a run of legs from `first`
+to `last` of which all but the first inherit their delay.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skytally.functions.flights import all_known, is_cancelled
@@ -19,6 +17,7 @@ from skytally.schemas import ROUTE
 MAX_HOURS_BETWEEN_LEGS = 24
 
 _LEG_ORDER = ("scheduled_departure", *ROUTE)
+_GROUP = ("tail_number", "day")
 
 
 def delay_chains(flights: DataFrame) -> DataFrame:
@@ -28,20 +27,8 @@ def delay_chains(flights: DataFrame) -> DataFrame:
     at this leg's origin, and was due to depart at most 24 hours earlier. Cancelled flights are no
     legs; repeated rows are one leg with their greatest delays.
     """
-    within_days = _join_pieces(_single_legs(flights), ["tail_number", "day"], adjacent=F.lit(True))
-
-    day = Window.partitionBy("tail_number", "day").orderBy("piece")
-    placed = within_days.withColumns(
-        {"opens_day": F.lag("piece").over(day).isNull(), "closes_day": F.lead("piece").over(day).isNull()}
-    )
-    may_inherit = F.col("opens_day") & (F.col("first.late_aircraft_delay") > 0)
-    may_pass_on = F.col("closes_day") & (F.col("last.arrival_delay") > 0)
-    is_loose = may_inherit | may_pass_on
-
-    # Loose pieces, two a day at most, meet those of the aircraft's other days; the rest stay apart.
-    candidates = placed.where(is_loose | (F.col("later_legs") > 0)).withColumn("day", F.when(~is_loose, F.col("day")))
-    across_midnight = F.col("opens_day") & F.col("previous.closes_day")
-    chains = _join_pieces(candidates, ["tail_number", "day"], adjacent=across_midnight)
+    pieces = _join_linked(_link_within_days(_legs(flights)))
+    chains = _join_linked(_link_across_midnight(pieces))
     return chains.where(F.col("later_legs") > 0).select(
         "tail_number",
         *(f"first.{name}" for name in _LEG_ORDER),
@@ -51,46 +38,69 @@ def delay_chains(flights: DataFrame) -> DataFrame:
     )
 
 
-def _single_legs(flights: DataFrame) -> DataFrame:
-    """Every leg as a piece of its own."""
+def _legs(flights: DataFrame) -> DataFrame:
     key = ("tail_number", *_LEG_ORDER)
-    delays = ("arrival_delay", "late_aircraft_delay")
-    flown = flights.where(all_known(key) & ~is_cancelled())
-    legs = flown.groupBy(*key).agg(*(F.coalesce(F.max(name), F.lit(0)).alias(name) for name in delays))
-    leg = F.struct(*_LEG_ORDER, *delays)
-    return legs.select(
-        "tail_number",
-        F.to_date("scheduled_departure").alias("day"),
+    delays = (F.coalesce(F.max(name), F.lit(0)).alias(name) for name in ("arrival_delay", "late_aircraft_delay"))
+    legs = flights.where(all_known(key) & ~is_cancelled()).groupBy(*key).agg(*delays)
+    return legs.withColumn("day", F.to_date("scheduled_departure"))
+
+
+def _in_order(*columns: str) -> WindowSpec:
+    return Window.partitionBy(*_GROUP).orderBy(*columns)
+
+
+def _inherits(leg: Column, before: Column) -> Column:
+    return (
+        (leg["late_aircraft_delay"] > 0)
+        & (before["arrival_delay"] > 0)
+        & (before["destination_airport"] == leg["origin_airport"])
+        & (leg["scheduled_departure"] <= before["scheduled_departure"] + hours(MAX_HOURS_BETWEEN_LEGS))
+    )
+
+
+def _link_within_days(legs: DataFrame) -> DataFrame:
+    """The few legs that can be part of a chain, each as a piece of its own.
+
+    A piece is `linked` if it inherits from the one before. It has an `open_start` if it may inherit
+    from the previous day, and an `open_end` if the next day may inherit from it.
+    """
+    leg, day = F.struct(*_LEG_ORDER, "arrival_delay", "late_aircraft_delay"), _in_order(*_LEG_ORDER)
+    before, after = F.col("before"), F.col("after")
+    pieces = legs.withColumns({"before": F.lag(leg).over(day), "after": F.lead(leg).over(day)}).select(
+        *_GROUP,
         leg.alias("first"),
         leg.alias("last"),
         F.lit(0).alias("later_legs"),
         F.lit(0.0).alias("inherited_minutes"),
+        _inherits(leg, before).alias("linked"),
+        _inherits(after, leg).alias("passes_on"),
+        (before.isNull() & (F.col("late_aircraft_delay") > 0)).alias("open_start"),
+        (after.isNull() & (F.col("arrival_delay") > 0)).alias("open_end"),
     )
+    return pieces.where("linked OR passes_on OR open_start OR open_end")
 
 
-def _join_pieces(pieces: DataFrame, group: Sequence[str], adjacent: Column) -> DataFrame:
-    """Join each piece of a group to the `previous` one, if the two are `adjacent` and it inherits."""
-    in_order = Window.partitionBy(*group).orderBy("first")
-    leg, before = F.col("first"), F.col("previous.last")
-    inherits = (
-        adjacent
-        & (leg["late_aircraft_delay"] > 0)
-        & (before["arrival_delay"] > 0)
-        & (before["destination_airport"] == leg["origin_airport"])
-        & (leg["scheduled_departure"] <= before["scheduled_departure"] + hours(MAX_HOURS_BETWEEN_LEGS))
-    )
-    linked = F.col("linked")
+def _link_across_midnight(pieces: DataFrame) -> DataFrame:
+    """Bring an aircraft's open pieces, two a day at most, into one group; the others stay apart."""
+    regrouped = pieces.withColumn("day", F.when(~(F.col("open_start") | F.col("open_end")), F.col("day")))
+    open_end_before = F.lag(F.when(F.col("open_end"), F.col("last"))).over(_in_order("first"))
+    linked = F.col("open_start") & _inherits(F.col("first"), F.col("before"))
+    return regrouped.withColumn("before", open_end_before).withColumn("linked", linked)
+
+
+def _join_linked(pieces: DataFrame) -> DataFrame:
+    """Merge every `linked` piece into the piece before it."""
+    linked = F.col("linked").eqNullSafe(True)
+    inherited_at_link = F.when(linked, F.col("first.late_aircraft_delay")).otherwise(0)
     return (
-        pieces.withColumn("previous", F.lag(F.struct(*pieces.columns)).over(in_order))
-        .withColumn("linked", inherits.eqNullSafe(True))
-        .withColumn("piece", F.count_if(~linked).over(in_order))
-        .groupBy(*group, "piece")
+        pieces.withColumn("piece", F.count_if(~linked).over(_in_order("first")))
+        .groupBy(*_GROUP, "piece")
         .agg(
             F.min("first").alias("first"),
             F.max("last").alias("last"),
             F.sum(F.col("later_legs") + linked.cast("int")).alias("later_legs"),
-            F.sum(F.col("inherited_minutes") + F.when(linked, leg["late_aircraft_delay"]).otherwise(0)).alias(
-                "inherited_minutes"
-            ),
+            F.sum(F.col("inherited_minutes") + inherited_at_link).alias("inherited_minutes"),
+            F.bool_or("open_start").alias("open_start"),
+            F.bool_or("open_end").alias("open_end"),
         )
     )

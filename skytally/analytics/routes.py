@@ -45,7 +45,7 @@ def route_overlap(flights: DataFrame) -> DataFrame:
     flown = flights.where(all_known(("airline", *ROUTE))).select("airline", *ROUTE).distinct()
     lineups = checkpoint(
         flown.groupBy(*ROUTE)
-        .agg(F.array_sort(F.collect_set("airline")).alias("airlines"))
+        .agg(F.array_sort(F.collect_list("airline")).alias("airlines"))
         .groupBy("airlines")
         .agg(F.count("*").alias("shared_routes"))
     )

@@ -30,14 +30,15 @@ def cluster_airports(flights: DataFrame, kinds: int = 4, starts: int = 4) -> Dat
     tightest result is kept.
     """
     mixes = checkpoint(cause_mixes(flights))
-    if mixes.isEmpty():
-        return mixes.withColumn("cluster", F.lit(0))
     features = array_to_vector(F.array(*SHARES.values()))
     # Equal mixes are one weighted point, or two centres could start on the same spot.
     points = checkpoint(mixes.groupBy(*SHARES.values()).count().select(features.alias("features"), "count"))
+    k = min(kinds, points.count())
+    if k < 2:
+        return mixes.withColumn("cluster", F.lit(0))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=kinds, seed=seed, weightCol="count", predictionCol="cluster", maxIter=300).fit(points)
+        return KMeans(k=k, initSteps=k, seed=seed, weightCol="count", predictionCol="cluster", maxIter=300).fit(points)
 
     best = min(concurrently(flights.sparkSession, fit, range(starts)), key=lambda model: model.summary.trainingCost)
     return best.transform(mixes.withColumn("features", features)).drop("features")

@@ -1,39 +1,16 @@
-"""Predicting how a single flight will turn out.
+"""Predicting how a single flight will turn out, with the `additive` models.
 
-The models are linear in a few categorical features. Flights with the same features are therefore
-interchangeable, and training reduces them to weighted cells in one pass: the optimizer then iterates
-over the cells, whose number does not follow the traffic, and finds the same fit as on the flights.
-Features are hashed, so a null or unseen value simply has no effect of its own.
+The features come from the timetable alone, so no prediction can see the outcome that it predicts.
 """
 
-from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, SQLTransformer
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.flights import all_known, is_cancelled, is_late
+from skytally.models.additive import fit_linear, fit_logistic, with_score
 from skytally.schemas import FLIGHT_KEY
-from skytally.sources.outputs import current_version, new_version
-from skytally.sources.shared import checkpoint
-
-# All that a model may know of a flight. None of it depends on how the flight turned out.
-FEATURES = {
-    "carrier": "airline",
-    "origin": "origin_airport",
-    "season": "month(scheduled_departure)",
-    "hour": "hour(scheduled_departure)",
-    "half_hours_planned": "scheduled_time div 30",
-}
-HASH_BUCKETS = 1 << 14
-
-# The ridge penalty on the summed loss. It keeps the effect of a rare airline or airport near zero.
-PENALTY = 20.0
 
 
 def split_by_date(flights: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
@@ -42,91 +19,58 @@ def split_by_date(flights: DataFrame, cutoff: date) -> tuple[DataFrame, DataFram
     return flights.where(earlier), flights.where(~earlier)
 
 
-def train_lateness(flights: DataFrame) -> PipelineModel:
+def train_lateness(flights: DataFrame) -> DataFrame:
     """Learn how likely a flight is to be late from its airline, origin, month and hour."""
-    return _train_classifier(flights, is_late(), ("carrier", "origin", "season", "hour"))
+    return fit_logistic(flights, _lateness_features(), is_late())
 
 
-def score_lateness(model: PipelineModel, flights: DataFrame) -> DataFrame:
+def score_lateness(model: DataFrame, flights: DataFrame) -> DataFrame:
     """Each flight's `probability` of being late, next to whether it was."""
-    return _score_classifier(model, flights, is_late().alias("late"))
+    return _probabilities(with_score(model, flights, _lateness_features()), is_late().alias("late"))
 
 
-def train_cancellation(flights: DataFrame) -> PipelineModel:
+def train_cancellation(flights: DataFrame) -> DataFrame:
     """Learn the risk of cancellation from airline, origin and month.
 
     The rare class is not reweighted, so the probabilities stay calibrated.
     """
-    return _train_classifier(flights, is_cancelled(), ("carrier", "origin", "season"))
+    return fit_logistic(flights, _cancellation_features(), is_cancelled())
 
 
-def score_cancellation(model: PipelineModel, flights: DataFrame) -> DataFrame:
+def score_cancellation(model: DataFrame, flights: DataFrame) -> DataFrame:
     """Each flight's `probability` of being cancelled, next to whether it was."""
-    return _score_classifier(model, flights, is_cancelled().alias("cancelled"))
+    return _probabilities(with_score(model, flights, _cancellation_features()), is_cancelled().alias("cancelled"))
 
 
-def train_arrival_delay(flights: DataFrame) -> PipelineModel:
+def train_arrival_delay(flights: DataFrame) -> DataFrame:
     """Learn the minutes that a flight loses or makes up under way, from airline and planned duration."""
-    arrived = _departed(flights).where(all_known(["arrival_delay"]))
     lost = F.col("arrival_delay").cast("double") - F.col("departure_delay")
-    features = ("carrier", "half_hours_planned")
-
-    def to_cells(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*features).agg(F.avg(lost).alias("label"), F.count("*").alias("weight"))
+    return fit_linear(_departed(flights).where(all_known(["arrival_delay"])), _en_route_features(), lost)
 
-    return _train(arrived, features, to_cells, LinearRegression(solver="l-bfgs"), prior_labels=[0.0])
 
-
-def score_arrival_delay(model: PipelineModel, flights: DataFrame) -> DataFrame:
+def score_arrival_delay(model: DataFrame, flights: DataFrame) -> DataFrame:
     """The `predicted_delay` at arrival of each flight that has departed."""
-    predicted = F.col("departure_delay") + F.col("prediction")
-    scored = model.transform(_departed(flights))
+    scored = with_score(model, _departed(flights), _en_route_features())
+    predicted = F.col("departure_delay") + F.col("score")
     return scored.select(*FLIGHT_KEY, "departure_delay", "arrival_delay", predicted.alias("predicted_delay"))
 
 
-def save_model(spark: SparkSession, model: PipelineModel, output: str) -> None:
-    """Publish a model, with the steps that derive its features, as the next version of `output`."""
-    with new_version(spark, output) as folder:
-        model.save(f"{folder}/model")
-
-
-def load_model(spark: SparkSession, output: str) -> PipelineModel:
-    """The model that was last published in `output`."""
-    return PipelineModel.load(f"{current_version(spark, output)}/model")
+def _cancellation_features() -> dict[str, Column]:
+    return {"airline": F.col("airline"), "origin": F.col("origin_airport"), "season": F.month("scheduled_departure")}
 
 
-def _departed(flights: DataFrame) -> DataFrame:
-    return flights.where(all_known(["departure_delay"]) & ~is_cancelled())
-
+def _lateness_features() -> dict[str, Column]:
+    return _cancellation_features() | {"hour": F.hour("scheduled_departure")}
 
-def _train_classifier(flights: DataFrame, outcome: Column, features: Sequence[str]) -> PipelineModel:
-    def to_cells(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*features, outcome.cast("double").alias("label")).agg(F.count("*").alias("weight"))
 
-    return _train(flights, features, to_cells, LogisticRegression(family="binomial"), prior_labels=[0.0, 1.0])
+def _en_route_features() -> dict[str, Column]:
+    return {"airline": F.col("airline"), "half_hours_planned": F.floor(F.col("scheduled_time") / 30)}
 
 
-def _score_classifier(model: PipelineModel, flights: DataFrame, outcome: Column) -> DataFrame:
-    probability = vector_to_array(F.col("probability"))[1]
-    return model.transform(flights).select(*FLIGHT_KEY, "origin_airport", outcome, probability.alias("probability"))
-
+def _departed(flights: DataFrame) -> DataFrame:
+    return flights.where(all_known(["departure_delay"]) & ~is_cancelled())
 
-def _train(
-    flights: DataFrame,
-    features: Sequence[str],
-    to_cells: Callable[[DataFrame], DataFrame],
-    estimator: Estimator,
-    prior_labels: list[float],
-) -> PipelineModel:
-    derived = ", ".join(f"string({FEATURES[name]}) AS {name}" for name in features)
-    derive = SQLTransformer(statement=f"SELECT *, {derived} FROM __THIS__")
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASH_BUCKETS)
 
-    # One featureless flight per prior label keeps the fit defined if an outcome has never been seen.
-    prior = flights.sparkSession.range(0, 1, 1, 1).select(
-        F.explode(F.lit(prior_labels)).alias("label"), F.lit(1).alias("weight")
-    )
-    cells = checkpoint(to_cells(derive.transform(flights)).unionByName(prior, allowMissingColumns=True))
-    total = cells.agg(F.sum("weight")).first()[0]
-    estimator.setParams(weightCol="weight", regParam=PENALTY / total, standardization=False)
-    return PipelineModel([derive, hasher, estimator.fit(hasher.transform(cells))])
+def _probabilities(scored: DataFrame, outcome: Column) -> DataFrame:
+    probability = 1 / (1 + F.exp(-F.col("score")))
+    return scored.select(*FLIGHT_KEY, "origin_airport", outcome, probability.alias("probability"))

@@ -3,10 +3,10 @@
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally.models import anomalies, clusters, forecast, outcomes
+from skytally.sources.outputs import publish
 from skytally.sources.shared import job_folder
 from skytally.sources.tables import read_table
 
@@ -47,10 +47,9 @@ def unusual_airport_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def _train_and_score(
     spark: SparkSession,
     data_dir: str,
-    train: Callable[[DataFrame], PipelineModel],
-    score: Callable[[PipelineModel, DataFrame], DataFrame],
+    train: Callable[[DataFrame], DataFrame],
+    score: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataFrame:
     earlier, later = outcomes.split_by_date(read_table(spark, data_dir, "flights"), date(HOLDOUT_YEAR, 1, 1))
-    output = job_folder(spark, "model")
-    outcomes.save_model(spark, train(earlier), output)
-    return score(outcomes.load_model(spark, output), later)
+    stored = publish(spark, job_folder(spark, "model"), {"model": train(earlier)})
+    return score(stored["model"], later)

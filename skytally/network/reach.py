@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from skytally.functions.flights import is_cancelled
 from skytally.functions.times import minutes
 from skytally.operators.joins import broadcast_if_small
-from skytally.sources.shared import checkpoint
+from skytally.sources.outputs import store
+from skytally.sources.shared import checkpoint, job_folder
 
 MIN_CONNECTION_MINUTES = 45
 
@@ -29,7 +30,8 @@ def same_day_reach(flights: DataFrame) -> DataFrame:
     earliest = F.min("lands").alias("earliest_arrival")
 
     reached = checkpoint(timetable.where(F.col("origin") == hub).groupBy(*_STOP).agg(earliest))
-    connections = checkpoint(_useful_connections(timetable, hub, reached))
+    # Every pass reads these again, which is much faster from Parquet than from a checkpoint.
+    connections = store(_useful_connections(timetable, hub, reached), job_folder(flights.sparkSession, "connections"))
     improved = reached
     while not improved.isEmpty():
         ready = F.col("earliest_arrival") + minutes(MIN_CONNECTION_MINUTES)

@@ -84,12 +84,13 @@ def _peek_first_lines(spark: SparkSession, pattern: str) -> DataFrame:
     # Nested and self-contained, so that it reaches executors that lack this package.
     def peek(batches):
         import io
+        from urllib.parse import quote
 
         import pyarrow as pa
         from pyarrow.fs import FileSystem
 
         def first_line(uri):
-            store, path = FileSystem.from_uri(uri)
+            store, path = FileSystem.from_uri(quote(uri, safe="%/:"))
             with io.TextIOWrapper(store.open_input_stream(path), "utf-8-sig", "replace") as lines:
                 return next((line.rstrip("\n") for line in lines if max(line) > " "), None)
 

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from skytally.operators.joins import join_null_safe
 from skytally.sources import files
@@ -89,13 +90,14 @@ class PartitionedTable:
     def _scan(self, paths: Iterable[str]) -> DataFrame:
         folders = [f"{self.folder}/{path}" for path in paths]
         if not folders:
+            # The limit lets the optimizer see that there are no rows, and drop joins with them.
             return self.spark.createDataFrame([], self.schema).limit(0)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def _commit(self, rows: DataFrame, rest: Manifest) -> None:
         with new_version(self.spark, self.folder) as version:
             # Rebalancing gathers small partitions into one file each and splits large ones.
-            labelled = rows.withColumn(_LABEL, self.partition).hint("rebalance", _LABEL)
+            labelled = rows.to(StructType.fromDDL(self.schema)).withColumn(_LABEL, self.partition).hint("rebalance", _LABEL)
             labelled.write.partitionBy(_LABEL).parquet(f"{version}/data")
             data = f"{version.removeprefix(f'{self.folder}/')}/data"
             written = {

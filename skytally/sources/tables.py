@@ -10,9 +10,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read Parquet with the declared schema of table `name`, which spares the job that would infer one."""
+    return spark.read.schema(ddl(TABLE_TYPES[name])).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema, which spares the job that would infer one."""
-    return spark.read.schema(ddl(TABLE_TYPES[name])).parquet(table_path(data_dir, name))
+    """Read one table of a data folder."""
+    return read_as(spark, table_path(data_dir, name), name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
