@@ -73,7 +73,11 @@ def _fit(cells: DataFrame, estimator: Estimator) -> DataFrame:
     # No cell has the first term. It holds the intercept's place, and a vocabulary must not be empty.
     terms = [f"{INTERCEPT}=", *(row.term for row in frequent.collect())]
 
-    fitted = estimator.fit(CountVectorizerModel.from_vocabulary(terms, "terms", "features").transform(cells))
+    encoded = CountVectorizerModel.from_vocabulary(terms, "terms", "features").transform(cells).drop("terms").persist()
+    try:
+        fitted = estimator.fit(encoded)
+    finally:
+        encoded.unpersist()
     names, values = zip(*(term.split("=", 1) for term in terms), strict=True)
     effects = [fitted.intercept, *fitted.coefficients.toArray()[1:]]
     return cells.sparkSession.createDataFrame(pa.table({"feature": names, "value": values, "effect": effects})).coalesce(1)

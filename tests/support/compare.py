@@ -2,15 +2,24 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from importlib import import_module
+from importlib.util import find_spec
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from skytally.queries import Query
 from skytally.schemas import TABLE_TYPES
 from skytally.sources.tables import table_path
 
 
+def statement_of(query: Query) -> str | None:
+    """The SQL that the query's package states for it, if any."""
+    module = query.__module__.removesuffix("queries") + "sql"
+    return getattr(import_module(module), query.__name__.upper(), None) if find_spec(module) else None
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """DuckDB's result over the tables of a data folder."""
     with duckdb.connect() as connection:
