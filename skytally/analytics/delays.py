@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.counts import count_flights, count_late, sums
 from skytally.functions.flights import all_known
+from skytally.operators.ranking import position
 from skytally.schemas import CAUSES, ROUTE
 
 PERCENTILES = (50, 90, 99)
@@ -70,3 +71,28 @@ def top_delayed_routes(flights: DataFrame, top: int = 10) -> DataFrame:
         "late_flights",
         (F.col("late_flights") / F.col("flights")).alias("delay_rate"),
     )
+
+
+def adjusted_punctuality(flights: DataFrame) -> DataFrame:
+    """Each airline's yearly late flights against those to be expected where and when it flies.
+
+    A plain delay rate punishes evening flights from crowded airports. `expected_late_flights`
+    applies the rate of all airlines in that year at the same origin and hour to the airline's own
+    departures, and a `lateness_ratio` below 1 is better than that. The ratio has six decimals, so
+    that equal records share a `position`; `plain_position` ranks by the unadjusted rate.
+    """
+    slot = ("year", "origin_airport", "hour")
+    dated = flights.where(all_known(("airline", "year", "origin_airport", "scheduled_departure")))
+    slots = dated.withColumn("hour", F.hour("scheduled_departure")).groupBy(*slot, "airline")
+    everyone = Window.partitionBy(*slot)
+    expected = F.col("flights") * (F.sum("late_flights").over(everyone) / F.sum("flights").over(everyone))
+    ratio = F.try_divide("late_flights", "expected_late_flights")
+    return (
+        slots.agg(count_flights(), count_late())
+        .withColumn("expected_late_flights", expected)
+        .groupBy("airline", "year")
+        .agg(*sums("flights", "late_flights", "expected_late_flights"))
+        .withColumn("lateness_ratio", F.round(F.coalesce(ratio, F.lit(1.0)), 6))
+        .withColumn("position", position(["year"], "lateness_ratio"))
+        .withColumn("plain_position", position(["year"], F.col("late_flights") / F.col("flights")))
+    )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytally.analytics import chains, delays, extracts, routes, scorecards, trends
+from skytally.analytics import chains, delays, extracts, routes, scorecards, timetable, trends
 from skytally.reports.rules import REPORT_YEAR
 from skytally.sources.tables import read_table, read_tables
 
@@ -90,3 +90,18 @@ def route_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def delay_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late-aircraft delay traced back along each aircraft's legs to the flight where it began."""
     return chains.delay_chains(read_table(spark, data_dir, "flights"))
+
+
+def adjusted_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airlines ranked by lateness after allowing for the airports and hours at which they fly."""
+    return delays.adjusted_punctuality(read_table(spark, data_dir, "flights"))
+
+
+def turnaround_knock_on(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a late arrival delays the aircraft's next departure, by airline and ground time."""
+    return timetable.turnaround_knock_on(read_table(spark, data_dir, "flights"))
+
+
+def hub_connectivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many onward flights each airline offers to those who arrive at each airport."""
+    return timetable.hub_connectivity(read_table(spark, data_dir, "flights"))

@@ -1,7 +1,18 @@
 """What the analyses return, as DuckDB SQL."""
 
 from skytally.schemas import CAUSES
-from skytally.sql import CANCELLED, CAUSE_MINUTES, LATE, LATE_DEPARTURE_FIRST, category_of, count_where, known, name_of
+from skytally.sql import (
+    CANCELLED,
+    CAUSE_MINUTES,
+    LANDS,
+    LATE,
+    LATE_DEPARTURE_FIRST,
+    OPERATED,
+    category_of,
+    count_where,
+    known,
+    name_of,
+)
 
 _ROUTES = "count(DISTINCT [origin_airport, destination_airport])"
 
@@ -190,3 +201,51 @@ FROM legs JOIN (
     FROM heirs GROUP BY chain
 ) USING (serial)
 """
+
+ADJUSTED_PUNCTUALITY = f"""
+SELECT *, rank() OVER (PARTITION BY year ORDER BY lateness_ratio) AS position,
+       rank() OVER (PARTITION BY year ORDER BY late_flights / flights) AS plain_position
+FROM (
+    SELECT airline, year, count(*) AS flights, {count_where(LATE)} AS late_flights, sum(risk) AS expected_late_flights,
+           round(coalesce(late_flights / nullif(expected_late_flights, 0), 1), 6) AS lateness_ratio
+    FROM (
+        SELECT *, avg({LATE}::INTEGER) OVER (PARTITION BY year, origin_airport, hour(scheduled_departure)) AS risk
+        FROM flights WHERE {known("airline", "year", "origin_airport", "scheduled_departure")}
+    )
+    GROUP BY airline, year
+)
+"""
+
+TURNAROUND_KNOCK_ON = f"""
+WITH legs AS (
+    SELECT airline, tail_number, scheduled_departure AS departs, origin_airport, destination_airport,
+           max({LANDS}) AS lands, max(departure_delay) > 0 AS left_late, max(arrival_delay) > 0 AS arrived_late,
+           row_number() OVER (ORDER BY airline, tail_number, departs, origin_airport, destination_airport) AS serial
+    FROM flights WHERE {OPERATED} GROUP BY airline, tail_number, departs, origin_airport, destination_airport
+)
+SELECT airline, date_diff('second', inbound.lands, outbound.departs) // 900 * 15 AS ground_minutes,
+       count(*) AS turnarounds, {count_where("inbound.arrived_late")} AS late_arrivals,
+       {count_where("inbound.arrived_late AND outbound.left_late")} AS knock_ons,
+       knock_ons / nullif(late_arrivals, 0) AS knock_on_rate
+FROM legs inbound JOIN legs outbound USING (airline, tail_number)
+WHERE outbound.serial = inbound.serial + 1 AND outbound.departs::DATE = inbound.departs::DATE
+  AND outbound.origin_airport = inbound.destination_airport AND outbound.departs >= inbound.lands
+GROUP BY airline, ground_minutes
+"""
+
+HUB_CONNECTIVITY = f"""
+WITH operated AS (SELECT *, {LANDS} AS lands FROM flights WHERE airline IS NOT NULL AND {OPERATED})
+SELECT airline, airport, count(choices) AS arrivals, count(*) - count(choices) AS departures,
+       {count_where("choices > 0")} AS connected_arrivals, avg(choices) AS onward_choices
+FROM (
+    SELECT airline, destination_airport AS airport, (
+        SELECT count(*) FROM operated onward
+        WHERE onward.airline = inbound.airline AND onward.origin_airport = inbound.destination_airport
+          AND onward.scheduled_departure::DATE = inbound.lands::DATE
+          AND date_diff('minute', inbound.lands, onward.scheduled_departure) BETWEEN 45 AND 180
+    ) AS choices
+    FROM operated inbound
+    UNION ALL SELECT airline, origin_airport, NULL FROM operated
+)
+GROUP BY airline, airport
+"""

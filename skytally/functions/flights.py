@@ -1,4 +1,4 @@
-"""What late, cancelled and identified mean for a typed flight row."""
+"""What late, cancelled and operated mean for a typed flight row."""
 
 import operator
 from collections.abc import Iterable
@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from skytally.functions.text import is_present
+from skytally.functions.times import minutes
 from skytally.schemas import CAUSES
 
 # The cancellation reason codes and what they stand for.
@@ -18,6 +19,9 @@ CANCELLATION_CATEGORIES = {
     "D": "security",
 }
 
+# The least time in which a traveller can change planes.
+MIN_CONNECTION_MINUTES = 45
+
 
 def all_known(columns: Iterable[str]) -> Column:
     """True if none of the columns is null. Unlike `dropna`, it is pushed down to the scan."""
@@ -39,6 +43,17 @@ def is_cancelled() -> Column:
     return is_present(F.col("cancellation_reason"))
 
 
+def is_operated() -> Column:
+    """True if the flight was not cancelled, joins two different airports and has usable times."""
+    timed = F.col("scheduled_departure").isNotNull() & (F.col("scheduled_time") > 0)
+    return timed & (F.col("origin_airport") != F.col("destination_airport")) & ~is_cancelled()
+
+
+def scheduled_arrival() -> Column:
+    """When the flight was due to land."""
+    return F.col("scheduled_departure") + minutes(F.col("scheduled_time"))
+
+
 def reason_initial() -> Column:
     """The first character of the cancellation reason."""
     return F.substring("cancellation_reason", 1, 1)

@@ -3,21 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.flights import is_cancelled
+from skytally.functions.flights import MIN_CONNECTION_MINUTES, is_operated, scheduled_arrival
 from skytally.functions.times import minutes
 from skytally.operators.joins import broadcast_if_small
 from skytally.sources.outputs import store
 from skytally.sources.shared import checkpoint, job_folder
 
-MIN_CONNECTION_MINUTES = 45
-
 _STOP = ["travel_date", "airport"]
 
 
 def same_day_reach(flights: DataFrame) -> DataFrame:
     """Per `travel_date`, every `airport` that can be reached from the hub, and its `earliest_arrival`.
 
-    The hub is the origin of most usable flights. A journey takes any number of flights that depart
+    The hub is the origin of most operated flights. A journey takes any number of flights that depart
     on the same date, with at least 45 minutes between landing and leaving. Cancelled flights don't
     count, and delays are ignored.
 
@@ -46,14 +44,12 @@ def same_day_reach(flights: DataFrame) -> DataFrame:
 
 
 def _timetable(flights: DataFrame) -> DataFrame:
-    departs, duration = F.col("scheduled_departure"), F.col("scheduled_time")
-    goes_somewhere = F.col("origin_airport") != F.col("destination_airport")
-    return flights.where(goes_somewhere & departs.isNotNull() & (duration > 0) & ~is_cancelled()).select(
-        F.to_date(departs).alias("travel_date"),
+    return flights.where(is_operated()).select(
+        F.to_date("scheduled_departure").alias("travel_date"),
         F.col("origin_airport").alias("origin"),
         F.col("destination_airport").alias("airport"),
-        departs.alias("departs"),
-        (departs + minutes(duration)).alias("lands"),
+        F.col("scheduled_departure").alias("departs"),
+        scheduled_arrival().alias("lands"),
     )
 
 

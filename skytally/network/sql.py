@@ -1,6 +1,6 @@
 """What the exact network analyses return, as recursive DuckDB SQL."""
 
-from skytally.sql import CANCELLED
+from skytally.sql import LANDS, OPERATED
 
 _LISTED_ROUTES = """
     FROM flights
@@ -42,10 +42,8 @@ SELECT * FROM journeys
 SAME_DAY_REACH = f"""
 WITH RECURSIVE usable AS (
     SELECT CAST(scheduled_departure AS DATE) AS travel_date, origin_airport, destination_airport, scheduled_departure,
-           scheduled_departure + to_minutes(scheduled_time) AS lands
-    FROM flights
-    WHERE origin_airport <> destination_airport AND scheduled_departure IS NOT NULL AND scheduled_time > 0
-      AND NOT {CANCELLED}
+           {LANDS} AS lands
+    FROM flights WHERE {OPERATED}
 ), hub AS (
     SELECT origin_airport FROM usable GROUP BY ALL ORDER BY count(*) DESC, origin_airport LIMIT 1
 ), landings(travel_date, airport, lands) AS (

@@ -2,10 +2,12 @@
 
 import string
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.counts import count_flights, sums
+from skytally.functions.flights import all_known
+from skytally.functions.text import is_present
 from skytally.operators.joins import join_null_safe
 from skytally.operators.lookups import lookup_lines
 from skytally.schemas import MONTHLY_KEY, ROUTE
@@ -54,6 +56,46 @@ def unmatched_codes(flights: DataFrame, airlines: DataFrame, airports: DataFrame
     )
 
 
+def recover_airport_codes(flights: DataFrame, airports: DataFrame) -> DataFrame:
+    """Which listed airport each unlisted `code` stands for, going by the flight numbers that use it.
+
+    Some deliveries use another code system, which no tidying can translate. But a flight number
+    keeps its route, so each such flight votes for the listed airport that its number mostly has at
+    that end. `recovered_code` has the most `votes`, and `agreement` is its share of all votes cast;
+    ties go to the smaller code.
+    """
+    service = ("airline", "flight_number")
+    listed = airports.select(F.col("iata_code").alias("code"), F.lit(True).alias("is_listed")).distinct()
+    ends = (
+        flights.groupBy(*service, *ROUTE)
+        .agg(count_flights())
+        .unpivot([*service, "flights"], list(ROUTE), "end", "code")
+        .where(is_present(F.col("code")))
+        .groupBy(*service, "end", "code")
+        .agg(*sums("flights"))
+        .join(listed, "code", "left")
+    )
+
+    def busiest(code: str, eligible: Column) -> Column:
+        return F.min(F.when(eligible, F.struct(-F.col("flights"), F.col(code).alias("code"), "flights")))
+
+    usual = busiest("code", F.col("is_listed") & all_known(service)).over(Window.partitionBy(*service, "end"))
+    ballots = ends.withColumn("choice", usual["code"]).where(F.col("is_listed").isNull())
+    voted = F.col("choice").isNotNull()
+    winner = busiest("choice", voted)
+    return (
+        ballots.groupBy("code", "choice")
+        .agg(*sums("flights"))
+        .groupBy("code")
+        .agg(
+            *sums("flights"),
+            winner["code"].alias("recovered_code"),
+            F.coalesce(winner["flights"], F.lit(0)).alias("votes"),
+            (winner["flights"] / F.sum(F.when(voted, F.col("flights")))).alias("agreement"),
+        )
+    )
+
+
 def reconcile_traffic(flights: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:
     """Per month, the way from the number of `flights` to the total that the warehouse `published`.
 

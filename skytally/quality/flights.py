@@ -21,6 +21,9 @@ from skytally.schemas import CAUSES, ROUTE
 # Causes may be fractional while the arrival delay is in whole minutes.
 CAUSE_TOLERANCE = 0.5
 
+# Days after a month's end at which its completeness is measured.
+LAG_DAYS = (1, 7, 30, 90)
+
 
 def reconcile_rules(flights: DataFrame) -> DataFrame:
     """Per airline and year, how far the raw and the warehouse rules disagree.
@@ -63,3 +66,17 @@ def audit_consistency(flights: DataFrame) -> DataFrame:
     clean = ~reduce(operator.or_, map(F.col, tests))
     counts = (F.count_if(name).alias(name) for name in tests)
     return flights.withColumns(tests).groupBy("airline").agg(count_flights(), *counts, F.count_if(clean).alias("clean"))
+
+
+def reporting_lag(flights: DataFrame) -> DataFrame:
+    """How long after its end a month's figures can be trusted, per month of scheduled departure.
+
+    `loaded_by_day_N` is the share of the month's rows that had arrived N days after its last day,
+    and `days_until_complete` is how long the last of them took.
+    """
+    month_end = F.last_day("scheduled_departure")
+    dated = flights.where(month_end.isNotNull()).withColumn("lag", F.datediff("loaded_at", month_end))
+    shares = ((F.count_if(F.col("lag") <= days) / F.count("*")).alias(f"loaded_by_day_{days}") for days in LAG_DAYS)
+    return dated.groupBy(F.year(month_end).alias("year"), F.month(month_end).alias("month")).agg(
+        count_flights(), *shares, F.greatest(F.max("lag"), F.lit(0)).alias("days_until_complete")
+    )

@@ -26,6 +26,11 @@ def unmatched_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return codes.unmatched_codes(*read_tables(spark, data_dir, "flights", "airlines", "airports"))
 
 
+def recovered_airport_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed airport behind each unlisted airport code, as the flight numbers reveal it."""
+    return codes.recover_airport_codes(*read_tables(spark, data_dir, "flights", "airports"))
+
+
 def lookup_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each month's published traffic differs from its number of flights."""
     return codes.reconcile_traffic(*read_tables(spark, data_dir, "flights", "airlines", "airports"))
@@ -39,3 +44,8 @@ def rule_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def flight_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per airline, the typed rows that contradict themselves or lack codes or a period."""
     return flights.audit_consistency(read_table(spark, data_dir, "flights"))
+
+
+def reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each month's flights were a day, a week, a month and a quarter after its end."""
+    return flights.reporting_lag(read_table(spark, data_dir, "flights"))

@@ -104,3 +104,28 @@ SELECT airline, count(*) AS flights,
        {count_where(" AND ".join(f"({test}) IS NOT TRUE" for test in _DEFECTS.values()))} AS clean
 FROM flights GROUP BY airline
 """
+
+RECOVERED_AIRPORT_CODES = """
+WITH ends AS (
+    SELECT airline, flight_number, side, code, EXISTS (SELECT 1 FROM airports WHERE iata_code = code) AS listed
+    FROM (UNPIVOT flights ON origin_airport, destination_airport INTO NAME side VALUE code) WHERE code <> ''
+), usual AS (
+    SELECT airline, flight_number, side, code AS choice FROM ends WHERE listed
+    GROUP BY airline, flight_number, side, code
+    QUALIFY row_number() OVER (PARTITION BY airline, flight_number, side ORDER BY count(*) DESC, code) = 1
+)
+SELECT code, CAST(sum(count(*)) OVER whole AS BIGINT) AS flights, choice AS recovered_code, count(choice) AS votes,
+       count(choice) / nullif(sum(count(choice)) OVER whole, 0) AS agreement
+FROM ends LEFT JOIN usual USING (airline, flight_number, side) WHERE NOT listed
+GROUP BY code, choice
+WINDOW whole AS (PARTITION BY code)
+QUALIFY row_number() OVER (whole ORDER BY count(choice) DESC, choice) = 1
+"""
+
+REPORTING_LAG = f"""
+SELECT CAST(year(month_end) AS INTEGER) AS year, CAST(month(month_end) AS INTEGER) AS month, count(*) AS flights,
+       {", ".join(f"avg((loaded <= month_end + {days})::INTEGER) AS loaded_by_day_{days}" for days in (1, 7, 30, 90))},
+       CAST(greatest(max(loaded) - month_end, 0) AS INTEGER) AS days_until_complete
+FROM (SELECT last_day(scheduled_departure) AS month_end, loaded_at::DATE AS loaded FROM flights)
+WHERE month_end IS NOT NULL GROUP BY month_end
+"""

@@ -46,6 +46,9 @@ LATE_DEPARTURE_FIRST = "(coalesce(departure_delay, arrival_delay, 0) > 0)"
 DECIDING_DELAY = integer("coalesce(nullif(departure_delay, ''), nullif(arrival_delay, ''), '0')")
 CANCELLED = "(coalesce(cancellation_reason, '') <> '')"
 CAUSE_MINUTES = f"({' + '.join(f'coalesce({cause}, 0)' for cause in CAUSES)})"
+OPERATED = f"""(origin_airport <> destination_airport AND scheduled_departure IS NOT NULL AND scheduled_time > 0
+    AND NOT {CANCELLED})"""
+LANDS = "(scheduled_departure + to_minutes(scheduled_time))"
 HAS_KEY = known(*FLIGHT_KEY)
 REASON_CODES = "('A', 'B', 'C', 'D')"
 
