@@ -8,12 +8,14 @@ A fitted model is a small table of (`feature`, `value`, `effect`). It can be rea
 scoring is a join that stays in generated code. A null, rare or unseen value has no effect.
 """
 
+import math
 from collections.abc import Mapping
 
 import pyarrow as pa
 from pyspark.ml import Estimator
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,26 +27,30 @@ INTERCEPT = "intercept"
 # The ridge penalty on the summed loss. It keeps the effect of a small airline or airport near zero.
 PENALTY = 20.0
 
-# Values get an effect if they are this frequent, the most frequent first. The solver's work is cubic
-# in their number.
-MIN_ROWS_PER_VALUE = 10
-MAX_EFFECTS = 1000
+# The penalty would leave a rarer value next to no effect, and such values slow the solver down.
+MIN_ROWS_PER_VALUE = 50
+
+# The size of a model, and the most that Spark's exact least-squares solver takes.
+MAX_EFFECTS = 4096
 
 
 def fit_logistic(rows: DataFrame, features: Mapping[str, Column], outcome: Column) -> DataFrame:
     """A model whose `score` is the log-odds of the outcome."""
     cells = _cells(rows, features, outcome.cast("double"), prior=0.5)
-    total, events = cells.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("label"))).first()
-    # The solver scales its penalty by the rows' summed variance.
-    penalty = PENALTY / (events * (1 - events / total))
-    return _fit(cells, GeneralizedLinearRegression(family="binomial", regParam=penalty, weightCol="weight", maxIter=50))
+    size, rate = _size_and_mean(cells)
+    # A generalized linear regression would take the rates as they are, but it has no line search
+    # and diverges when one cell outweighs the rest.
+    by_outcome = cells.selectExpr("terms", "stack(2, 1d, weight * label, 0d, weight * (1 - label)) AS (label, weight)")
+    estimator = LogisticRegression(regParam=PENALTY / size, weightCol="weight", standardization=False)
+    return _fit(by_outcome, _frequent_terms(cells), estimator, baseline=math.log(rate / (1 - rate)))
 
 
 def fit_linear(rows: DataFrame, features: Mapping[str, Column], target: Column) -> DataFrame:
     """A model whose `score` is the least-squares estimate of the target."""
     cells = _cells(rows, features, target, prior=0.0)
-    penalty = PENALTY / cells.agg(F.sum("weight")).first()[0]
-    return _fit(cells, LinearRegression(solver="normal", regParam=penalty, weightCol="weight", standardization=False))
+    size, mean = _size_and_mean(cells)
+    estimator = LinearRegression(solver="normal", regParam=PENALTY / size, weightCol="weight", standardization=False)
+    return _fit(cells, _frequent_terms(cells), estimator, baseline=mean)
 
 
 def with_score(model: DataFrame, rows: DataFrame, features: Mapping[str, Column]) -> DataFrame:
@@ -67,17 +73,24 @@ def _cells(rows: DataFrame, features: Mapping[str, Column], target: Column, prio
     return checkpoint(cells.select(terms.alias("terms"), "label", "weight").union(prior_row))
 
 
-def _fit(cells: DataFrame, estimator: Estimator) -> DataFrame:
+def _size_and_mean(cells: DataFrame) -> tuple[int, float]:
+    size, total = cells.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("label"))).first()
+    return size, total / size
+
+
+def _frequent_terms(cells: DataFrame) -> list[str]:
     counts = cells.select(F.explode("terms").alias("term"), "weight").groupBy("term").agg(*sums("weight"))
-    frequent = counts.where(F.col("weight") >= MIN_ROWS_PER_VALUE).orderBy(F.desc("weight"), "term").limit(MAX_EFFECTS)
-    # No cell has the first term. It holds the intercept's place, and a vocabulary must not be empty.
-    terms = [f"{INTERCEPT}=", *(row.term for row in frequent.collect())]
-
-    encoded = CountVectorizerModel.from_vocabulary(terms, "terms", "features").transform(cells).drop("terms").persist()
-    try:
-        fitted = estimator.fit(encoded)
-    finally:
-        encoded.unpersist()
-    names, values = zip(*(term.split("=", 1) for term in terms), strict=True)
-    effects = [fitted.intercept, *fitted.coefficients.toArray()[1:]]
-    return cells.sparkSession.createDataFrame(pa.table({"feature": names, "value": values, "effect": effects})).coalesce(1)
+    frequent = counts.where(F.col("weight") >= MIN_ROWS_PER_VALUE).orderBy(F.desc("weight"), "term")
+    return [row.term for row in frequent.take(MAX_EFFECTS)]
+
+
+def _fit(cells: DataFrame, terms: list[str], estimator: Estimator, baseline: float) -> DataFrame:
+    """The table of effects; just the `baseline` as intercept if no value is frequent enough."""
+    effects = {f"{INTERCEPT}=": baseline}
+    if terms:
+        fitted = estimator.fit(CountVectorizerModel.from_vocabulary(terms, "terms", "features").transform(cells))
+        effects = {f"{INTERCEPT}=": fitted.intercept, **dict(zip(terms, fitted.coefficients.toArray(), strict=True))}
+
+    names, values = zip(*(term.split("=", 1) for term in effects), strict=True)
+    table = pa.table({"feature": names, "value": values, "effect": list(effects.values())})
+    return cells.sparkSession.createDataFrame(table).coalesce(1)

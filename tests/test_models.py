@@ -78,6 +78,16 @@ def test_fitting_on_cells_recovers_planted_effects(spark):
         assert additive.with_score(model, rows, features).agg(F.max(F.abs(F.col("score") - truth))).first()[0] < 0.02
 
 
+def test_training_stays_calibrated_when_a_third_of_the_rows_are_one_flight(spark, medium_dir):
+    flights = read_table(spark, medium_dir, "flights")
+    one = flights.where("departure_delay > 0").limit(1)
+    copies = one.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(flights.count() // 2)))).drop("copy")
+    skewed = flights.union(copies)
+    scored = outcomes.score_lateness(outcomes.train_lateness(skewed), skewed).toArrow().to_pandas()
+    assert scored.probability.mean() == pytest.approx(scored.late.mean(), abs=0.005)
+    assert scored.probability.between(1e-4, 1 - 1e-4).all()
+
+
 @pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])
 def test_clusters_are_all_used_settled_and_tight(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
