@@ -52,7 +52,8 @@ def route_overlap(flights: DataFrame) -> DataFrame:
     members = lineups.select("*", F.posexplode("airlines").alias("place", "airline_a"))
     sizes = members.groupBy("airline_a").agg(F.sum("shared_routes").alias("routes_a"))
     rivals = F.slice("airlines", F.col("place") + 2, F.size("airlines"))
-    pairs = members.withColumn("airline_b", F.explode(rivals)).groupBy("airline_a", "airline_b").agg(*sums("shared_routes"))
+    rivalries = members.withColumn("airline_b", F.explode(rivals))
+    pairs = rivalries.groupBy("airline_a", "airline_b").agg(*sums("shared_routes"))
 
     shared = F.col("shared_routes")
     overlap = shared / (F.col("routes_a") + F.col("routes_b") - shared)

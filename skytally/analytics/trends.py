@@ -50,11 +50,13 @@ def rolling_delay_rate(flights: DataFrame) -> DataFrame:
 def cancellation_spells(flights: DataFrame) -> DataFrame:
     """The runs of consecutive days on which an airport cancelled at least a fifth of its departures."""
     for_weather = cancellation_category(F.col("cancellation_reason")) == "weather"
-    days = airport_days(flights, count_cancelled("cancellations"), F.count_if(for_weather).alias("weather_cancellations"))
+    count_weather = F.count_if(for_weather).alias("weather_cancellations")
+    days = airport_days(flights, count_cancelled("cancellations"), count_weather)
     disrupted = days.where(F.col("cancellations") * DISRUPTED_ONE_IN >= F.col("flights"))
 
     # Within a run the date and the row number rise together, so their difference names the run.
-    spell = F.unix_date("flight_date") - F.row_number().over(Window.partitionBy("origin_airport").orderBy("flight_date"))
+    by_date = Window.partitionBy("origin_airport").orderBy("flight_date")
+    spell = F.unix_date("flight_date") - F.row_number().over(by_date)
     return (
         disrupted.withColumn("spell", spell)
         .groupBy("origin_airport", "spell")

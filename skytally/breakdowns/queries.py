@@ -90,7 +90,8 @@ def departures_by_listed_station(spark: SparkSession, data_dir: str) -> DataFram
     """Flights of all years per listed airline and listed origin, with both names."""
     airlines, airports = read_tables(spark, data_dir, "airlines", "airports")
     stations = sum_by(_typed(spark, data_dir), ["airline", "origin_airport"], ["flights"])
-    return join_names(join_names(stations, "airline", airlines, "airline_name"), "origin_airport", airports, "origin_name")
+    with_airline = join_names(stations, "airline", airlines, "airline_name")
+    return join_names(with_airline, "origin_airport", airports, "origin_name")
 
 
 def named_route_traffic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from skytally.sql import CANCELLED, DECIDING_DELAY, LATE, category_of, count_whe
 
 
 def _rates(late: str) -> str:
-    return f"{count_where(late)} AS late_flights, count(*) AS rated_flights, {count_where(late)} / count(*) AS delay_rate"
+    return f"{count_where(late)} AS late_flights, count(*) AS rated_flights, late_flights / count(*) AS delay_rate"
 
 
 def _traffic(keys: str) -> str:

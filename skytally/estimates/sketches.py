@@ -52,11 +52,11 @@ def roll_up_sketches(sketches: DataFrame) -> DataFrame:
     A route or aircraft that several months or airlines share counts once.
     """
     level = F.when(F.grouping("airline") == 1, "network").when(F.grouping("month") == 1, "year").otherwise("month")
-    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"approx_{name}") for name in ("routes", "aircraft")]
+    routes, aircraft = (F.hll_sketch_estimate(F.hll_union_agg(name)) for name in ("routes", "aircraft"))
     levels = [("airline", "year", "month"), ("airline", "year"), ("year",)]
     return (
         sketches.groupingSets(levels, "airline", "year", "month")
-        .agg(level.alias("level"), *sums("flights"), *estimates)
+        .agg(level.alias("level"), *sums("flights"), routes.alias("approx_routes"), aircraft.alias("approx_aircraft"))
         .select("level", "airline", "year", "month", "flights", "approx_routes", "approx_aircraft")
     )
 
@@ -83,7 +83,8 @@ def approx_busiest_routes(flights: DataFrame, min_share: float = 0.001) -> DataF
         .groupBy(F.pmod(F.hash("item"), F.lit(ROUTE_SHARDS)))
         .agg(count_flights(), F.expr(f"approx_top_k(item, {math.ceil(2 / min_share)}, {tracked})").alias("top"))
     )
-    candidates = shards.withColumn("total", F.sum("flights").over(Window.partitionBy())).select("total", F.inline("top"))
+    with_total = shards.withColumn("total", F.sum("flights").over(Window.partitionBy()))
+    candidates = with_total.select("total", F.inline("top"))
 
     prefix = F.substring_index("item", ":", 1)
     start, length = F.length(prefix) + 2, prefix.cast("int")

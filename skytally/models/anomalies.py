@@ -1,6 +1,6 @@
 """Days on which an airport did not behave like itself."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skytally.analytics.trends import airport_days
@@ -31,16 +31,12 @@ def unusual_airport_days(flights: DataFrame, threshold: float = 3.5) -> DataFram
     days = _with_network_expectation(_calendar(flights)).repartition("origin_airport")
     for period in (F.year("flight_date"), F.month("flight_date")):
         days = _fit_expectation(days, Window.partitionBy("origin_airport", period))
-    days = days.withColumns({f"{name}_residual": _residual(F.col(name), _expected(name)) for name in MEASURES})
+    scored = _with_scores(days)
 
-    strongest = days.select("origin_airport", "flight_date", "flights", F.greatest(*map(_finding, MEASURES)).alias("top"))
-    return strongest.select(
-        "origin_airport",
-        "flight_date",
-        "flights",
-        *(f"top.{field}" for field in ("measure", "observed", "expected", "score")),
-        (F.col("top.strength") >= threshold).alias("unusual"),
-    ).where((F.col("flights") > 0) | F.col("unusual"))
+    unusual = F.greatest(*(F.abs(f"{name}_score") for name in MEASURES)) >= threshold
+    shown = scored.where((F.col("flights") > 0) | unusual).withColumn("top", F.greatest(*map(_finding, MEASURES)))
+    finding = (f"top.{field}" for field in ("measure", "observed", "expected", "score"))
+    return shown.select("origin_airport", "flight_date", "flights", *finding, unusual.alias("unusual"))
 
 
 def _expected(measure: str) -> Column:
@@ -66,14 +62,14 @@ def _with_network_expectation(days: DataFrame) -> DataFrame:
     exposures = {name: F.lit(1) if name == "flights" else F.col("flights") for name in MEASURES}
     dated = days.withColumns({"month": F.month("flight_date"), "weekday": F.weekday("flight_date")})
     rates = dated.groupBy("month", "weekday").agg(
-        *((F.sum(name) / F.greatest(F.sum(size), F.lit(1))).alias(f"{name}_expected") for name, size in exposures.items())
+        *((F.sum(name) / F.greatest(F.sum(size), F.lit(1))).alias(f"{name}_rate") for name, size in exposures.items())
     )
     # The rates are at most 12 x 7 rows.
     rated = dated.join(F.broadcast(rates), ["month", "weekday"])
-    return rated.withColumns({f"{name}_expected": _expected(name) * size for name, size in exposures.items()})
+    return rated.withColumns({f"{name}_expected": F.col(f"{name}_rate") * size for name, size in exposures.items()})
 
 
-def _fit_expectation(days: DataFrame, group: Window) -> DataFrame:
+def _fit_expectation(days: DataFrame, group: WindowSpec) -> DataFrame:
     """Scale the expectations of each group of days towards what was observed in it."""
 
     def fitted(name: str) -> Column:
@@ -88,10 +84,19 @@ def _residual(observed: Column, expected: Column) -> Column:
     return F.signum(observed - expected) * F.sqrt(F.abs(2 * (surprise - observed + expected)))
 
 
+def _with_scores(days: DataFrame) -> DataFrame:
+    """Score each measure by its residual, over the airport's scatter if that is more than chance."""
+
+    def score(residual: Column) -> Column:
+        scatter = F.avg(F.abs(residual)).over(Window.partitionBy("origin_airport")) * _DEVIATIONS_PER_MEAN_ABSOLUTE
+        return residual / F.greatest(scatter, F.lit(1.0))
+
+    residuals = days.withColumns({f"{name}_score": _residual(F.col(name), _expected(name)) for name in MEASURES})
+    return residuals.withColumns({f"{name}_score": score(F.col(f"{name}_score")) for name in MEASURES})
+
+
 def _finding(measure: str) -> Column:
-    residual = F.col(f"{measure}_residual")
-    scatter = F.avg(F.abs(residual)).over(Window.partitionBy("origin_airport")) * _DEVIATIONS_PER_MEAN_ABSOLUTE
-    score = residual / F.greatest(scatter, F.lit(1.0))
+    score = F.col(f"{measure}_score")
     return F.struct(
         F.abs(score).alias("strength"),
         F.lit(measure).alias("measure"),

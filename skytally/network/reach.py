@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from skytally.functions.flights import MIN_CONNECTION_MINUTES, is_operated, scheduled_arrival
 from skytally.functions.times import minutes
 from skytally.operators.joins import broadcast_if_small
-from skytally.sources.outputs import store
-from skytally.sources.shared import checkpoint, job_folder
+from skytally.sources.shared import checkpoint, keep_as_table
 
 _STOP = ["travel_date", "airport"]
 
@@ -28,15 +27,14 @@ def same_day_reach(flights: DataFrame) -> DataFrame:
     earliest = F.min("lands").alias("earliest_arrival")
 
     reached = checkpoint(timetable.where(F.col("origin") == hub).groupBy(*_STOP).agg(earliest))
-    # Every pass reads these again, which is much faster from Parquet than from a checkpoint.
-    connections = store(_useful_connections(timetable, hub, reached), job_folder(flights.sparkSession, "connections"))
+    connections = keep_as_table(_useful_connections(timetable, hub, reached))
     improved = reached
     while not improved.isEmpty():
         ready = F.col("earliest_arrival") + minutes(MIN_CONNECTION_MINUTES)
         waiting = improved.select("travel_date", F.col("airport").alias("origin"), ready.alias("ready"))
         boarded = connections.join(broadcast_if_small(waiting), ["travel_date", "origin"])
         onward = boarded.where(F.col("departs") >= F.col("ready")).select(*_STOP, "lands")
-        before = reached.select(*_STOP, F.col("earliest_arrival").alias("lands"), F.col("earliest_arrival").alias("old"))
+        before = reached.selectExpr(*_STOP, "earliest_arrival AS lands", "earliest_arrival AS old")
         arrivals = before.unionByName(onward, allowMissingColumns=True)
         reached = checkpoint(arrivals.groupBy(*_STOP).agg(earliest, F.min("old").alias("old")))
         improved = reached.where(~F.col("earliest_arrival").eqNullSafe(F.col("old")))

@@ -25,7 +25,8 @@ FROM (SELECT airline, year, airport, min(other) AS component FROM connected GROU
 
 FEWEST_LEGS = f"""
 WITH RECURSIVE routes AS (SELECT DISTINCT airline, origin_airport, destination_airport {_LISTED_ROUTES}),
-journeys(airline, origin_airport, destination_airport, legs) USING KEY (airline, origin_airport, destination_airport) AS (
+journeys(airline, origin_airport, destination_airport, legs)
+USING KEY (airline, origin_airport, destination_airport) AS (
     SELECT *, 1 FROM routes
     UNION ALL
     SELECT DISTINCT j.airline, j.origin_airport, r.destination_airport, j.legs + 1

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.operators.joins import broadcast_if_small
-from skytally.sources.shared import checkpoint
+from skytally.sources.shared import checkpoint, keep_as_table
 
 _PAGERANK_STEPS_PER_CHECKPOINT = 7
 
@@ -50,7 +50,7 @@ def connected_components(edges: DataFrame, within: Sequence[str]) -> DataFrame:
     MapReduce and Beyond" (2014), until every component is a star around its smallest node. The
     number of passes grows with the logarithm of a component's length, not with the length.
     """
-    links = edges.select(*within, F.greatest("source", "target").alias("node"), F.least("source", "target").alias("parent"))
+    links = edges.selectExpr(*within, "greatest(source, target) AS node", "least(source, target) AS parent")
     while True:
         links = checkpoint(_small_star(_large_star(links, within), within))
         if _are_stars(links, within):
@@ -66,20 +66,22 @@ def _large_star(links: DataFrame, within: Sequence[str]) -> DataFrame:
     """Link each node's larger neighbours to the smallest of the node and all its neighbours."""
     smallest = F.least("node", F.min("neighbour").over(Window.partitionBy(*within, "node")))
     neighbours = _both_ways(links, within).withColumn("parent", smallest)
-    return neighbours.where(F.col("neighbour") > F.col("node")).select(*within, F.col("neighbour").alias("node"), "parent")
+    larger = neighbours.where(F.col("neighbour") > F.col("node"))
+    return larger.select(*within, F.col("neighbour").alias("node"), "parent")
 
 
 def _small_star(links: DataFrame, within: Sequence[str]) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     hooked = links.withColumn("smallest", F.min("parent").over(Window.partitionBy(*within, "node")))
-    moved = hooked.select(*within, F.explode(F.array("node", "parent")).alias("node"), F.col("smallest").alias("parent"))
+    moved = hooked.selectExpr(*within, "explode(array(node, parent)) AS node", "smallest AS parent")
     return moved.where(F.col("node") != F.col("parent")).distinct()
 
 
 def _are_stars(links: DataFrame, within: Sequence[str]) -> bool:
     """True if every node with a smaller neighbour has no other neighbour."""
     unsettled = (F.count("*") > 1) & F.bool_or(F.col("neighbour") < F.col("node"))
-    return _both_ways(links, within).groupBy(*within, "node").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
+    nodes = _both_ways(links, within).groupBy(*within, "node").agg(unsettled.alias("unsettled"))
+    return nodes.where("unsettled").isEmpty()
 
 
 def shortest_paths(edges: DataFrame, within: Sequence[str]) -> DataFrame:
@@ -90,16 +92,18 @@ def shortest_paths(edges: DataFrame, within: Sequence[str]) -> DataFrame:
     more than the edges, they are extended by whole known paths, which doubles the distance in a
     pass: a long thin tail costs a few passes instead of one per hop.
     """
-    pair = (*within, "source", "target")
-    direct = checkpoint(edges.select(*pair).distinct().withColumn("hops", F.lit(1)))
+    pair = [*within, "source", "target"]
+    direct = keep_as_table(edges.select(*pair).distinct().withColumn("hops", F.lit(1)))
     edge_count = direct.count()
-    known, depth, frontier_count = direct, 1, edge_count
+    known, frontier, depth, frontier_count = direct, direct, 1, edge_count
     while frontier_count:
         steps, reach = (known, depth) if frontier_count <= edge_count else (direct, 1)
-        frontier = known.where(F.col("hops") == depth).select(*within, "source", F.col("target").alias("via"))
-        longer = frontier.join(steps.withColumnRenamed("source", "via"), [*within, "via"])
-        candidates = longer.where(F.col("source") != F.col("target")).select(*pair, F.col("hops") + depth)
-        known = checkpoint(known.union(candidates).groupBy(*pair).agg(F.min("hops").alias("hops")))
+        # These tables compress so well that their files' size would pass for a broadcast far too long.
+        onward = steps.withColumnRenamed("source", "via").hint("merge")
+        longer = frontier.select(*within, "source", F.col("target").alias("via")).join(onward, [*within, "via"])
+        best = longer.where("source != target").groupBy(*pair).agg((F.min("hops") + depth).alias("hops"))
+        found = keep_as_table(best.join(known.hint("merge"), pair, "anti"))
         depth += reach
-        frontier_count = known.where(F.col("hops") == depth).count()
+        known, frontier = known.union(found), found.where(F.col("hops") == depth)
+        frontier_count = frontier.count()
     return known

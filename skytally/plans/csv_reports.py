@@ -9,22 +9,13 @@ from skytally.operators.rejects import delay_fault, has_fault, reason_fault, rej
 from skytally.operators.selections import ALL, Selection, filter_choices
 from skytally.operators.tallies import summarize
 from skytally.reports import RAW, RAW_STRICT, REPORT_NAMES, Reports, Rules, views
-from skytally.reports.totals import control_totals
+from skytally.reports.totals import raw_control_totals
 from skytally.schemas import FLIGHT_COLUMNS
 from skytally.session import concurrently
 from skytally.sources.csv_files import read_csv_by_header, read_lookup_csv
 from skytally.sources.outputs import new_version, store_all
 from skytally.sources.shared import checkpoint
 
-_CONTROL_MEASURES = {
-    "monthly_flights": ("COUNT",),
-    "delay_rate": ("TotalDelayCount",),
-    "delay_counts": ("NumDelays",),
-    "cancellation_reasons": ("totalCancellations",),
-    "delay_causes": (),
-    "unique_routes": ("UniqueRoutes",),
-}
-
 
 def run_csv_reports(
     spark: SparkSession,
@@ -57,7 +48,7 @@ def run_csv_reports(
         stored = store_all(spark, folder, tables)
         builders = _views(stored, Selection(year, month, airline, airport).as_table(spark))
         concurrently(spark, lambda name: builders[name]().write.parquet(f"{folder}/views/{name}"), builders)
-    return control_totals(stored, _CONTROL_MEASURES, "bigint").withColumnRenamed("name", "report")
+    return raw_control_totals(stored)
 
 
 def _summarize_and_reject(raw: DataFrame, rules: Rules) -> tuple[DataFrame, DataFrame]:

@@ -8,8 +8,9 @@ from skytally.plans.dedup import run_dedup
 from skytally.plans.monthly_loads import MonthlyTraffic
 from skytally.plans.typed_ingest import run_typed_ingest
 from skytally.plans.warehouse_reports import INPUT_TABLES, publish_report, run_warehouse_reports
+from skytally.reports.queries import monthly_flights
 from skytally.schemas import FLIGHT_COLUMNS
-from skytally.sources.catalog import attach_folder, read_catalog_table
+from skytally.sources.catalog import attach_folder, read_catalog_table, replace_table, row_counts
 from skytally.sources.csv_files import read_csv_by_header
 from skytally.sources.line_archive import archived_name, restore_files, restore_lookup
 from skytally.sources.shared import job_folder
@@ -68,6 +69,18 @@ def published_unique_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published(spark, data_dir, "unique_routes")
 
 
+def published_raw_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the monthly traffic of the raw rows, unlisted codes included, as a catalog table."""
+    namespace, table = attach_folder(spark, data_dir), "RAW_MONTHLY_FLIGHTS"
+    replace_table(monthly_flights(spark, data_dir), namespace, table)
+    return read_catalog_table(spark, namespace, table)
+
+
+def catalog_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sizes of the three catalog inputs, to hold the published control totals against."""
+    return row_counts(spark, attach_folder(spark, data_dir, *INPUT_TABLES), *INPUT_TABLES)
+
+
 def delay_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The departure and arrival delay of every flight in the catalog table."""
     flights = read_catalog_table(spark, attach_folder(spark, data_dir, "flights"), "flights")

@@ -1,6 +1,6 @@
 """What the batch jobs return, as DuckDB SQL."""
 
-from skytally.plans.warehouse_reports import REPORT_TABLES
+from skytally.plans.warehouse_reports import INPUT_TABLES, REPORT_TABLES
 from skytally.reports import sql as raw_reports
 from skytally.schemas import CAUSES, FLIGHT_COLUMNS, FLIGHT_TYPES
 from skytally.sql import CANCELLED, HAS_KEY, LATE, SPLIT_LINES, WINNING_UPDATES, count_where, decimal, integer
@@ -16,21 +16,12 @@ FROM {SPLIT_LINES} line JOIN {SPLIT_LINES} header ON header.file_name = line.fil
 WHERE NOT line.is_header AND line.line_text <> ''
 """
 
+CSV_REPORT_RUN = f"WITH flights_raw AS MATERIALIZED ({CSV_GLOB_SCAN}) {raw_reports.REPORT_TOTALS}"
 
-def _control_total(name: str, report: str, total: str, label: str) -> str:
-    return f"SELECT '{name}' AS {label}, count(*) AS row_count, {total} AS total FROM ({report})"
+PUBLISHED_RAW_TRAFFIC = raw_reports.MONTHLY_FLIGHTS
 
-
-CSV_REPORT_RUN = f"WITH flights_raw AS MATERIALIZED ({CSV_GLOB_SCAN}) " + " UNION ALL ".join(
-    _control_total(name, report, f"CAST({total} AS BIGINT)", "report")
-    for name, report, total in (
-        ("monthly_flights", raw_reports.MONTHLY_FLIGHTS, 'coalesce(sum("COUNT"), 0)'),
-        ("delay_rate", raw_reports.DELAY_RATE, "coalesce(sum(TotalDelayCount), 0)"),
-        ("delay_counts", raw_reports.DELAY_COUNTS, "coalesce(sum(NumDelays), 0)"),
-        ("cancellation_reasons", raw_reports.CANCELLATION_REASONS, "coalesce(sum(totalCancellations), 0)"),
-        ("delay_causes", raw_reports.DELAY_CAUSES, "NULL"),
-        ("unique_routes", raw_reports.UNIQUE_ROUTES, "coalesce(sum(UniqueRoutes), 0)"),
-    )
+CATALOG_ROW_COUNTS = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, count(*) AS row_count FROM {table}" for table in INPUT_TABLES
 )
 
 # Grouping by a lookup's line keeps repeated codes and equal names apart.
@@ -71,7 +62,10 @@ SELECT l.airline AS "AIRLINE", count(DISTINCT [origin_airport, destination_airpo
 """
 
 WAREHOUSE_REPORT_RUN = " UNION ALL ".join(
-    _control_total(REPORT_TABLES[name], report, f"CAST(coalesce(sum({measure}), 0) AS DOUBLE)", "table_name")
+    f"""
+    SELECT '{REPORT_TABLES[name]}' AS table_name, count(*) AS row_count, coalesce(sum({measure}), 0)::DOUBLE AS total
+    FROM ({report})
+    """
     for name, report, measure in (
         ("monthly_flights", PUBLISHED_MONTHLY_FLIGHTS, '"COUNT"'),
         ("delay_rate", PUBLISHED_DELAY_RATE, "TotalFlightCount"),

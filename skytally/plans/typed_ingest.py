@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.text import empty_to_null, is_unreadable
+from skytally.functions.text import empty_to_null, is_present, parse
 from skytally.schemas import FLIGHT_TYPES
 from skytally.sources.outputs import publish
 
@@ -17,11 +17,19 @@ def type_flights(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     Empty text becomes null, and null always passes. Only the spelling is checked, so month 13 is
     accepted. Other columns pass through. Failing rows stay unchanged and gain `failed_columns`.
     """
-    failures = {name: is_unreadable(F.col(name), kind) for name, kind in FLIGHT_TYPES.items() if kind != "string"}
+    checked = {name: kind for name, kind in FLIGHT_TYPES.items() if kind != "string"}
+    values = F.struct(*(parse(F.col(name), kind).alias(name) for name, kind in checked.items()))
+    # The explode keeps the optimizer from copying the parsers into the filter. With two copies the
+    # generated loop outgrows what the JVM compiles, and runs four times slower.
+    parsed = raw.withColumn("typed", F.explode(F.array(values)))
+
+    failures = {name: is_present(F.col(name)) & F.col("typed")[name].isNull() for name in checked}
     fails = reduce(operator.or_, failures.values())
-    typed = {name: empty_to_null(F.col(name)).try_cast(kind) for name, kind in FLIGHT_TYPES.items()}
+    typed = {name: F.col("typed")[name] if name in checked else empty_to_null(F.col(name)) for name in FLIGHT_TYPES}
     failed_columns = F.array_compact(F.array(*(F.when(failure, name) for name, failure in failures.items())))
-    return raw.where(~fails).withColumns(typed), raw.where(fails).withColumn("failed_columns", failed_columns)
+    accepted = parsed.where(~fails).withColumns(typed)
+    quarantined = parsed.where(fails).withColumn("failed_columns", failed_columns)
+    return accepted.drop("typed"), quarantined.drop("typed")
 
 
 def run_typed_ingest(raw: DataFrame, output: str) -> DataFrame:

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.reports import REPORT_NAMES, WAREHOUSE, Reports
-from skytally.reports.rules import CAUSE_HEADINGS
-from skytally.reports.totals import control_totals
+from skytally.reports.totals import warehouse_control_totals
 from skytally.session import concurrently
 from skytally.sources.catalog import read_catalog_table, replace_table
 
@@ -21,15 +20,6 @@ REPORT_TABLES = {
     "unique_routes": "AIRLINES_DISTINCT_ROUTES",
 }
 
-_CONTROL_MEASURES = {
-    "monthly_flights": ("COUNT",),
-    "delay_rate": ("TotalFlightCount",),
-    "delay_counts": ("NumDelays",),
-    "cancellation_reasons": ("TotalCancellations",),
-    "delay_causes": CAUSE_HEADINGS,
-    "unique_routes": ("UniqueRoutes",),
-}
-
 _HIGHEST_FIRST = {"delay_counts": "NumDelays", "unique_routes": "UniqueRoutes"}
 
 
@@ -40,9 +30,8 @@ def run_warehouse_reports(spark: SparkSession, source: str, target: str) -> Data
     """
     reports = _reports(spark, source).summarized()
     concurrently(spark, lambda name: replace_table(reports.report(name), target, REPORT_TABLES[name]), REPORT_NAMES)
-    stored = {table: read_catalog_table(spark, target, table) for table in REPORT_TABLES.values()}
-    measures = {REPORT_TABLES[name]: columns for name, columns in _CONTROL_MEASURES.items()}
-    return control_totals(stored, measures, "double").withColumnRenamed("name", "table_name")
+    totals = warehouse_control_totals({name: read_report(spark, target, name) for name in REPORT_NAMES})
+    return totals.replace(REPORT_TABLES, subset="report").withColumnRenamed("report", "table_name")
 
 
 def publish_report(spark: SparkSession, source: str, target: str, name: str) -> DataFrame:

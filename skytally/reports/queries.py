@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from skytally.operators.rejects import delay_fault, reason_fault, rejected_rows
 from skytally.operators.selections import ALL, filter_choices, selection_filter
-from skytally.reports import RAW, RAW_STRICT, Reports, Rules, views
+from skytally.reports import RAW, RAW_STRICT, REPORT_NAMES, Reports, Rules, views
+from skytally.reports.totals import raw_control_totals
 from skytally.sources.outputs import publish
 from skytally.sources.shared import job_folder
 from skytally.sources.tables import read_table, read_tables
@@ -57,6 +58,12 @@ def unique_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _reports(spark, data_dir).unique_routes()
 
 
+def report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The control totals of all six reports, for which the raw rows are read once."""
+    reports = _reports(spark, data_dir).summarized()
+    return raw_control_totals({name: reports.report(name) for name in REPORT_NAMES})
+
+
 def value_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The choices of the four report filters, with ALL first."""
     return filter_choices(*read_tables(spark, data_dir, "flights_raw", "airlines", "airports"))

@@ -51,6 +51,18 @@ SELECT {_AIRLINE_NAME} AS AirlineName, routes AS UniqueRoutes
 FROM (SELECT airline, count(DISTINCT [origin_airport, destination_airport]) AS routes FROM flights_raw GROUP BY ALL) g
 """
 
+REPORT_TOTALS = " UNION ALL ".join(
+    f"SELECT '{name}' AS report, count(*) AS row_count, CAST({total} AS BIGINT) AS total FROM ({report})"
+    for name, report, total in (
+        ("monthly_flights", MONTHLY_FLIGHTS, 'coalesce(sum("COUNT"), 0)'),
+        ("delay_rate", DELAY_RATE, "coalesce(sum(TotalDelayCount), 0)"),
+        ("delay_counts", DELAY_COUNTS, "coalesce(sum(NumDelays), 0)"),
+        ("cancellation_reasons", CANCELLATION_REASONS, "coalesce(sum(totalCancellations), 0)"),
+        ("delay_causes", DELAY_CAUSES, "NULL"),
+        ("unique_routes", UNIQUE_ROUTES, "coalesce(sum(UniqueRoutes), 0)"),
+    )
+)
+
 VALUE_DOMAINS = """
 SELECT filter_name, 1 + row_number() OVER (PARTITION BY filter_name ORDER BY choice NULLS FIRST) AS position, choice
 FROM (

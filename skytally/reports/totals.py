@@ -1,4 +1,4 @@
-"""Control totals, by which a run's stored reports can be checked against its input."""
+"""Control totals, by which a run's reports can be checked against its input."""
 
 from collections.abc import Mapping
 from functools import reduce
@@ -6,18 +6,43 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skytally.reports.rules import CAUSE_HEADINGS
 
-def control_totals(tables: Mapping[str, DataFrame], measures: Mapping[str, tuple[str, ...]], kind: str) -> DataFrame:
-    """Per table its `name`, `row_count` and `total`, the sum of its measures as a `kind` of number.
+# The columns that each report's total adds up.
+_RAW_MEASURES = {
+    "monthly_flights": ("COUNT",),
+    "delay_rate": ("TotalDelayCount",),
+    "delay_counts": ("NumDelays",),
+    "cancellation_reasons": ("totalCancellations",),
+    "delay_causes": (),
+    "unique_routes": ("UniqueRoutes",),
+}
+_WAREHOUSE_MEASURES = {
+    "monthly_flights": ("COUNT",),
+    "delay_rate": ("TotalFlightCount",),
+    "delay_counts": ("NumDelays",),
+    "cancellation_reasons": ("TotalCancellations",),
+    "delay_causes": CAUSE_HEADINGS,
+    "unique_routes": ("UniqueRoutes",),
+}
 
-    Missing values count as 0. A table without measures has a null total.
-    """
 
+def raw_control_totals(reports: Mapping[str, DataFrame]) -> DataFrame:
+    """Each raw `report` with its `row_count` and the `total` of what it counts; null for the minutes."""
+    return _totals(reports, _RAW_MEASURES, "bigint")
+
+
+def warehouse_control_totals(reports: Mapping[str, DataFrame]) -> DataFrame:
+    """Each warehouse `report` with its `row_count` and the `total` of its main measure."""
+    return _totals(reports, _WAREHOUSE_MEASURES, "double")
+
+
+def _totals(reports: Mapping[str, DataFrame], measures: Mapping[str, tuple[str, ...]], kind: str) -> DataFrame:
     def totals_of(name: str) -> DataFrame:
         sums = [F.coalesce(F.sum(measure), F.lit(0)) for measure in measures[name]]
         total = sum(sums) if sums else F.lit(None)
-        return tables[name].agg(
-            F.lit(name).alias("name"), F.count("*").alias("row_count"), total.cast(kind).alias("total")
+        return reports[name].agg(
+            F.lit(name).alias("report"), F.count("*").alias("row_count"), total.cast(kind).alias("total")
         )
 
     return reduce(DataFrame.union, map(totals_of, measures))

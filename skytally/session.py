@@ -14,8 +14,10 @@ Result = TypeVar("Result")
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A report run generates more classes than the default 100, and would compile them over and over.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

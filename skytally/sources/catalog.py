@@ -1,8 +1,10 @@
 """Tables in the session's catalog, addressed as `namespace.table`."""
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skytally.sources import files
 from skytally.sources.shared import job_folder
@@ -14,6 +16,16 @@ def read_catalog_table(spark: SparkSession, namespace: str, name: str) -> DataFr
     return spark.table(f"{namespace}.{name}")
 
 
+def row_counts(spark: SparkSession, namespace: str, *names: str) -> DataFrame:
+    """The `table_name` and `row_count` of tables of a namespace."""
+
+    def count(name: str) -> DataFrame:
+        table = read_catalog_table(spark, namespace, name)
+        return table.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+
+    return reduce(DataFrame.union, map(count, names))
+
+
 def replace_table(rows: DataFrame, namespace: str, name: str) -> None:
     """Store the rows as a table, replacing an earlier one of that name.
 

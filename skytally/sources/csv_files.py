@@ -29,7 +29,7 @@ def read_lookup_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """
     lines = read_csv(spark, path, nullValue="\0")
     line_no = F.col("LINE_NO").cast("bigint") if "LINE_NO" in lines.columns else F.monotonically_increasing_id()
-    return lines.select(line_no.alias("line_no"), F.col("IATA_CODE").alias("iata_code"), F.col(name.upper()).alias(name))
+    return lines.select(line_no, "IATA_CODE", name.upper()).toDF("line_no", "iata_code", name)
 
 
 def decode_path(path: Column) -> Column:
@@ -57,13 +57,15 @@ def read_csv_by_header(
     headers = _first_lines(spark, pattern).select(
         "path", name_of(F.col("path")).alias("file_name"), split_fields(F.col("line")).alias("names")
     )
-    places = (f"nullif(int(array_position(names, '{name.upper()}')), 0) AS at_{name}" for name in columns)
+    places = (f"int(array_position(names, '{name.upper()}')) - 1 AS at_{name}" for name in columns)
     layouts = checkpoint(headers.selectExpr("path", "file_name", "size(names) AS width", *places))
     fields = [f"field_{number}" for number in range(layouts.agg(F.max("width")).first()[0] or 1)]
 
-    rows = _csv_reader(spark).schema(ddl(dict.fromkeys(fields, "string"))).csv(pattern)
-    placed = rows.withColumn("path", F.col("_metadata.file_path")).join(broadcast_if_small(layouts), "path")
-    return placed.selectExpr("file_name", *(f"elt(at_{name}, {', '.join(fields)}) AS {name}" for name in columns))
+    # With a column to prune, the parser pads short lines instead of handling an exception for each.
+    rows = _csv_reader(spark).schema(ddl(dict.fromkeys([*fields, "unused"], "string"))).csv(pattern)
+    records = rows.select(F.col("_metadata.file_path").alias("path"), F.array(*fields).alias("fields"))
+    picked = (f"get(fields, at_{name}) AS {name}" for name in columns)
+    return records.join(broadcast_if_small(layouts), "path").selectExpr("file_name", *picked)
 
 
 def _reader(spark: SparkSession) -> DataFrameReader:

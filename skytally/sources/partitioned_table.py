@@ -95,9 +95,10 @@ class PartitionedTable:
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def _commit(self, rows: DataFrame, rest: Manifest) -> None:
+        conformed = rows.to(StructType.fromDDL(self.schema))
         with new_version(self.spark, self.folder) as version:
             # Rebalancing gathers small partitions into one file each and splits large ones.
-            labelled = rows.to(StructType.fromDDL(self.schema)).withColumn(_LABEL, self.partition).hint("rebalance", _LABEL)
+            labelled = conformed.withColumn(_LABEL, self.partition).hint("rebalance", _LABEL)
             labelled.write.partitionBy(_LABEL).parquet(f"{version}/data")
             data = f"{version.removeprefix(f'{self.folder}/')}/data"
             written = {

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skytally.sources.outputs import store
+
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder. Only a local session may do without naming one."""
@@ -28,3 +30,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows now and keep them in the shared folder, where they outlive any executor."""
     shared_root(rows.sparkSession)
     return rows.checkpoint()
+
+
+def keep_as_table(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as Parquet: dearer to set up, and far faster for many rows that are read often."""
+    return store(rows, job_folder(rows.sparkSession, "step"))

@@ -9,7 +9,11 @@ from skytally.sources import files
 from skytally.sources.shared import job_folder
 from skytally.streaming.job import StreamJob
 
-REPLAY_BATCHES = 3
+MIN_BATCHES = 3
+MAX_BATCHES = 100
+
+# State is evicted between batches only, so a larger table is replayed in more of them.
+ROWS_PER_TASK_AND_BATCH = 1_000_000
 
 
 def read_feed(spark: SparkSession, landing: str, schema: StructType | str) -> DataFrame:
@@ -17,16 +21,22 @@ def read_feed(spark: SparkSession, landing: str, schema: StructType | str) -> Da
     return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(landing)
 
 
-def batches_by_arrival(rows: DataFrame, count: int = REPLAY_BATCHES) -> Column:
+def batches_by_arrival(rows: DataFrame) -> Column:
     """A batch number that cuts rows into about equal parts in `loaded_at` order, keeping loads whole."""
-    arrival = epoch_seconds(F.col("loaded_at"))
-    cuts = rows.select(arrival.alias("arrival")).approxQuantile("arrival", [n / count for n in range(1, count)], 0.01)
+    arrival, count = epoch_seconds(F.col("loaded_at")), _batch_count(rows)
+    shares = [number / count for number in range(1, count)]
+    cuts = rows.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.1 / count)
     return sum(((arrival > cut).cast("int") for cut in cuts), F.lit(0))
 
 
-def batches_by_delivery(count: int = REPLAY_BATCHES) -> Column:
+def batches_by_delivery(rows: DataFrame) -> Column:
     """A batch number that deals whole `source_file`s to the batches."""
-    return F.pmod(F.xxhash64("source_file"), F.lit(count))
+    return F.pmod(F.xxhash64("source_file"), F.lit(_batch_count(rows)))
+
+
+def _batch_count(rows: DataFrame) -> int:
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(max(rows.count() // (tasks * ROWS_PER_TASK_AND_BATCH), MIN_BATCHES), MAX_BATCHES)
 
 
 def replay(rows: DataFrame, batch: Column, job: StreamJob) -> DataFrame:

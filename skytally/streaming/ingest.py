@@ -35,9 +35,11 @@ class RawIngest(StreamJob):
 
     def result(self) -> DataFrame:
         """Per `source_file`, the number of its stored rows of each kind."""
-        rows = self.quarantine().select("source_file", "cause").union(self.accepted().select("source_file", F.lit("accepted")))
+        accepted = self.accepted().select("source_file", F.lit("accepted").alias("cause"))
+        rows = accepted.union(self.quarantine().select("source_file", "cause"))
         kinds = ("accepted", "bad_delay", "bad_reason")
-        return rows.groupBy("source_file").agg(*(F.count_if(F.col("cause") == kind).alias(f"{kind}_rows") for kind in kinds))
+        counts = (F.count_if(F.col("cause") == kind).alias(f"{kind}_rows") for kind in kinds)
+        return rows.groupBy("source_file").agg(*counts)
 
 
 class FlightUpdates(StreamJob):

@@ -59,7 +59,7 @@ def awkward_tables(seed: int = 1, size: int = 1500) -> dict[str, list[dict]]:
         "flight_updates": _updates(random, flights),
         "airlines": lookup(
             "airline",
-            [("AA", "Old Alpha"), ("BB", "Beta, \"B\""), ("CC", "Beta, \"B\""), ("DD", "ALL"), ("NN", "Gone"), ("NN", None)]
+            [("AA", "Old Alpha"), ("BB", 'Beta, "B"'), ("CC", 'Beta, "B"'), ("DD", "ALL"), ("NN", "Gone"), ("NN", None)]
             + [(None, "Nobody"), ("", ""), ("AA", "Ålpha "), ("QQ", "Idle"), ("QQ", "Idle")],
         ),
         "airports": lookup(
@@ -117,7 +117,8 @@ def _rotation(random: Random) -> list[dict]:
             "late_aircraft_delay": random.choice([None, -1.0, 0.25, 19.5, 20.0, 20.0]),
         }
         loaded_at = departure + timedelta(hours=random.choice([-9000, -100, 1, 2, 2, 3, 72, 73, 9000]))
-        legs.append({name: None if random.random() < 0.03 else value for name, value in leg.items()} | {"loaded_at": loaded_at})
+        with_gaps = {name: None if random.random() < 0.03 else value for name, value in leg.items()}
+        legs.append(with_gaps | {"loaded_at": loaded_at})
         origin, departure = destination, departure + timedelta(minutes=random.choice([0, 60, 90, 600, 1440, 1441]))
     return legs
 
@@ -159,7 +160,8 @@ def _updates(random: Random, flights: list[dict]) -> list[dict]:
     for update_id, row in enumerate(_flights(random, 250)):
         target = random.choice(targets) if random.random() < 0.8 else row
         change_type = random.choice(["upsert"] * 6 + ["delete"] * 3 + ["UPSERT", "hold", None])
-        rows.append(row | {name: target[name] for name in FLIGHT_KEY} | {"update_id": update_id, "change_type": change_type})
+        key = {name: target[name] for name in FLIGHT_KEY}
+        rows.append(row | key | {"update_id": update_id, "change_type": change_type})
     return rows + random.sample(rows, 20)
 
 
@@ -167,7 +169,7 @@ def _selections(random: Random) -> list[dict]:
     choices = {
         "year": ["ALL", "ALL", "ALL", "2015", "2015", None],
         "month": ["ALL", "ALL", "ALL", "3", "12", ""],
-        "airline": ["ALL", "ALL", "ALL", "Beta, \"B\"", "Ålpha ", "Invalid IATA Code", "Old Alpha", None],
+        "airline": ["ALL", "ALL", "ALL", 'Beta, "B"', "Ålpha ", "Invalid IATA Code", "Old Alpha", None],
         "airport": ["ALL", "ALL", "ALL", "Ash", "Birch", "Invalid IATA Code", "ash", None],
     }
     settings = [dict.fromkeys(choices, "ALL")] * 2

@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from skytally.analytics import chains, delays, routes, scorecards, trends
+from skytally.analytics import chains, delays, routes, scorecards, timetable, trends
 from tests.support.compare import assert_rows
 from tests.support.tables import at, flight, frame
 
@@ -51,7 +51,10 @@ def test_a_spell_needs_a_fifth_and_ends_on_a_day_without_flights(spark):
     result = trends.cancellation_spells(frame(spark, "flights", cancelled + [on_day(2)] * 4 + [on_day(5)] * 5))
     assert_rows(
         result,
-        [("XXA", date(2015, 1, 1), date(2015, 1, 2), 2, 6, 2, 1), ("XXA", date(2015, 1, 4), date(2015, 1, 4), 1, 1, 1, 0)],
+        [
+            ("XXA", date(2015, 1, 1), date(2015, 1, 2), 2, 6, 2, 1),
+            ("XXA", date(2015, 1, 4), date(2015, 1, 4), 1, 1, 1, 0),
+        ],
     )
 
 
@@ -73,15 +76,17 @@ def test_an_older_month_never_stands_in_for_a_missing_one(spark):
 
 
 def test_percentiles_are_never_interpolated(spark):
-    flights = frame(spark, "flights", [flight(arrival_delay=10 * n) for n in range(1, 11)] + [flight(arrival_delay=None)])
+    flights = frame(spark, "flights", [flight(arrival_delay=delay) for delay in (None, *range(10, 101, 10))])
     assert_rows(delays.arrival_delay_percentiles(flights), [("AA", 2015, 10, 50, 90, 100, 100)])
 
 
 def test_routes_reopen_but_years_across_a_gap_are_not_compared(spark):
-    flights = [flight(year=year) for year in (2013, 2015, 2015)] + [flight(airline="BB", year=year) for year in (2014, 2017)]
+    years = {"AA": (2013, 2015, 2015), "BB": (2014, 2017)}
+    flights = [flight(airline=airline, year=year) for airline in years for year in years[airline]]
     result = routes.route_changes(frame(spark, "flights", flights)).select("year", "airline", "change", "flights")
     assert_rows(
-        result, [(2014, "AA", "closed", 1), (2015, "AA", "opened", 2), (2014, "BB", "opened", 1), (2015, "BB", "closed", 1)]
+        result,
+        [(2014, "AA", "closed", 1), (2015, "AA", "opened", 2), (2014, "BB", "opened", 1), (2015, "BB", "closed", 1)],
     )
 
 
@@ -92,3 +97,38 @@ def test_the_cube_counts_a_shared_route_once_and_tells_null_from_all(spark):
         cube.select("open_filters", "airline", "flights", "unique_routes"),
         [(13, "AA", 1, 1), (13, None, 2, 2), (15, None, 3, 2)],
     )
+
+
+def test_an_airline_that_is_better_at_every_airport_ranks_first_once_adjusted(spark):
+    records = {("AA", "CROWDED"): (10, 7), ("AA", "QUIET"): (1, 0), ("BB", "CROWDED"): (1, 1), ("BB", "QUIET"): (10, 2)}
+    flights = [
+        flight(airline=airline, origin_airport=origin, departure_delay=int(number < late))
+        for (airline, origin), (count, late) in records.items()
+        for number in range(count)
+    ]
+    result = delays.adjusted_punctuality(frame(spark, "flights", flights))
+    assert_rows(
+        result.select("airline", "expected_late_flights", "position", "plain_position"),
+        [("AA", 82 / 11, 1, 2), ("BB", 28 / 11, 2, 1)],
+    )
+
+
+def test_turnarounds_are_banded_by_planned_ground_time(spark):
+    rotation = [
+        leg(-10, "A", "B", 20, None),
+        leg(-8.5, "B", "C", 5, None, departure_delay=10),
+        leg(-6.8, "C", "D", 0, None),
+        leg(-4, "D", "E", 9, None, departure_delay=10),
+        leg(-2, "ELSEWHERE", "F", 9, None),
+        leg(9, "F", "NEXT DAY", 0, None),
+    ]
+    result = timetable.turnaround_knock_on(frame(spark, "flights", rotation * 2))
+    assert_rows(result, [("AA", 30, 2, 2, 1, 0.5), ("AA", 105, 1, 0, 0, None)])
+
+
+def test_connections_leave_45_to_180_minutes_after_landing_on_the_same_airline(spark):
+    inbound = [leg(-10, "A", "HUB", 0, None), leg(-2, "A", "HUB", 0, None)]
+    outbound = [leg(-9 + minutes / 60, "HUB", "B", 0, None) for minutes in (44, 45, 180, 181)]
+    rival = leg(-8, "HUB", "B", 0, None, airline="BB")
+    result = timetable.hub_connectivity(frame(spark, "flights", [*inbound, *outbound, rival]))
+    assert_rows(result.where("airport = 'HUB'"), [("AA", "HUB", 2, 4, 1, 1.0), ("BB", "HUB", 0, 1, 0, None)])

@@ -72,6 +72,6 @@ def test_dedup_merge_and_add_load(spark, data_dir, output):
 
 def test_stream_catches_up_with_a_landing_folder(spark, tmp_path, data_dir, output):
     frame(spark, "flights", [flight()] * 3).write.parquet(str(tmp_path / "landing" / "first"))
-    main(["stream", "monthly-flights", "--landing", str(tmp_path / "landing"), "--lookups", data_dir, "--output", output])
+    main(["stream", "monthly-flights", "--landing", f"{tmp_path}/landing", "--lookups", data_dir, "--output", output])
     report = MonthlyFlights(spark, output, *read_tables(spark, data_dir, "airlines", "airports")).result()
     assert_rows(report.select("airline_name", "flights"), [("Alpha", 3)])

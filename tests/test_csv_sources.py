@@ -86,6 +86,7 @@ def test_the_last_line_of_a_lookup_file_wins(spark, tmp_path):
 
 
 def test_a_lookup_survives_the_trip_through_csv(spark, tmp_path):
-    airlines = frame(spark, "airlines", lookup("airline", [("AA", ' "Å", Ltd. '), (None, ""), ("", None), ("a\\", "#")]))
+    entries = [("AA", ' "Å", Ltd. '), (None, ""), ("", None), ("a\\", "#")]
+    airlines = frame(spark, "airlines", lookup("airline", entries))
     restore_lookup(airlines, str(tmp_path / "airlines.csv"))
     assert_rows(read_lookup_csv(spark, str(tmp_path / "airlines.csv"), "airline"), tuples(airlines))

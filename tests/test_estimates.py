@@ -49,6 +49,10 @@ def route_of(row):
     return row["origin_airport"], row["destination_airport"]
 
 
+def count_routes(rows):
+    return len(set(map(route_of, rows)))
+
+
 def about(count):
     return pytest.approx(count, rel=0.05, abs=2)
 
@@ -56,15 +60,19 @@ def about(count):
 def test_route_estimates_are_within_five_percent(spark, data):
     data_dir, rows = data
     result = {(airline,): figures for airline, *figures in tuples(queries.approx_unique_routes(spark, data_dir))}
-    assert result == {key: [len(own), about(len(set(map(route_of, own))))] for key, own in grouped(rows, "airline").items()}
+    assert result == {key: [len(own), about(count_routes(own))] for key, own in grouped(rows, "airline").items()}
 
 
 def test_rolled_up_sketches_count_shared_routes_and_aircraft_once(spark, data):
     data_dir, rows = data
     usable = [row | {"open": None} for row in rows if None not in (row["airline"], row["year"], row["month"])]
-    levels = {"month": ("airline", "year", "month"), "year": ("airline", "year", "open"), "network": ("open", "year", "open")}
+    levels = {
+        "month": ("airline", "year", "month"),
+        "year": ("airline", "year", "open"),
+        "network": ("open", "year", "open"),
+    }
     expected = {
-        (level, *key): (len(own), about(len(set(map(route_of, own)))), about(len({row["tail_number"] for row in own} - {None})))
+        (level, *key): (len(own), about(count_routes(own)), about(len({row["tail_number"] for row in own} - {None})))
         for level, columns in levels.items()
         for key, own in grouped(usable, *columns).items()
     }

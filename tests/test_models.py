@@ -58,7 +58,8 @@ def test_arrival_delays_beat_a_constant_gain(spark, medium_dir):
 )
 def test_predictions_ignore_outcomes_and_exist_for_odd_flights(spark, awkward_dir, train, score):
     earlier, later = outcomes.split_by_date(read_table(spark, awkward_dir, "flights"), date(2016, 1, 1))
-    later = later.union(frame(spark, "flights", [flight(airline="unseen", origin_airport="unseen"), {"departure_delay": 1}]))
+    strangers = [flight(airline="unseen", origin_airport="unseen"), {"departure_delay": 1}]
+    later = later.union(frame(spark, "flights", strangers))
     altered = later.withColumns({"arrival_delay": F.lit(500), "weather_delay": F.lit(500.0), "tail_number": F.lit("X")})
     model = train(earlier)
     predictions = sorted(row[-1] for row in tuples(score(model, later)))
@@ -93,8 +94,9 @@ def test_clusters_are_all_used_settled_and_tight(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     result = queries.airport_cause_clusters(spark, data_dir).toArrow()
     minutes = ", ".join(f"sum(greatest({cause}, 0))" for cause in clusters.SHARES)
-    totals = tuples(run_sql(f"SELECT origin_airport, {minutes} FROM flights WHERE origin_airport NOTNULL GROUP BY 1", data_dir))
-    assert_rows(result.drop_columns("cluster"), [(code, *np.divide(own, sum(own))) for code, *own in totals if sum(own)])
+    totals = tuples(run_sql(f"SELECT origin_airport, {minutes} FROM flights GROUP BY 1", data_dir))
+    shares = [(code, *np.divide(own, sum(own))) for code, *own in totals if code is not None and sum(own)]
+    assert_rows(result.drop_columns("cluster"), shares)
 
     labels, points = result["cluster"].to_numpy(), result.select(list(clusters.SHARES.values())).to_pandas().to_numpy()
     assert set(labels) == {0, 1, 2, 3}
@@ -120,7 +122,8 @@ def test_the_forecast_beats_repeating_last_year_without_seeing_the_year(spark, m
     assert error <= 0.9 * ((table.last_year_flights - table.actual_flights) ** 2).sum()
 
     history = read_table(spark, medium_dir, "flights").where("year IN (2014, 2015)")
-    assert_rows(forecast.forecast_traffic(history, 2016).drop("actual_flights"), tuples(result.drop_columns("actual_flights")))
+    blind = forecast.forecast_traffic(history, 2016)
+    assert_rows(blind.drop("actual_flights"), tuples(result.drop_columns("actual_flights")))
 
 
 def test_the_forecast_has_twelve_months_for_every_known_pair(spark, awkward_dir):

@@ -45,7 +45,8 @@ def test_pagerank_solves_the_linear_system(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     listed = {code for (code,) in tuples(run_sql("SELECT iata_code FROM airports", data_dir))} - {None}
     flown = tuples(run_sql("SELECT origin_airport, destination_airport FROM flights", data_dir))
-    assert_solves(queries.airport_pagerank(spark, data_dir), [route for route in flown if len(listed & set(route)) == 2])
+    routes = [route for route in flown if len(listed & set(route)) == 2]
+    assert_solves(queries.airport_pagerank(spark, data_dir), routes)
 
 
 def test_pagerank_with_a_dead_end_a_source_and_an_oscillating_star(spark):

@@ -48,7 +48,8 @@ def test_an_unknown_report_is_refused(spark):
 
 def test_the_two_ways_of_naming_codes(spark):
     flights = frame(spark, "flights", [flight(airline=code) for code in ("AA", "NN", None, "aa")]).select("airline")
-    airlines = frame(spark, "airlines", lookup("airline", [("AA", "Zed"), ("AA", "Alpha"), ("NN", None), (None, "Nobody")]))
+    entries = [("AA", "Zed"), ("AA", "Alpha"), ("NN", None), (None, "Nobody")]
+    airlines = frame(spark, "airlines", lookup("airline", entries))
     assert_rows(
         with_name(flights, "airline", airlines, "name"),
         [("AA", "Alpha"), ("NN", None), (None, "Nobody"), ("aa", UNLISTED)],

@@ -14,11 +14,12 @@ from tests.support.compare import assert_rows
 from tests.support.conditions import stopped_before_publishing
 
 SCHEMA = "year int, code string, flights int"
+BROKEN = "raise_error('broken') IS NULL"
 
 
 @pytest.fixture
 def rows(spark):
-    return lambda values: spark.sql(f"SELECT int(a) year, string(b) code, int(c) flights FROM VALUES {values} t(a, b, c)")
+    return lambda values: spark.sql(f"SELECT year, string(code), flights FROM VALUES {values} t(year, code, flights)")
 
 
 @pytest.fixture
@@ -36,7 +37,7 @@ def test_outputs_are_replaced_together_or_not_at_all(spark, tmp_path):
 
     earlier = publish(spark, output, {"first": spark.range(1), "second": spark.range(1)})
     with pytest.raises(Exception, match="broken"):
-        publish(spark, output, {"first": spark.range(2), "second": spark.range(2).where("raise_error('broken') IS NULL")})
+        publish(spark, output, {"first": spark.range(2), "second": spark.range(2).where(BROKEN)})
     assert read_output(spark, output, "first").count() == 1
 
     publish(spark, output, {"first": spark.range(3), "second": spark.range(3)})
@@ -72,7 +73,7 @@ def test_a_catalog_table_outlives_a_failed_replacement(spark, empty_dir):
     namespace = attach_folder(spark, empty_dir)
     replace_table(spark.range(2), namespace, "REPORT")
     with pytest.raises(Exception, match="broken"):
-        replace_table(spark.range(5).where("raise_error('broken') IS NULL"), namespace, "REPORT")
+        replace_table(spark.range(5).where(BROKEN), namespace, "REPORT")
     assert read_catalog_table(spark, namespace, "REPORT").count() == 2
 
     replace_table(spark.range(1).select(F.lit("x").alias("MixedCase")), namespace, "REPORT")

@@ -51,7 +51,7 @@ def forget_last_commits(output):
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_a_batch_that_is_run_again_after_a_crash_counts_once(spark, awkward_dir, tmp_path, kind, table, lookups, statement):
+def test_a_batch_rerun_after_a_crash_counts_once(spark, awkward_dir, tmp_path, kind, table, lookups, statement):
     rows = sorted(pq.read_table(table_path(awkward_dir, table)).to_pylist(), key=lambda row: row.get("loaded_at", 0))
     landing, middle = Landing(spark, tmp_path, table), len(rows) // 2
 

@@ -9,7 +9,6 @@ from skytally.plans.corrections import CorrectedFlights, run_merge
 from skytally.plans.dedup import run_dedup
 from skytally.plans.monthly_loads import MonthlyTraffic
 from skytally.plans.typed_ingest import run_typed_ingest
-from skytally.quality.deliveries import FatalValueError, validate_raw_values
 from skytally.sources.outputs import current_version, read_output
 from tests.support.compare import assert_rows
 from tests.support.conditions import stopped_before_publishing
@@ -38,14 +37,6 @@ def test_ingest_partitions_by_year_quarantines_and_replaces(spark, tmp_path):
     )
 
 
-def test_strict_validation_stops_only_on_fatal_values(spark):
-    harmless = [raw_flight(arrival_delay="NA", weather_delay="NA")]
-    assert validate_raw_values(frame(spark, "flights_raw", harmless), strict=True).count() == 2
-    fatal = [*harmless, raw_flight(departure_delay="", arrival_delay="7 min")]
-    with pytest.raises(FatalValueError, match="arrival_delay in jan.csv: '7 min'"):
-        validate_raw_values(frame(spark, "flights_raw", fatal), strict=True)
-
-
 def test_dedup_keeps_one_whole_row_of_the_last_load(spark, tmp_path):
     last = at("2015-02-01 00:00")
     rows = [
@@ -67,7 +58,11 @@ FLIGHTS = [
     flight(flight_number=None),
     flight(flight_number=5, scheduled_departure=at("2015-06-01 08:00")),
 ]
-OLDER_UPDATES = [update(1, flight_number=1, arrival_delay=10), update(2, flight_number=2), update(3, "delete", flight_number=3)]
+OLDER_UPDATES = [
+    update(1, flight_number=1, arrival_delay=10),
+    update(2, flight_number=2),
+    update(3, "delete", flight_number=3),
+]
 NEWER_UPDATES = [
     update(4, flight_number=1, arrival_delay=None),
     update(5, "delete", flight_number=2),

@@ -42,7 +42,8 @@ def test_published_league_tables_come_highest_first(spark, small_dir, query):
 
 
 def test_text_months_sort_as_text_and_typed_months_by_calendar(spark, monthly):
-    typed = Reports.of(frame(spark, "flights", golden.typed_rows()), *golden.lookups(spark), WAREHOUSE).monthly_flights()
+    flights = frame(spark, "flights", golden.typed_rows())
+    typed = Reports.of(flights, *golden.lookups(spark), WAREHOUSE).monthly_flights()
     alpha = Selection(year="2015", airline="Alpha").as_table(spark)
     assert tuples(views.monthly_view(monthly, alpha).select("MONTH", "position")) == [("1", 1), ("10", 2), ("2", 3)]
     assert tuples(views.monthly_view(typed, alpha).select("MONTH", "position")) == [(1, 1), (2, 2), (10, 3)]
@@ -56,7 +57,10 @@ def test_ties_share_a_position_and_the_next_is_skipped(spark, monthly):
 
 @pytest.mark.parametrize(
     ("view", "selection", "rows"),
-    [(views.airline_drilldown, Selection(airline="Alpha"), 3), (views.airport_drilldown, Selection(airport="Birch"), 2)],
+    [
+        (views.airline_drilldown, Selection(airline="Alpha"), 3),
+        (views.airport_drilldown, Selection(airport="Birch"), 2),
+    ],
 )
 def test_a_drilldown_needs_exactly_its_own_choice_and_may_ignore_it(spark, monthly, view, selection, rows):
     assert view(monthly, selection.as_table(spark)).count() == rows
