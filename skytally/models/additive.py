@@ -92,5 +92,6 @@ def _fit(cells: DataFrame, terms: list[str], estimator: Estimator, baseline: flo
         effects = {f"{INTERCEPT}=": fitted.intercept, **dict(zip(terms, fitted.coefficients.toArray(), strict=True))}
 
     names, values = zip(*(term.split("=", 1) for term in effects), strict=True)
-    table = pa.table({"feature": names, "value": values, "effect": list(effects.values())})
+    # Four decimals hide the order in which tasks added up their sums, so that a rerun gives the same model.
+    table = pa.table({"feature": names, "value": values, "effect": [round(effect, 4) for effect in effects.values()]})
     return cells.sparkSession.createDataFrame(table).coalesce(1)

@@ -14,9 +14,6 @@ MEASURES = ("flights", "late_flights", "cancelled_flights", *(f"{cause}_flights"
 # An airport's own level or season outweighs the network's once this many events were expected.
 PRIOR_EVENTS = 5.0
 
-# The standard deviation of a normal variable, in units of its mean absolute deviation.
-_DEVIATIONS_PER_MEAN_ABSOLUTE = 1.2533
-
 
 def unusual_airport_days(flights: DataFrame, threshold: float = 3.5) -> DataFrame:
     """Score each origin's days against its normal pattern and flag those beyond `threshold`.
@@ -31,12 +28,13 @@ def unusual_airport_days(flights: DataFrame, threshold: float = 3.5) -> DataFram
     days = _with_network_expectation(_calendar(flights)).repartition("origin_airport")
     for period in (F.year("flight_date"), F.month("flight_date")):
         days = _fit_expectation(days, Window.partitionBy("origin_airport", period))
-    scored = _with_scores(days)
+    days = days.withColumns({f"{name}_residual": _residual(F.col(name), _expected(name)) for name in MEASURES})
+    days = days.withColumns({f"{name}_score": _score(name) for name in MEASURES})
 
-    unusual = F.greatest(*(F.abs(f"{name}_score") for name in MEASURES)) >= threshold
-    shown = scored.where((F.col("flights") > 0) | unusual).withColumn("top", F.greatest(*map(_finding, MEASURES)))
-    finding = (f"top.{field}" for field in ("measure", "observed", "expected", "score"))
-    return shown.select("origin_airport", "flight_date", "flights", *finding, unusual.alias("unusual"))
+    strongest = F.greatest(*map(_finding, MEASURES))
+    findings = days.select("origin_airport", "flight_date", "flights", F.inline(F.array(strongest)))
+    flagged = findings.withColumn("unusual", F.col("strength") >= threshold).drop("strength")
+    return flagged.where((F.col("flights") > 0) | F.col("unusual"))
 
 
 def _expected(measure: str) -> Column:
@@ -84,15 +82,15 @@ def _residual(observed: Column, expected: Column) -> Column:
     return F.signum(observed - expected) * F.sqrt(F.abs(2 * (surprise - observed + expected)))
 
 
-def _with_scores(days: DataFrame) -> DataFrame:
-    """Score each measure by its residual, over the airport's scatter if that is more than chance."""
-
-    def score(residual: Column) -> Column:
-        scatter = F.avg(F.abs(residual)).over(Window.partitionBy("origin_airport")) * _DEVIATIONS_PER_MEAN_ABSOLUTE
-        return residual / F.greatest(scatter, F.lit(1.0))
+def _score(measure: str) -> Column:
+    """The residual over the scatter of the airport's other days, if that is more than chance.
 
-    residuals = days.withColumns({f"{name}_score": _residual(F.col(name), _expected(name)) for name in MEASURES})
-    return residuals.withColumns({f"{name}_score": score(F.col(f"{name}_score")) for name in MEASURES})
+    Leaving the day itself out keeps a single extreme day from excusing itself.
+    """
+    observed, expected, airport = F.col(measure), _expected(measure), Window.partitionBy("origin_airport")
+    error = (observed - expected) ** 2
+    dispersion = (F.sum(error).over(airport) - error) / (F.sum(expected).over(airport) + 1)
+    return F.col(f"{measure}_residual") / F.sqrt(F.greatest(dispersion, F.lit(1.0)))
 
 
 def _finding(measure: str) -> Column:

@@ -2,11 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_SETTING = "spark.skytally.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
+
+# Without that setting, a broadcast may take this share of a heap, up to this size.
+_HEAP_SHARE = 1 / 32
+_MAX_DEFAULT_LIMIT = 512 * 1024 * 1024
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -26,5 +29,14 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     texts = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in stored.dtypes if kind == "string")
     row_bytes = sum(texts, F.lit(8 * (len(stored.columns) + 1)))
     size = stored.agg(F.sum(row_bytes)).first()[0] or 0
-    limit = int(stored.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return F.broadcast(stored) if size <= limit else stored
+    return F.broadcast(stored) if size <= broadcast_limit(stored.sparkSession) else stored
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that `broadcast_if_small` sends to every executor."""
+    chosen = spark.conf.get(BROADCAST_LIMIT_SETTING, None)
+    if chosen is not None:
+        return int(chosen)
+    executor_heap = spark._jsc.getConf().getSizeAsBytes("spark.executor.memory", "1g")
+    own_heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    return min(int(min(executor_heap, own_heap) * _HEAP_SHARE), _MAX_DEFAULT_LIMIT)

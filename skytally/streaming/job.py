@@ -44,7 +44,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
         """Start the queries, with a trigger such as `processingTime="1 minute"`."""
         sinks = self.sinks(stream)
-        with default_settings(self.spark, _STATE_SETTINGS):
+        with default_settings(self.spark, _state_settings(self.spark)):
             return [
                 sink.option("checkpointLocation", f"{self.output}/checkpoints/{name}").trigger(**trigger).start()
                 for name, sink in sinks.items()
@@ -69,6 +69,14 @@ class StreamJob(ABC):
         return self.spark.read.schema(schema).parquet(f"{self.output}/{name}")
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    context = spark.sparkContext
+    if not context.master.startswith("local"):
+        return _STATE_SETTINGS
+    # State partitions are never coalesced, and one machine would spend its time opening the default 200.
+    return _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+
+
 def on_changes(rows: DataFrame, apply: Callable[[DataFrame], None]) -> DataStreamWriter:
     """A sink that hands each batch's new or changed rows to `apply`, which must be safe to repeat."""
     return rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch))

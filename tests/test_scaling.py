@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_if_small
+from skytally.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_if_small, broadcast_limit
 from skytally.plans.corrections import delay_rate_restatement
 from skytally.queries import all_queries
 from skytally.schemas import CAUSES, MONTHLY_KEY, ROUTE
@@ -90,6 +90,10 @@ def test_a_table_is_broadcast_only_below_the_measured_limit(spark):
         assert "BroadcastHashJoin" not in joined(text_length=200)
 
 
+def test_the_default_broadcast_limit_is_a_small_share_of_an_executors_heap(spark):
+    assert 2**20 < broadcast_limit(spark) <= 2**30 / 32
+
+
 @pytest.mark.parametrize(
     "name",
     ["monthly_view", "flights_with_names", "csv_glob_scan", "csv_file_audit", "flight_updates_merge", "same_day_reach"],
