@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skytally.functions.flights import all_known, is_late
 from skytally.functions.times import month_label
 from skytally.operators.joins import broadcast_if_small
-from skytally.schemas import FLIGHT_KEY, TABLE_TYPES, ddl
+from skytally.schemas import FLIGHT_KEY, FLIGHT_SORT_KEY, TABLE_TYPES, ddl
 from skytally.sources.outputs import publish
 from skytally.sources.partitioned_table import PartitionedTable
 from skytally.sources.shared import checkpoint
@@ -27,7 +27,7 @@ def is_valid_update() -> Column:
 def winning_updates(updates: DataFrame) -> DataFrame:
     """The newest valid update of each flight."""
     others = [name for name in updates.columns if name not in FLIGHT_KEY]
-    winners = updates.where(is_valid_update()).groupBy(*FLIGHT_KEY)
+    winners = updates.where(is_valid_update()).groupBy(*FLIGHT_SORT_KEY)
     return winners.agg(F.max_by(F.struct(*others), "update_id").alias("winner")).select(*FLIGHT_KEY, "winner.*")
 
 
@@ -62,7 +62,7 @@ class CorrectedFlights:
 def _apply_updates(stored: DataFrame, winners: DataFrame) -> DataFrame:
     corrected = F.col("update_id").isNotNull()
     keys = broadcast_if_small(winners.select(*FLIGHT_KEY))
-    untouched = stored.where(~corrected).join(keys, list(FLIGHT_KEY), "anti")
+    untouched = stored.where(~corrected).join(keys, list(FLIGHT_SORT_KEY), "anti")
     return untouched.unionByName(winning_updates(stored.where(corrected).unionByName(winners)))
 
 
@@ -88,7 +88,7 @@ def delay_rate_restatement(flights: DataFrame, updates: DataFrame) -> DataFrame:
     group = ("airline", "year", "month")
     winners = checkpoint(winning_updates(updates))
     replaced = broadcast_if_small(winners.select(*FLIGHT_KEY, "update_id"))
-    existing = flights.join(replaced, list(FLIGHT_KEY), "left").select(
+    existing = flights.join(replaced, list(FLIGHT_SORT_KEY), "left").select(
         *group, is_late().alias("late"), F.lit(True).alias("before"), replaced["update_id"].isNull().alias("after")
     )
     added = winners.where(F.col("change_type") == UPSERT).select(*group, is_late(), F.lit(False), F.lit(True))

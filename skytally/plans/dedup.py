@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.flights import all_known
-from skytally.schemas import FLIGHT_KEY
+from skytally.schemas import FLIGHT_KEY, FLIGHT_SORT_KEY
 from skytally.sources.outputs import publish
 
 
@@ -16,7 +16,7 @@ def latest_copies(flights: DataFrame) -> DataFrame:
     own copies first, and a flight repeated a billion times reaches the shuffle once per task.
     """
     others = [name for name in flights.columns if name not in (*FLIGHT_KEY, "loaded_at")]
-    winners = flights.groupBy(*FLIGHT_KEY).agg(
+    winners = flights.groupBy(*FLIGHT_SORT_KEY).agg(
         F.max(F.struct("loaded_at", *others)).alias("winner"), F.count("*").alias("copies")
     )
     return winners.select(*FLIGHT_KEY, "winner.*", "copies").select(*flights.columns, "copies")

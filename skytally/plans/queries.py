@@ -13,7 +13,7 @@ from skytally.schemas import FLIGHT_COLUMNS
 from skytally.sources.catalog import attach_folder, read_catalog_table, replace_table, row_counts
 from skytally.sources.csv_files import read_csv_by_header
 from skytally.sources.line_archive import archived_name, restore_files, restore_lookup
-from skytally.sources.shared import job_folder
+from skytally.sources.shared import job_folder, scratch_folder
 from skytally.sources.tables import read_table, read_tables
 
 
@@ -26,11 +26,11 @@ def csv_glob_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the archived CSV files, build all reports from them and return the control totals."""
-    folder = job_folder(spark, "csv-reports")
-    restore_files(read_table(spark, data_dir, "flight_lines"), f"{folder}/input/flights")
-    for lookup in ("airlines", "airports"):
-        restore_lookup(read_table(spark, data_dir, lookup), f"{folder}/input/{lookup}.csv")
-    return run_csv_reports(spark, f"{folder}/input", f"{folder}/output")
+    with scratch_folder(spark) as deliveries:
+        restore_files(read_table(spark, data_dir, "flight_lines"), f"{deliveries}/flights")
+        for lookup in ("airlines", "airports"):
+            restore_lookup(read_table(spark, data_dir, lookup), f"{deliveries}/{lookup}.csv")
+        return run_csv_reports(spark, deliveries, job_folder(spark, "csv-reports"))
 
 
 def warehouse_report_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,9 @@ CAUSES = (
 # Identifies a flight. Nothing upstream enforces it: keys repeat, and parts may be null.
 FLIGHT_KEY = ("airline", "flight_number", "scheduled_departure")
 
+# The key for shuffles that sort: led by a part with many values, most comparisons end at the prefix.
+FLIGHT_SORT_KEY = FLIGHT_KEY[::-1]
+
 # A route is directed: A to B and B to A differ.
 ROUTE = ("origin_airport", "destination_airport")
 

@@ -1,19 +1,21 @@
 """CSV files with a header, read as text. Nothing is trimmed, converted or inferred."""
 
+import logging
 from collections.abc import Callable, Sequence
-from urllib.parse import urlsplit
 
+from pyspark.errors import PythonException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.csv_lines import split_fields
 from skytally.operators.joins import broadcast_if_small
 from skytally.schemas import ddl
-from skytally.sources import files
 from skytally.sources.shared import checkpoint
 
-# Stores whose files a task can open through Arrow, in order to read no more than their first line.
-ARROW_SCHEMES = frozenset({"file", "s3", "gs"})
+log = logging.getLogger(__name__)
+
+# Below this size, scanning the files for their headers is quicker than starting Python workers.
+MIN_BYTES_TO_PEEK = 1024**3
 
 
 def read_csv(spark: SparkSession, pattern: str, **options: str) -> DataFrame:
@@ -77,12 +79,21 @@ def _csv_reader(spark: SparkSession) -> DataFrameReader:
 
 
 def _first_lines(spark: SparkSession, pattern: str) -> DataFrame:
-    """`path` and first non-blank `line` of every file that has one."""
-    can_peek = urlsplit(files.qualified(spark, pattern)).scheme in ARROW_SCHEMES
-    return _peek_first_lines(spark, pattern) if can_peek else _scan_first_lines(spark, pattern)
+    """`path` and first non-blank `line` of every file that has one.
+
+    Spark's readers cannot stop after a file's first line, so for a large input, tasks open the files
+    through Arrow. Where Arrow lacks the store or its credentials, the lines cost a scan of the text.
+    """
+    listing = _reader(spark).format("binaryFile").load(pattern)
+    if (listing.agg(F.sum("length")).first()[0] or 0) >= MIN_BYTES_TO_PEEK:
+        try:
+            return checkpoint(_peek_first_lines(listing.select(F.col("_metadata.file_path").alias("path"))))
+        except PythonException as error:
+            log.warning("scanning %s for its headers, because Arrow cannot open it: %s", pattern, error)
+    return _scan_first_lines(_reader(spark).text(pattern))
 
 
-def _peek_first_lines(spark: SparkSession, pattern: str) -> DataFrame:
+def _peek_first_lines(paths: DataFrame) -> DataFrame:
     # Nested and self-contained, so that it reaches executors that lack this package.
     def peek(batches):
         import io
@@ -92,19 +103,17 @@ def _peek_first_lines(spark: SparkSession, pattern: str) -> DataFrame:
         from pyarrow.fs import FileSystem
 
         def first_line(uri):
-            store, path = FileSystem.from_uri(quote(uri, safe="%/:"))
+            store, path = FileSystem.from_uri(quote(uri.replace("s3a://", "s3://"), safe="%/:@"))
             with io.TextIOWrapper(store.open_input_stream(path), "utf-8-sig", "replace") as lines:
                 return next((line.rstrip("\n") for line in lines if max(line) > " "), None)
 
         for batch in batches:
             yield batch.append_column("line", pa.array(map(first_line, batch["path"].to_pylist()), pa.string()))
 
-    paths = _reader(spark).format("binaryFile").load(pattern).select(F.col("_metadata.file_path").alias("path"))
     return paths.mapInArrow(peek, "path string, line string").where(F.col("line").isNotNull())
 
 
-def _scan_first_lines(spark: SparkSession, pattern: str) -> DataFrame:
-    lines = _reader(spark).text(pattern)
+def _scan_first_lines(lines: DataFrame) -> DataFrame:
     opening = lines.where((F.col("_metadata.file_block_start") == 0) & F.col("value").rlike(r"[^\x00- ]"))
     numbered = opening.select(
         F.col("_metadata.file_path").alias("path"), "value", F.monotonically_increasing_id().alias("number")

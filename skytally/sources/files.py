@@ -4,29 +4,31 @@ They go through Hadoop's file system layer, so they reach the same stores with t
 as the session does.
 """
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path in Hadoop's form."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
-    store, location = _locate(spark, path)
+    store, location = locate(spark, path)
     return store.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """True if there is a file or folder at the path."""
-    store, location = _locate(spark, path)
+    store, location = locate(spark, path)
     return store.exists(location)
 
 
 def child_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     """The sorted names in a folder that start with `prefix`; none if the folder is absent."""
-    store, location = _locate(spark, folder)
+    store, location = locate(spark, folder)
     if not store.exists(location):
         return []
     names = (status.getPath().getName() for status in store.listStatus(location))
@@ -35,20 +37,20 @@ def child_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, if they are absent."""
-    store, location = _locate(spark, folder)
+    store, location = locate(spark, folder)
     store.mkdirs(location)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder within one store."""
-    store, location = _locate(spark, source)
-    if not store.rename(location, _locate(spark, target)[1]):
+    store, location = locate(spark, source)
+    if not store.rename(location, locate(spark, target)[1]):
         raise OSError(f"cannot move {source} to {target}")
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
-    store, location = _locate(spark, path)
+    store, location = locate(spark, path)
     stream = store.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -58,7 +60,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file; fails if it exists."""
-    store, location = _locate(spark, path)
+    store, location = locate(spark, path)
     stream = store.create(location, False)
     try:
         stream.write(text.encode())

@@ -2,9 +2,12 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skytally.sources.files import locate
 from skytally.sources.outputs import store
 
 
@@ -26,6 +29,18 @@ def job_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/skytally/{job}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new folder in the shared folder, and remove it again when the block ends."""
+    folder = job_folder(spark, "scratch")
+    file_system, created = locate(spark, folder)
+    file_system.mkdirs(created)
+    try:
+        yield folder
+    finally:
+        file_system.delete(created, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows now and keep them in the shared folder, where they outlive any executor."""
     shared_root(rows.sparkSession)

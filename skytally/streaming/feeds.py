@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from skytally.functions.times import epoch_seconds
 from skytally.sources import files
-from skytally.sources.shared import job_folder
+from skytally.sources.shared import scratch_folder
 from skytally.streaming.job import StreamJob
 
 MIN_BATCHES = 3
@@ -46,16 +46,17 @@ def replay(rows: DataFrame, batch: Column, job: StreamJob) -> DataFrame:
     restarted from its checkpoint to take it in, as a scheduler would after a delivery.
     """
     spark = rows.sparkSession
-    folder = job_folder(spark, "replay")
-    waiting, landing = f"{folder}/waiting", f"{folder}/landing"
-    rows.select(*job.COLUMNS, batch.alias("batch")).write.partitionBy("batch").parquet(waiting)
-    files.make_folder(spark, landing)
-    stream = read_feed(spark, landing, rows.select(*job.COLUMNS).schema)
-
-    parts = sorted(files.child_names(spark, waiting, "batch="), key=lambda name: int(name.removeprefix("batch=")))
-    for part in parts:
-        files.move(spark, f"{waiting}/{part}", f"{landing}/{part}")
-        job.catch_up(stream)
-    if not parts:
-        job.catch_up(stream)
+    with scratch_folder(spark) as scratch:
+        waiting, landing = f"{scratch}/waiting", f"{scratch}/landing"
+        rows.select(*job.COLUMNS, batch.alias("batch")).write.partitionBy("batch").parquet(waiting)
+        files.make_folder(spark, landing)
+        stream = read_feed(spark, landing, rows.select(*job.COLUMNS).schema)
+
+        parts = files.child_names(spark, waiting, "batch=")
+        for part in sorted(parts, key=lambda name: int(name.removeprefix("batch="))):
+            files.move(spark, f"{waiting}/{part}", f"{landing}/{part}")
+            job.catch_up(stream)
+        if not parts:
+            # Even a run without rows creates the job's tables.
+            job.catch_up(stream)
     return job.result()

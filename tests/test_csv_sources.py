@@ -1,6 +1,7 @@
 """Reading CSV files and restoring archived ones. The ragged lines are made up for the tests."""
 
 import gzip
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,10 +15,16 @@ from tests.support.conditions import settings
 from tests.support.tables import frame, lookup
 
 
-@pytest.fixture(params=["peeking", "scanning"])
-def either_header_reader(request, monkeypatch):
-    if request.param == "scanning":
-        monkeypatch.setattr(csv_files, "ARROW_SCHEMES", frozenset())
+@pytest.fixture(params=["small", "large", "large and mounted"])
+def folder(request, spark, tmp_path, monkeypatch):
+    """`tmp_path` for each way of finding headers. The mount is one that only Spark can open."""
+    if request.param != "small":
+        monkeypatch.setattr(csv_files, "MIN_BYTES_TO_PEEK", 0)
+    if request.param != "large and mounted":
+        return str(tmp_path)
+    mount = f"m{uuid.uuid4().hex}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{mount}.link./data", tmp_path.as_uri())
+    return f"viewfs://{mount}/data"
 
 
 def test_files_with_one_header_are_read_as_text(spark, tmp_path):
@@ -36,35 +43,34 @@ def test_a_reordered_file_is_not_silently_misread(spark, tmp_path):
         read_csv(spark, str(tmp_path)).collect()
 
 
-@pytest.mark.usefixtures("either_header_reader")
-def test_fields_bind_to_their_own_files_header(spark, tmp_path):
+def test_fields_bind_to_their_own_files_header(spark, tmp_path, folder):
     (tmp_path / "plain.csv").write_text("YEAR,MONTH\n2015,1\n\nYEAR,MONTH\n2016\n2017,2,surplus\n")
-    (tmp_path / "a b+c.csv").write_bytes(b'\xef\xbb\xbf"MONTH",GATE,YEAR,YEAR\r\n"","4,5",2014,1999\r\n')
+    (tmp_path / "é b+c%20.csv").write_bytes(b'\xef\xbb\xbf"MONTH",GATE,YEAR,YEAR\r\n"","4,5",2014,1999\r\n')
     (tmp_path / "padded.csv").write_text("\n  \nMONTH\n3\n")
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"MONTH,YEAR\n12,2013\n"))
     (tmp_path / "header.csv").write_text("YEAR,MONTH")
     (tmp_path / "empty.csv").write_text("")
     assert_rows(
-        read_csv_by_header(spark, f"{tmp_path}/*.csv*", ["year", "month"]),
+        read_csv_by_header(spark, f"{folder}/*.csv*", ["year", "month"]),
         [
             ("plain.csv", "2015", "1"),
             ("plain.csv", "YEAR", "MONTH"),
             ("plain.csv", "2016", None),
             ("plain.csv", "2017", "2"),
-            ("a b+c.csv", "2014", None),
+            ("é b+c%20.csv", "2014", None),
             ("padded.csv", None, "3"),
             ("packed.csv.gz", "2013", "12"),
         ],
     )
 
 
-@pytest.mark.usefixtures("either_header_reader")
-def test_a_large_file_is_read_in_splits(spark, tmp_path):
+def test_a_large_file_is_read_in_splits(spark, tmp_path, folder, caplog):
     (tmp_path / "large.csv").write_text("MONTH,YEAR\n" + "".join(f"{n},2015\n" for n in range(3000)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        rows = read_csv_by_header(spark, str(tmp_path), ["year", "month"])
+        rows = read_csv_by_header(spark, folder, ["year", "month"])
         assert rows.select(F.spark_partition_id()).distinct().count() > 4
         assert_rows(rows, [("large.csv", "2015", str(n)) for n in range(3000)])
+    assert ("Arrow cannot open" in caplog.text) == folder.startswith("viewfs")
 
 
 def test_a_long_archived_file_is_restored_in_parts_that_all_have_the_header(spark, tmp_path):
