@@ -1,20 +1,27 @@
 """From airline and airport codes to names.
 
-A lookup has the columns `line_no`, `iata_code` and, last, the name. Nothing makes its codes unique.
+A lookup has an `iata_code`, a name in the column `airline` or `airport` and, where the order of its
+lines matters, a `line_no`. Nothing makes its codes unique.
+
 The joins carry no broadcast hint: Spark broadcasts a lookup while its files are below
 `spark.sql.autoBroadcastJoinThreshold` and shuffles beyond that.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The name shown for a code that its lookup does not list.
 UNLISTED = "Invalid IATA Code"
 
 
+def name_column(lookup: DataFrame) -> Column:
+    """The column that holds a lookup's names."""
+    return F.col("airline" if "airline" in map(str.lower, lookup.columns) else "airport")
+
+
 def lookup_lines(lookup: DataFrame) -> DataFrame:
     """Either lookup under the same column names: `line_no`, `iata_code`, `name`."""
-    return lookup.select("line_no", "iata_code", F.col(lookup.columns[-1]).alias("name"))
+    return lookup.select("line_no", "iata_code", name_column(lookup).alias("name"))
 
 
 def latest_names(lookup: DataFrame) -> DataFrame:
@@ -36,7 +43,7 @@ def with_name(rows: DataFrame, code: str, lookup: DataFrame, name: str) -> DataF
 
 def join_names(rows: DataFrame, code: str, lookup: DataFrame, name: str) -> DataFrame:
     """Add the code's name by an inner join: unlisted codes vanish and repeated codes multiply."""
-    entries = lookup_lines(lookup).select(F.col("iata_code").alias(code), F.col("name").alias(name))
+    entries = lookup.select(F.col("iata_code").alias(code), name_column(lookup).alias(name))
     return rows.join(entries, code).select(*rows.columns, name)
 
 

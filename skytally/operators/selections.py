@@ -8,8 +8,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skytally.operators.lookups import lookup_lines
-
 # The choice that switches a filter off.
 ALL = "ALL"
 
@@ -46,7 +44,8 @@ def apply_selections(report: DataFrame, selections: DataFrame, filters: Mapping[
     keys = {name: f"_chosen_{name}" for name in filters}
     candidates = report
     for name, column in filters.items():
-        passing = F.array_distinct(F.array(F.col(column).cast("string"), F.lit(ALL)))
+        value = F.col(column).cast("string")
+        passing = F.when(value != ALL, F.array(value, F.lit(ALL))).otherwise(F.lit([ALL]))
         candidates = candidates.withColumn(keys[name], F.explode(passing))
     chosen = selections.select("selection_id", *(F.col(name).alias(key) for name, key in keys.items()))
     return candidates.join(chosen, list(keys.values())).select("selection_id", *report.columns)
@@ -62,8 +61,8 @@ def filter_choices(periods: DataFrame, airlines: DataFrame, airports: DataFrame)
         .distinct()
         .select(F.col("year").cast("string").alias("YEAR"), F.col("month").cast("string").alias("MONTH"))
         .unpivot([], ["YEAR", "MONTH"], "filter_name", "choice")
-        .union(lookup_lines(airlines).select(F.lit("AIRLINE"), "name"))
-        .union(lookup_lines(airports).select(F.lit("AIRPORT"), "name"))
+        .union(airlines.select(F.lit("AIRLINE"), "airline"))
+        .union(airports.select(F.lit("AIRPORT"), "airport"))
         .distinct()
     )
     position = F.row_number().over(Window.partitionBy("filter_name").orderBy("choice")) + 1

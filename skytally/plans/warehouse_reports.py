@@ -28,6 +28,8 @@ def run_warehouse_reports(spark: SparkSession, source: str, target: str) -> Data
 
     Returns each table's `row_count` and control `total`, taken from the stored tables.
     """
+    if not spark.catalog.databaseExists(target):
+        raise ValueError(f"there is no namespace {target} to publish in")
     reports = _reports(spark, source).summarized()
     concurrently(spark, lambda name: replace_table(reports.report(name), target, REPORT_TABLES[name]), REPORT_NAMES)
     totals = warehouse_control_totals({name: read_report(spark, target, name) for name in REPORT_NAMES})

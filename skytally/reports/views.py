@@ -70,9 +70,9 @@ def _drilldown(report: DataFrame, selections: DataFrame, chosen: str, shown: str
 
 
 def _monthly(report: DataFrame, selections: DataFrame, filters: Mapping[str, str], names: Sequence[str]) -> DataFrame:
+    selected = apply_selections(report, selections, filters)
     # Ranking by blocks reads its input twice, which must not mean reading the flights twice.
-    selected = apply_selections(checkpoint(report), selections, filters)
-    rows = selected.select("selection_id", *names, "YEAR", "MONTH", "COUNT")
+    rows = checkpoint(selected.select("selection_id", *names, "YEAR", "MONTH", "COUNT"))
     return _in_order(with_position_by_blocks(rows, ["selection_id"], ["YEAR", "MONTH"], names), ["selection_id"])
 
 

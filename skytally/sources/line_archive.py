@@ -10,7 +10,8 @@ from skytally.operators.joins import broadcast_if_small
 from skytally.sources.csv_files import decode_path
 from skytally.sources.shared import checkpoint
 
-LINES_PER_PART = 1_000_000
+MIN_LINES_PER_PART = 10_000
+MAX_LINES_PER_PART = 1_000_000
 
 
 def mark_headers(lines: DataFrame) -> DataFrame:
@@ -20,13 +21,13 @@ def mark_headers(lines: DataFrame) -> DataFrame:
     return marked.withColumn("is_header", F.col("line_no") == F.col("header_no")).drop("header_no")
 
 
-def restore_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
+def restore_files(lines: DataFrame, folder: str, lines_per_part: int | None = None) -> None:
     """Lay archived lines out as CSV files below a new folder.
 
     A long file becomes several parts, each with the header, so that no task writes more than about
     `lines_per_part` lines of it. `archived_name` tells which file a part came from.
     """
-    parts = F.ceil(F.col("file_lines") / lines_per_part)
+    parts = F.ceil(F.col("file_lines") / (lines_per_part or _part_size(lines)))
     own_part = F.array(F.pmod(F.xxhash64("line_no"), parts))
     in_parts = F.when(F.col("is_header"), F.sequence(F.lit(0).cast("bigint"), parts - 1)).otherwise(own_part)
 
@@ -47,6 +48,12 @@ def restore_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER
     )
 
 
+def _part_size(lines: DataFrame) -> int:
+    """Enough parts to keep every core busy, but neither tiny nor huge files."""
+    even_share = lines.count() // (4 * lines.sparkSession.sparkContext.defaultParallelism)
+    return min(max(even_share, MIN_LINES_PER_PART), MAX_LINES_PER_PART)
+
+
 def archived_name(path: Column) -> Column:
     """The `file_name` that a restored part had in the archive, from the part's URI."""
     folder_name = decode_path(F.regexp_extract(path, r"/delivery=\d+-([^/]*)/[^/]*\z", 1))

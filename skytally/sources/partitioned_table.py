@@ -25,7 +25,7 @@ class Manifest:
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A table in `folder`, split by the text label that `partition` computes from a row.
+    """A table in `folder`, split by a label of letters, digits and dashes that `partition` computes.
 
     A change writes the partitions that it touches as a new version (see `outputs`), whose manifest
     points to the untouched ones where they already lie. Overwriting partitions in place would
@@ -54,7 +54,7 @@ class PartitionedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table."""
-        self._commit(rows, Manifest())
+        self._commit(rows, rest=Manifest(), based_on=self.manifest())
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], name: str | None = None
@@ -73,7 +73,7 @@ class PartitionedTable:
         stored = self._scan(path for label, path in manifest.partitions.items() if label in touched)
         untouched = {label: path for label, path in manifest.partitions.items() if label not in touched}
         applied = manifest.applied if name is None else [*manifest.applied, name]
-        self._commit(combine(stored, changes), Manifest(untouched, applied))
+        self._commit(combine(stored, changes), rest=Manifest(untouched, applied), based_on=manifest)
 
     def upsert(self, changes: DataFrame, key: Sequence[str], keep: Column | None = None) -> None:
         """Replace or add rows by a key that determines the partition; null matches null.
@@ -94,16 +94,22 @@ class PartitionedTable:
             return self.spark.createDataFrame([], self.schema).limit(0)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def _commit(self, rows: DataFrame, rest: Manifest) -> None:
-        conformed = rows.to(StructType.fromDDL(self.schema))
+    def _commit(self, rows: DataFrame, rest: Manifest, based_on: Manifest) -> None:
+        """Publish `rows` together with the `rest` of the table."""
         with new_version(self.spark, self.folder) as version:
-            # Rebalancing gathers small partitions into one file each and splits large ones.
-            labelled = conformed.withColumn(_LABEL, self.partition).hint("rebalance", _LABEL)
-            labelled.write.partitionBy(_LABEL).parquet(f"{version}/data")
-            data = f"{version.removeprefix(f'{self.folder}/')}/data"
-            written = {
-                name.removeprefix(f"{_LABEL}="): f"{data}/{name}"
-                for name in files.child_names(self.spark, f"{version}/data", f"{_LABEL}=")
-            }
+            written = self._write_partitions(rows, f"{version}/data")
+            if clashes := written.keys() & rest.partitions.keys():
+                raise ValueError(f"a change would overwrite partitions that it has not read: {sorted(clashes)}")
+            if self.manifest() != based_on:
+                raise RuntimeError(f"another job changed {self.folder} in the meantime; run this one again")
             manifest = Manifest(rest.partitions | written, rest.applied)
             files.write_text(self.spark, f"{version}/manifest.json", json.dumps(asdict(manifest), indent=1))
+
+    def _write_partitions(self, rows: DataFrame, target: str) -> dict[str, str]:
+        """Write one folder per label, and return their paths within the table's folder."""
+        labelled = rows.to(StructType.fromDDL(self.schema)).withColumn(_LABEL, self.partition)
+        # Rebalancing gathers small partitions into one file each and splits large ones.
+        labelled.hint("rebalance", _LABEL).write.partitionBy(_LABEL).parquet(target)
+        within_table, prefix = target.removeprefix(f"{self.folder}/"), f"{_LABEL}="
+        names = files.child_names(self.spark, target, prefix)
+        return {name.removeprefix(prefix): f"{within_table}/{name}" for name in names}

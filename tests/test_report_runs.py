@@ -79,3 +79,8 @@ def test_the_warehouse_run_replaces_its_six_tables(spark, tmp_path, small_dir):
     assert {table.name.upper() for table in spark.catalog.listTables(target)} == set(REPORT_TABLES.values())
     for name, expected in golden.WAREHOUSE_REPORTS.items():
         assert_rows(read_report(spark, target, name), expected)
+
+
+def test_the_warehouse_run_checks_its_target_before_reading_anything(spark):
+    with pytest.raises(ValueError, match="no namespace mistyped"):
+        run_warehouse_reports(spark, "unread", "mistyped")

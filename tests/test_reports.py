@@ -27,6 +27,15 @@ def test_warehouse_reports_match_the_hand_results(spark, name):
     assert_rows(reports.report(name), golden.WAREHOUSE_REPORTS[name])
 
 
+def test_warehouse_tables_may_have_other_columns_in_any_case_and_no_line_numbers(spark):
+    flights = frame(spark, "flights", golden.typed_rows()).select(*golden.HEADER.split(",")).withColumn("DAY", F.lit(1))
+    airlines, airports = golden.lookups(spark)
+    airports = airports.select("AIRPORT", "IATA_CODE", F.lit("Springfield").alias("CITY"))
+    reports = Reports.of(flights, airlines.select("AIRLINE", "IATA_CODE"), airports, WAREHOUSE).summarized()
+    for name in REPORT_NAMES:
+        assert_rows(reports.report(name), golden.WAREHOUSE_REPORTS[name])
+
+
 def test_a_summary_of_reshuffled_flights_gives_the_same_reports(spark, awkward_dir):
     raw, *lookups = read_tables(spark, awkward_dir, "flights_raw", "airlines", "airports")
     direct, summarized = Reports.of(raw, *lookups, RAW), Reports.of(raw.repartition(7), *lookups, RAW).summarized()

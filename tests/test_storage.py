@@ -69,6 +69,22 @@ def test_a_named_change_is_applied_once_even_across_a_stop(table, rows):
     assert table.read().count() == 4
 
 
+def test_a_merge_that_another_job_overtakes_fails_instead_of_undoing_it(table, rows):
+    def overtaken(stored, changes):
+        table.upsert(rows("(2014, 'a', 10)"), ["year", "code"])
+        return stored.unionByName(changes)
+
+    with pytest.raises(RuntimeError, match="another job"):
+        table.merge(rows("(2016, 'b', 4)"), overtaken)
+    assert_rows(table.read(), [(2014, "a", 10), (2015, "a", 2), (2015, None, 3)])
+
+
+def test_a_merge_cannot_overwrite_a_partition_that_it_has_not_read(table, rows):
+    with pytest.raises(ValueError, match="2014"):
+        table.merge(rows("(2016, 'b', 4)"), lambda _, changes: changes.withColumn("year", F.lit(2014)))
+    assert table.read().count() == 3
+
+
 def test_a_catalog_table_outlives_a_failed_replacement(spark, empty_dir):
     namespace = attach_folder(spark, empty_dir)
     replace_table(spark.range(2), namespace, "REPORT")
