@@ -20,16 +20,21 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Measure a flat, checkpointed table and mark it for broadcast if it is below the limit.
+    """Mark a checkpointed table for broadcast if it `fits_broadcast`.
 
     Spark takes an aggregate of a huge table to be huge, and learns better only after it has begun
     to shuffle the other side of the join. Measuring first spares that shuffle. Beyond the limit
     the join shuffles both sides, and adaptive execution splits its hot keys.
     """
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
+
+
+def fits_broadcast(stored: DataFrame) -> bool:
+    """True if a flat, checkpointed table's measured size is within the `broadcast_limit`."""
     texts = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in stored.dtypes if kind == "string")
     row_bytes = sum(texts, F.lit(8 * (len(stored.columns) + 1)))
     size = stored.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(stored) if size <= broadcast_limit(stored.sparkSession) else stored
+    return size <= broadcast_limit(stored.sparkSession)
 
 
 def broadcast_limit(spark: SparkSession) -> int:

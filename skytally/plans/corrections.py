@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.flights import all_known, is_late
 from skytally.functions.times import month_label
-from skytally.operators.joins import broadcast_if_small
+from skytally.operators.joins import broadcast_if_small, fits_broadcast
 from skytally.schemas import FLIGHT_KEY, FLIGHT_SORT_KEY, TABLE_TYPES, ddl
 from skytally.sources.outputs import publish
 from skytally.sources.partitioned_table import PartitionedTable
@@ -51,19 +51,23 @@ class CorrectedFlights:
 
     def merge(self, updates: DataFrame) -> None:
         """Apply the valid ones among `updates`, all or nothing."""
-        self.table.merge(winning_updates(updates), _apply_updates)
+        self.table.merge(winning_updates(updates), self._apply, gather=False)
 
     def read(self) -> DataFrame:
         """The current flights, with the `update_id` that last set each, or null."""
         present = self.table.read().where(~F.col("change_type").eqNullSafe(DELETE))
         return present.select(*TABLE_TYPES["flights"], "update_id")
 
-
-def _apply_updates(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    corrected = F.col("update_id").isNotNull()
-    keys = broadcast_if_small(winners.select(*FLIGHT_KEY))
-    untouched = stored.where(~corrected).join(keys, list(FLIGHT_SORT_KEY), "anti")
-    return untouched.unionByName(winning_updates(stored.where(corrected).unionByName(winners)))
+    def _apply(self, stored: DataFrame, winners: DataFrame) -> DataFrame:
+        corrected = F.col("update_id").isNotNull()
+        original, keys = stored.where(~corrected), winners.select(*FLIGHT_SORT_KEY)
+        if fits_broadcast(keys):
+            # The flights go from their old files to their new ones without a shuffle.
+            untouched = original.join(F.broadcast(keys), keys.columns, "anti")
+        else:
+            untouched = self.table.gathered(original.join(keys, keys.columns, "anti"))
+        newest = winning_updates(stored.where(corrected).unionByName(winners))
+        return untouched.unionByName(self.table.gathered(newest))
 
 
 def run_merge(flights: DataFrame, updates: DataFrame, output: str) -> DataFrame:

@@ -14,6 +14,8 @@ from skytally.sources.shared import checkpoint
 
 _LABEL = "period"
 
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -54,14 +56,13 @@ class PartitionedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table."""
-        self._commit(rows, rest=Manifest(), based_on=self.manifest())
+        self._commit(self.gathered(rows), rest=Manifest(), based_on=self.manifest())
 
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], name: str | None = None
-    ) -> None:
+    def merge(self, changes: DataFrame, combine: Combine, name: str | None = None, gather: bool = True) -> None:
         """Replace the partitions that `changes` touch by `combine(their rows, changes)`.
 
         A change that is not safe to repeat needs a `name`; a second one of that name is ignored.
+        Without `gather`, `combine` sees to it that no task is left with scraps of many partitions.
         """
         manifest = self.manifest()
         if name in manifest.applied:
@@ -73,7 +74,8 @@ class PartitionedTable:
         stored = self._scan(path for label, path in manifest.partitions.items() if label in touched)
         untouched = {label: path for label, path in manifest.partitions.items() if label not in touched}
         applied = manifest.applied if name is None else [*manifest.applied, name]
-        self._commit(combine(stored, changes), rest=Manifest(untouched, applied), based_on=manifest)
+        rows = combine(stored, changes)
+        self._commit(self.gathered(rows) if gather else rows, rest=Manifest(untouched, applied), based_on=manifest)
 
     def upsert(self, changes: DataFrame, key: Sequence[str], keep: Column | None = None) -> None:
         """Replace or add rows by a key that determines the partition; null matches null.
@@ -87,6 +89,10 @@ class PartitionedTable:
 
         self.merge(changes, combine)
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that a small partition is written as one file and a large one is split."""
+        return rows.withColumn(_LABEL, self.partition).hint("rebalance", _LABEL).drop(_LABEL)
+
     def _scan(self, paths: Iterable[str]) -> DataFrame:
         folders = [f"{self.folder}/{path}" for path in paths]
         if not folders:
@@ -108,8 +114,7 @@ class PartitionedTable:
     def _write_partitions(self, rows: DataFrame, target: str) -> dict[str, str]:
         """Write one folder per label, and return their paths within the table's folder."""
         labelled = rows.to(StructType.fromDDL(self.schema)).withColumn(_LABEL, self.partition)
-        # Rebalancing gathers small partitions into one file each and splits large ones.
-        labelled.hint("rebalance", _LABEL).write.partitionBy(_LABEL).parquet(target)
+        labelled.write.partitionBy(_LABEL).parquet(target)
         within_table, prefix = target.removeprefix(f"{self.folder}/"), f"{_LABEL}="
         names = files.child_names(self.spark, target, prefix)
         return {name.removeprefix(prefix): f"{within_table}/{name}" for name in names}

@@ -1,6 +1,8 @@
 """The six standard reports under both rule sets. The dirty values are made up for the tests."""
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from skytally.operators.lookups import UNLISTED, join_names, with_name
@@ -44,6 +46,27 @@ def test_a_summary_of_reshuffled_flights_gives_the_same_reports(spark, awkward_d
     assert summarized.monthly_flights().agg(F.sum("COUNT")).first()[0] == raw.count()
 
 
+ANY_FLIGHT = st.builds(
+    raw_flight,
+    airline=st.sampled_from(["AA", "BB", "", None]),
+    origin_airport=st.sampled_from(["XXA", "10001", None]),
+    departure_delay=st.sampled_from(["5", "0", "-5", "NA", "", None]),
+    arrival_delay=st.sampled_from(["5", "0", "NA", None]),
+    cancellation_reason=st.sampled_from(["A", "Bx", "D", "E", "", None]),
+)
+
+
+@settings(max_examples=3, deadline=None, database=None, derandomize=True)
+@given(st.lists(ANY_FLIGHT, min_size=30, max_size=60))
+def test_delivering_everything_twice_doubles_counts_but_not_rates_or_routes(spark, rows):
+    once, twice = raw_reports(spark, rows), raw_reports(spark, rows * 2)
+    assert_rows(twice.unique_routes(), tuples(once.unique_routes()))
+    rates = [(name, 2 * late, 2 * flown, late / flown) for name, late, flown, _ in tuples(once.delay_rate())]
+    assert_rows(twice.delay_rate(), rates)
+    for _, total, *reasons in tuples(twice.cancellation_reasons()):
+        assert total == sum(reasons) and total % 2 == 0
+
+
 def test_the_delay_rate_can_cover_any_year(spark):
     reports = raw_reports(spark, golden.raw_rows())
     assert_rows(reports.delay_rate(2014), [("Beta", 1, 1, 1.0)])

@@ -11,9 +11,10 @@ from skytally.plans.corrections import delay_rate_restatement
 from skytally.queries import all_queries
 from skytally.schemas import CAUSES, MONTHLY_KEY, ROUTE
 from skytally.sources.shared import checkpoint
+from tests.support import golden
 from tests.support.compare import assert_matches_sql, statement_of
 from tests.support.conditions import NO_BROADCASTS, settings
-from tests.support.tables import flight, frame, update
+from tests.support.tables import flight, frame, lookup, update, write_tables
 
 QUERIES = all_queries()
 DELAYS = ("departure_delay", "arrival_delay")
@@ -117,3 +118,14 @@ def test_a_hot_flight_key_is_split_when_the_updates_are_too_many_to_broadcast(sp
         result = delay_rate_restatement(hot, updates)
         result.collect()
         assert "skew=true" in plan_of(result)
+
+
+@pytest.mark.parametrize("name", ["airport_pagerank", "airline_network_components", "fewest_legs", "same_day_reach"])
+def test_an_iterative_result_rests_on_the_shared_folder_not_on_executors_or_input(spark, tmp_path, name):
+    cached_before = spark._jsc.getPersistentRDDs().size()
+    data_dir = write_tables(tmp_path, flights=[flight()], airports=lookup("airport", golden.AIRPORTS))
+    result = QUERIES[name](spark, data_dir)
+    write_tables(tmp_path)
+    assert spark._jsc.getPersistentRDDs().size() <= cached_before
+    assert data_dir not in plan_of(result)
+    assert not result.isEmpty()
