@@ -21,26 +21,21 @@ def mark_headers(lines: DataFrame) -> DataFrame:
     return marked.withColumn("is_header", F.col("line_no") == F.col("header_no")).drop("header_no")
 
 
-def restore_files(lines: DataFrame, folder: str, lines_per_part: int | None = None) -> None:
+def restore_files(lines: DataFrame, folder: str, max_lines_per_part: int = MAX_LINES_PER_PART) -> None:
     """Lay archived lines out as CSV files below a new folder.
 
-    A long file becomes several parts, each with the header, so that no task writes more than about
-    `lines_per_part` lines of it. `archived_name` tells which file a part came from.
+    A long file becomes several parts, each with the header, which are dealt to the tasks in turn.
+    `archived_name` tells which file a part came from.
     """
-    parts = F.ceil(F.col("file_lines") / (lines_per_part or _part_size(lines)))
-    own_part = F.array(F.pmod(F.xxhash64("line_no"), parts))
-    in_parts = F.when(F.col("is_header"), F.sequence(F.lit(0).cast("bigint"), parts - 1)).otherwise(own_part)
-
-    # CSV readers skip blank lines. Quotes keep those that hold a field, or stand for the header.
-    text = F.col("line_text")
-    blank_field = text.rlike(r"\A[\x00- ]*\z") & (F.col("is_header") | (text != ""))
-    written = F.when(blank_field, F.concat(F.lit('"'), text, F.lit('"'))).otherwise(text)
-
+    total, cores = lines.count(), lines.sparkSession.sparkContext.defaultParallelism
+    part_size = min(max(total // (4 * cores), MIN_LINES_PER_PART), max_lines_per_part)
+    tasks = min(max(total // part_size + 1, cores), 4 * cores)
+    task = F.pmod(F.hash("file_name") + F.col("part"), F.lit(tasks)).cast("int")
     (
         mark_headers(lines)
-        .withColumn("part", F.explode(in_parts))
-        .select(F.concat_ws("-", "part", "file_name").alias("delivery"), "line_no", written.alias("line_text"))
-        .repartition("delivery")
+        .withColumn("part", F.explode(_parts_of_line(part_size)))
+        .repartitionById(tasks, task)
+        .select(F.concat_ws("-", "part", "file_name").alias("delivery"), "line_no", _written_text().alias("line_text"))
         .sortWithinPartitions("delivery", "line_no")
         .drop("line_no")
         .write.partitionBy("delivery")
@@ -48,10 +43,18 @@ def restore_files(lines: DataFrame, folder: str, lines_per_part: int | None = No
     )
 
 
-def _part_size(lines: DataFrame) -> int:
-    """Enough parts to keep every core busy, but neither tiny nor huge files."""
-    even_share = lines.count() // (4 * lines.sparkSession.sparkContext.defaultParallelism)
-    return min(max(even_share, MIN_LINES_PER_PART), MAX_LINES_PER_PART)
+def _parts_of_line(part_size: int) -> Column:
+    """A header goes to all parts of its file, any other line to one."""
+    parts = F.ceil(F.col("file_lines") / part_size)
+    own_part = F.array(F.pmod(F.xxhash64("line_no"), parts))
+    return F.when(F.col("is_header"), F.sequence(F.lit(0).cast("bigint"), parts - 1)).otherwise(own_part)
+
+
+def _written_text() -> Column:
+    """CSV readers skip blank lines. Quotes keep those that hold a field or stand for the header."""
+    text = F.col("line_text")
+    blank_field = text.rlike(r"\A[\x00- ]*\z") & (F.col("is_header") | (text != ""))
+    return F.when(blank_field, F.concat(F.lit('"'), text, F.lit('"'))).otherwise(text)
 
 
 def archived_name(path: Column) -> Column:

@@ -1,12 +1,12 @@
 """Delay rates and cancellation alerts that follow the stream of flights."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from skytally.functions.counts import count_cancelled, count_flights
 from skytally.functions.flights import all_known, is_late
-from skytally.functions.times import epoch_seconds, hours, month_label
+from skytally.functions.times import hours, month_label
 from skytally.schemas import FLIGHT_KEY, TABLE_TYPES, ddl
 from skytally.sources.partitioned_table import PartitionedTable
 from skytally.streaming.job import StreamJob, on_changes
@@ -14,20 +14,20 @@ from skytally.streaming.job import StreamJob, on_changes
 # A row that is loaded more than this long after its scheduled departure is overdue.
 OVERDUE_HOURS = 72
 
-# How far loads may overtake each other on their way into the stream.
-LOAD_DISORDER_HOURS = 6
-
 # An alert takes at least this many cancellations, which must be at least one flight in so many.
 ALERT_MIN_CANCELLATIONS = 2
 ALERT_ONE_IN = 4
 
 
 class DailyDelayRate(StreamJob):
-    """Each airline's daily delay rate, counting a resent flight once, from rows in `loaded_at` order.
+    """Each airline's daily delay rate. A resent flight counts once, and is late if any of its rows is.
+
+    A batch appends its flight keys to a log by month, and the dates that it touches are counted
+    anew from the log. Overdue rows are set aside, so that is about four days, however long the log.
+    Entries that a repeated batch leaves twice collapse like any other resent row.
 
-    A flight is late if any of its rows is. So every row says "flown", a late one also says "late",
-    and each statement counts once per flight. Flights are forgotten when their next row would be
-    overdue, which bounds the state to about three days of flights.
+    Streaming deduplication under a watermark would shuffle all copies of a flight to one task, pay
+    a state lookup for each, and silently drop the rows of a load that was overtaken.
     """
 
     def __init__(self, spark: SparkSession, output: str):
@@ -38,17 +38,12 @@ class DailyDelayRate(StreamJob):
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         overdue = F.col("loaded_at") > F.col("scheduled_departure") + hours(OVERDUE_HOURS)
         cause = F.when(~all_known(FLIGHT_KEY), "incomplete_key").when(overdue, "overdue")
-        flown, late = F.count_if(~F.col("says_late")), F.count_if("says_late")
-        daily = (
-            _statements(stream.where(cause.isNull()))
-            .dropDuplicates()
-            .groupBy("airline", F.to_date("scheduled_departure").alias("flight_date"))
-            .agg(flown.alias("flights"), late.alias("late_flights"), F.try_divide(late, flown).alias("delay_rate"))
+        entries = stream.where(cause.isNull()).select(
+            *FLIGHT_KEY, F.to_date("scheduled_departure").alias("flight_date"), is_late().alias("late")
         )
-        set_aside = stream.where(cause.isNotNull()).withColumn("cause", cause)
         return {
-            "rates": on_changes(daily, lambda changed: self.rates.upsert(changed, ("airline", "flight_date"))),
-            "set_aside": self.append_to("set_aside", set_aside),
+            "rates": on_changes(entries, self._update),
+            "set_aside": self.append_to("set_aside", stream.where(cause.isNotNull()).withColumn("cause", cause)),
         }
 
     def set_aside(self) -> DataFrame:
@@ -59,24 +54,23 @@ class DailyDelayRate(StreamJob):
         """The rates of all dates so far, including those that can still change."""
         return self.rates.read()
 
+    def _update(self, entries: DataFrame) -> None:
+        labelled, log = entries.withColumn("period", month_label("flight_date")), f"{self.output}/log"
+        day = F.unix_date("flight_date")
+        months, first, last = labelled.agg(F.collect_set("period"), F.min(day), F.max(day)).first()
+        if not months:
+            return
+        labelled.write.mode("append").partitionBy("period").parquet(log)
 
-def _statements(usable: DataFrame) -> DataFrame:
-    """Flight keys with `says_late`, under a watermark that no usable row can fall behind.
-
-    State must expire by departure time, but one row with a departure far in the future would push
-    such a watermark past every open flight. Spark takes the lower of two watermarks, so the "late"
-    statements carry a second one, on the load time, which holds the first back.
-    """
-    delay = f"{OVERDUE_HOURS + LOAD_DISORDER_HOURS} hours"
-    timed = usable.withColumns({"departs": _event_time("scheduled_departure"), "loaded": _event_time("loaded_at")})
-    flown = timed.withWatermark("departs", delay).select(*FLIGHT_KEY, "departs", F.lit(False).alias("says_late"))
-    late = timed.withWatermark("loaded", delay).where(is_late()).select(*FLIGHT_KEY, "departs", F.lit(True))
-    return flown.union(late)
+        logged = self.spark.read.schema(entries.schema).parquet(*(f"{log}/period={month}" for month in months))
+        touched = F.col("flight_date").between(*(F.date_from_unix_date(F.lit(end)) for end in (first, last)))
+        self.rates.upsert(_daily_rates(logged.where(touched)), ("airline", "flight_date"))
 
 
-def _event_time(column: str) -> Column:
-    # Watermarks need a timestamp with a zone; a cast would bring in the session's daylight saving.
-    return F.timestamp_seconds(epoch_seconds(F.col(column)))
+def _daily_rates(entries: DataFrame) -> DataFrame:
+    flights = entries.groupBy(*FLIGHT_KEY, "flight_date").agg(F.bool_or("late").alias("late"))
+    days = flights.groupBy("airline", "flight_date").agg(count_flights(), F.count_if("late").alias("late_flights"))
+    return days.withColumn("delay_rate", F.col("late_flights") / F.col("flights"))
 
 
 class CancellationAlerts(StreamJob):

@@ -14,7 +14,7 @@ from skytally.streaming.traffic import MonthlyFlights, NewRoutes
 def stream_raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw rows into a table and a quarantine, and count each delivery's rows in both."""
     raw = read_table(spark, data_dir, "flights_raw")
-    return replay(raw, batches_by_delivery(raw), RawIngest(spark, job_folder(spark, "raw-ingest")))
+    return replay(raw, batches_by_delivery(), RawIngest(spark, job_folder(spark, "raw-ingest")))
 
 
 def stream_monthly_flights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Make a data folder; the tables that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name in TABLE_TYPES:
-        pq.write_table(arrow_table(name, tables.get(name, ())), table_path(str(folder), name))
+        pq.write_table(arrow_table(name, tables.get(name, ())), table_path(str(folder), name), row_group_size=2000)
     return str(folder)
 
 

@@ -76,7 +76,7 @@ def test_a_large_file_is_read_in_splits(spark, tmp_path, folder, caplog):
 def test_a_long_archived_file_is_restored_in_parts_that_all_have_the_header(spark, tmp_path):
     texts = ["MONTH", *map(str, range(1000))]
     lines = [{"file_name": "long 100%.csv", "line_no": n * n, "line_text": text} for n, text in enumerate(texts)]
-    restore_files(frame(spark, "flight_lines", reversed(lines)), str(tmp_path / "out"), lines_per_part=250)
+    restore_files(frame(spark, "flight_lines", reversed(lines)), str(tmp_path / "out"), max_lines_per_part=250)
 
     parts = [path.read_text().splitlines() for path in tmp_path.glob("out/*/part-*")]
     assert len(parts) == 5

@@ -124,12 +124,12 @@ def test_a_far_future_departure_does_not_close_open_flights(spark, tmp_path):
     assert_rows(job.set_aside().select("flight_number", "cause"), [(1, "incomplete_key"), (3, "overdue")])
 
 
-def test_flights_leave_the_state_once_their_rows_would_be_overdue(spark, tmp_path):
-    days = [at("2015-01-01") + timedelta(days=offset) for offset in range(30)]
-    rows = [flight(scheduled_departure=day, loaded_at=day, arrival_delay=1) for day in days]
-    DailyDelayRate(spark, str(tmp_path / "out")).catch_up(Landing(spark, tmp_path, "flights").deliver(*rows))
-
-    checkpoint = str(tmp_path / "out" / "checkpoints" / "rates")
-    operator = spark.read.format("state-metadata").load(checkpoint).where("operatorName = 'dedupe'").first().operatorId
-    remembered = spark.read.format("statestore").option("operatorId", operator).load(checkpoint)
-    assert_rows(remembered.select("key.scheduled_departure").distinct(), [(day,) for day in days[-4:]])
+def test_a_load_that_was_overtaken_still_counts_and_leaves_other_months_alone(spark, tmp_path):
+    in_june = flight(scheduled_departure=at("2015-06-01 08:00"), loaded_at=at("2015-06-01 12:00"))
+    job, landing = DailyDelayRate(spark, str(tmp_path / "out")), Landing(spark, tmp_path, "flights")
+    job.catch_up(landing.deliver(flight(), flight(flight_number=2), in_june))
+    june = job.rates.manifest().partitions["2015-6"]
+
+    job.catch_up(landing.deliver(flight(arrival_delay=9), flight(flight_number=3), flight(flight_number=4)))
+    assert_rows(job.result(), [("AA", date(2015, 1, 10), 4, 1, 0.25), ("AA", date(2015, 6, 1), 1, 0, 0.0)])
+    assert job.rates.manifest().partitions["2015-6"] == june
