@@ -54,14 +54,16 @@ def read_csv_by_header(
     `name_of` derives `file_name` from the file's URI.
 
     Spark's reader binds all files to one column order. So the fields are parsed by position, in one
-    splittable scan whatever the number of layouts, and picked by joining each file's layout.
+    splittable scan whatever the number of layouts, and picked by joining each file's layout. Spark
+    logs that the headers don't match its positional schema, which is intended.
     """
     headers = _first_lines(spark, pattern).select(
         "path", name_of(F.col("path")).alias("file_name"), split_fields(F.col("line")).alias("names")
     )
     places = (f"int(array_position(names, '{name.upper()}')) - 1 AS at_{name}" for name in columns)
-    layouts = checkpoint(headers.selectExpr("path", "file_name", "size(names) AS width", *places))
-    fields = [f"field_{number}" for number in range(layouts.agg(F.max("width")).first()[0] or 1)]
+    layouts = checkpoint(headers.selectExpr("path", "file_name", *places))
+    last_place = layouts.agg(F.greatest(F.lit(0), *(F.max(f"at_{name}") for name in columns))).first()[0]
+    fields = [f"field_{number}" for number in range(last_place + 1)]
 
     # With a column to prune, the parser pads short lines instead of handling an exception for each.
     rows = _csv_reader(spark).schema(ddl(dict.fromkeys([*fields, "unused"], "string"))).csv(pattern)

@@ -1,4 +1,4 @@
-"""Twelve flights, and all six reports under both rule sets as worked out by hand."""
+"""Twelve flights made up for the tests, and all six reports under both rule sets as worked out by hand."""
 
 import csv
 from pathlib import Path
