@@ -27,7 +27,10 @@ class Landing:
         self.stream = read_feed(spark, str(self.folder), ddl(TABLE_TYPES[table]))
 
     def deliver(self, *rows):
-        pq.write_table(arrow_table(self.table, rows), self.folder / f"{next(self.numbers)}.parquet")
+        """Write a file under a hidden name first, so that no query sees half of it."""
+        hidden = self.folder / "_incoming"
+        pq.write_table(arrow_table(self.table, rows), hidden)
+        hidden.rename(self.folder / f"{next(self.numbers)}.parquet")
         return self.stream
 
 
@@ -64,6 +67,19 @@ def test_a_batch_rerun_after_a_crash_counts_once(spark, awkward_dir, tmp_path, k
     assert_matches_sql(restarted().result(), statement, awkward_dir)
 
 
+def test_a_running_job_follows_the_deliveries(spark, awkward_dir, tmp_path):
+    job = MonthlyFlights(spark, str(tmp_path / "out"), *read_tables(spark, awkward_dir, "airlines", "airports"))
+    landing = Landing(spark, tmp_path, "flights")
+    (query,) = job.start(landing.stream, processingTime="0 seconds")
+    try:
+        for total in (1, 2):
+            landing.deliver(flight())
+            query.processAllAvailable()
+            assert_rows(job.result().select("origin_name", "flights"), [("Ash", total)])
+    finally:
+        query.stop()
+
+
 def test_raw_rows_are_typed_or_quarantined_unchanged(spark, tmp_path):
     # The unreadable values are made up for the test.
     rows = [
