@@ -11,23 +11,23 @@ from skytally.sources.shared import checkpoint
 # What is watched: the number of flights, and how many were late, cancelled or hit by each cause.
 MEASURES = ("flights", "late_flights", "cancelled_flights", *(f"{cause}_flights" for cause in CAUSES))
 
-# An airport's own level or season outweighs the network's once this many events were expected.
+# An airport's own pattern outweighs the network's once this many events were expected.
 PRIOR_EVENTS = 5.0
 
 
 def unusual_airport_days(flights: DataFrame, threshold: float = 3.5) -> DataFrame:
     """Score each origin's days against its normal pattern and flag those beyond `threshold`.
 
-    A count is expected to be the network's rate for that month and weekday, scaled to the airport's
-    level in that year and to its own season. Its score is the Poisson deviance residual in units of
-    the airport's usual scatter, which puts a hub and an airstrip on one scale.
+    A count is expected to be the network's rate for that month, scaled to the airport's level in that
+    year, its own season and its own week. Its score is the Poisson deviance residual in units of the
+    airport's usual scatter, which puts a hub and an airstrip on one scale.
 
     There is a row for each day with flights, and for each unusual day without. It names the
     `measure` that strays furthest, with its `observed` and `expected` count and its signed `score`.
     """
     days = _with_network_expectation(_calendar(flights)).repartition("origin_airport")
-    for period in (F.year("flight_date"), F.month("flight_date")):
-        days = _fit_expectation(days, Window.partitionBy("origin_airport", period))
+    for period in (F.year, F.month, F.weekday):
+        days = _fit_expectation(days, Window.partitionBy("origin_airport", period("flight_date")))
     days = days.withColumns({f"{name}_residual": _residual(F.col(name), _expected(name)) for name in MEASURES})
     days = days.withColumns({f"{name}_score": _score(name) for name in MEASURES})
 
@@ -56,15 +56,21 @@ def _calendar(flights: DataFrame) -> DataFrame:
 
 
 def _with_network_expectation(days: DataFrame) -> DataFrame:
-    """Expect the network's flights per day, and its events per flight, for the month and weekday."""
-    exposures = {name: F.lit(1) if name == "flights" else F.col("flights") for name in MEASURES}
-    dated = days.withColumns({"month": F.month("flight_date"), "weekday": F.weekday("flight_date")})
-    rates = dated.groupBy("month", "weekday").agg(
-        *((F.sum(name) / F.greatest(F.sum(size), F.lit(1))).alias(f"{name}_rate") for name, size in exposures.items())
-    )
-    # The rates are at most 12 x 7 rows.
-    rated = dated.join(F.broadcast(rates), ["month", "weekday"])
-    return rated.withColumns({f"{name}_expected": F.col(f"{name}_rate") * size for name, size in exposures.items()})
+    """Expect the flights per day, and the events per flight, of all other days of that calendar month."""
+    dated = days.withColumns({"month": F.month("flight_date"), "days": F.lit(1)})
+    totals = dated.groupBy("month").agg(*(F.sum(name).alias(f"all_{name}") for name in ("days", *MEASURES)))
+
+    def elsewhere(name: str) -> Column:
+        return F.col(f"all_{name}") - F.col(name)
+
+    def expectation(name: str) -> Column:
+        exposure = "days" if name == "flights" else "flights"
+        # Half an event keeps what has never happened unlikely rather than impossible.
+        return F.col(exposure) * (elsewhere(name) + 0.5) / (elsewhere(exposure) + 1)
+
+    # The totals are at most 12 rows.
+    compared = dated.join(F.broadcast(totals), "month")
+    return compared.withColumns({f"{name}_expected": expectation(name) for name in MEASURES})
 
 
 def _fit_expectation(days: DataFrame, group: WindowSpec) -> DataFrame:
