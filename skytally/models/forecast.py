@@ -49,7 +49,7 @@ def forecast_traffic(flights: DataFrame, year: int) -> DataFrame:
 
 
 def _network_factor(monthly: DataFrame) -> Column:
-    """The row's month's share of the network's traffic, times the network's growth."""
+    """The row's month's share of the network's traffic, times the network's growth, from 12 totals."""
     network = monthly.groupBy("month").agg(*sums("older", "last")).collect()
     older, last = sum(row.older for row in network), sum(row.last for row in network)
     growth = min(max(last / older, 1 - MAX_GROWTH), 1 + MAX_GROWTH) if older else 1.0
