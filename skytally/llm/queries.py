@@ -9,12 +9,41 @@ from pyspark.sql import functions as F
 from skytally.llm import bpe
 from skytally.llm.documents import read_documents, read_quality_labels, text
 from skytally.llm.exact_dedup import find_exact_copies, normalised
+from skytally.llm.jaccard_join import find_near_copies
 from skytally.llm.licenses import scan_licenses
+from skytally.llm.mixing import plan_mix
+from skytally.llm.personal_data import DETECTORS
+from skytally.llm.quality_classifier import score_quality
 from skytally.llm.quality_rules import STATISTICS, apply_rules, learn_rules, text_statistics
+from skytally.llm.recipe import SOURCE_MIX, is_held_out, train_quality_model
+from skytally.llm.sanitisation import sanitise
+from skytally.llm.suffix_dedup import remove_repeats
+from skytally.llm.token_counts import count_tokens, sentences
 from skytally.llm.vocabulary import Vocabulary
 from skytally.sources.shared import keep_as_table
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's personal data and disclosing terms as kind:start:end, and a digest of its sanitised text."""
+
+    def of_kind(kind: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"] == kind)
+
+    def listed(kinds: list[str]) -> Column:
+        spans = F.concat(*map(of_kind, kinds))
+        return F.array_join(F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"])), ",")
+
+    detected = [detector.kind for detector in DETECTORS]
+    return sanitise(read_documents(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in detected),
+        _sha256(listed(detected)).alias("base_sha256"),
+        listed([*detected, "term"]).alias("spans"),
+        F.size(of_kind("term")).cast("long").alias("n_term"),
+        _sha256(F.col("sanitised_text")).alias("sanitised_sha256"),
+    )
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every text and decode it again: the number of tokens, and digests of the ids and the bytes."""
     vocabulary = Vocabulary.load()
@@ -26,6 +55,18 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses when all strings of 200 bytes that occur twice in the corpus are removed."""
+    size = F.octet_length(text()).cast("long")
+    return remove_repeats(read_documents(spark, data_dir)).select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        _sha256(F.col("kept_bytes")).alias("kept_sha256"),
+    )
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of equal texts, and which of them stays."""
     docs = read_documents(spark, data_dir).withColumn("text_sha256", _sha256(normalised(text())))
@@ -39,6 +80,18 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_rules(measured, rules).drop("n_lines", "n_capitals")
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's component among the links of Jaccard similarity 0.8 or more on five-word shingles."""
+    return find_near_copies(read_documents(spark, data_dir)).select("doc_id", "n_shingles", "component_id")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score, and whether its label was held out from training."""
+    docs = read_documents(spark, data_dir)
+    scored = score_quality(docs, train_quality_model(docs, data_dir))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's licences: the places of the three base phrases, all labels, and the best score."""
 
@@ -59,5 +112,29 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's size, its source's size and target, and the words that the standard mix takes from it."""
+    planned = plan_mix(read_documents(spark, data_dir), **SOURCE_MIX)
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return planned.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
+def section_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's tokens: in all, in its first, middle and last sentences, and in its longest one."""
+
+    def tokens_in(name: str) -> Column:
+        counts = F.filter("sections", lambda section: section["name"] == name)["n_tokens"]
+        return F.aggregate(counts, F.lit(0).cast("long"), lambda total, count: total + count)
+
+    return count_tokens(read_documents(spark, data_dir), Vocabulary.load(), sentences(text())).select(
+        "doc_id",
+        "n_tokens",
+        *(tokens_in(name).alias(f"{name}_tokens") for name in ("lead", "body", "closing")),
+        F.size("sections").cast("long").alias("n_sentences"),
+        F.coalesce(F.array_max("sections.n_tokens"), F.lit(0)).alias("longest_sentence_tokens"),
+        "n_crossing",
+    )
+
+
 def _sha256(value: Column) -> Column:
     return F.sha2(value, 256)

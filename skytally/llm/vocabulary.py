@@ -22,6 +22,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _LONG_PIECE = 256
 _CACHED_PIECES = 300_000
 
+_BEYOND_LATIN = regex.compile(r"[^\x00-\u02FF]")
+_NEVER_ASSIGNED = 0xFFFF
+
 
 class Vocabulary:
     """The rank of every token, which is also its id, and the pattern that cuts a text into pieces.
@@ -43,7 +46,13 @@ class Vocabulary:
         return cls({base64.b64decode(token): int(rank) for token, _, rank in entries}, pattern)
 
     def pieces(self, text: str) -> list[str]:
-        """The pre-tokens of a text. No token reaches across two of them."""
+        """The pre-tokens of a text. No token reaches across two of them.
+
+        A character that is newer than tiktoken's Unicode tables is split as an unassigned one, as it is there.
+        """
+        if _BEYOND_LATIN.search(text) and (newer := self._unassigned.encode_ordinary("".join(set(text)))):
+            masked = text.translate(dict.fromkeys(map(ord, bytes(newer).decode()), _NEVER_ASSIGNED))
+            return [text[match.start() : match.end()] for match in self.pattern.finditer(masked)]
         return self.pattern.findall(text)
 
     def encode(self, pieces: Iterable[str]) -> np.ndarray:
@@ -60,6 +69,12 @@ class Vocabulary:
     def _merged(self) -> "_MergedPieces":
         return _MergedPieces(self.ranks)
 
+    @cached_property
+    def _unassigned(self) -> tiktoken.Encoding:
+        """Encodes a text to the bytes of the characters that tiktoken does not know."""
+        single_bytes = {bytes([byte]): byte for byte in range(256)}
+        return tiktoken.Encoding("unassigned", pat_str=r"\p{Cn}", mergeable_ranks=single_bytes, special_tokens={})
+
     def __getstate__(self) -> dict:
         return {"ranks": self.ranks, "pattern": self.pattern}
 
