@@ -25,7 +25,7 @@ STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
 SYMBOL = "[#*$%&|<>]"
 
 # Thresholds are looked for between bins of a logarithmic scale, so a histogram has a bounded size.
-_BINS_PER_DOUBLING = 8
+_BINS_PER_DOUBLING = 64
 
 
 @dataclass(frozen=True)

@@ -6,10 +6,6 @@ from collections.abc import Sequence
 from fractions import Fraction
 from itertools import combinations, cycle
 
-import tiktoken
-
-from skytally.llm.vocabulary import SPLIT_PATTERN, Vocabulary
-
 Text = str | None
 
 
@@ -21,10 +17,6 @@ def lower(text: Text) -> str:
     return re.sub("[A-Z]+", lambda match: match[0].lower(), text or "")
 
 
-def encoder(vocabulary: Vocabulary) -> tiktoken.Encoding:
-    return tiktoken.Encoding("whole", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={})
-
-
 def personal_data(text: Text) -> list[tuple[str, int, int]]:
     """Kind, start and end, by kind and then by start."""
 
