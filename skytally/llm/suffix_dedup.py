@@ -22,7 +22,7 @@ from skytally.llm.batches import flat_bytes, map_rows
 from skytally.llm.documents import KEY, attach, derive, key_columns, spare_name, text
 from skytally.llm.induced_sorting import permuted_common_prefixes, suffix_array
 from skytally.llm.passages import cut_passages
-from skytally.llm.steps import Keep, sized, workspace
+from skytally.llm.steps import Keep, workspace
 from skytally.sources.shared import keep_as_table
 
 _PASSAGE = ["anchor", "digest"]
@@ -51,7 +51,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, shard_bytes: int = 1 <
         marks = keep_as_table(repeats.groupBy(*KEY).agg(F.collect_list(F.array("start", "end")).alias("spans")))
 
     name = spare_name(docs, "_spans")
-    marked = attach(docs, sized(marks), lambda found: {name: found["spans"]})
+    marked = attach(docs, marks.hint("merge"), lambda found: {name: found["spans"]})
     outcome = _cut_out(text().cast("binary"), F.col(name))
     return derive(marked, outcome, lambda both: {field.name: both[field.name] for field in _OUTCOME}).drop(name)
 
@@ -89,7 +89,7 @@ def _shared_passages(texts: DataFrame, min_bytes: int, anchor_bytes: int, keep:
         passages = keep_briefly(cut_passages(texts, min_bytes, anchor_bytes))
         uses = passages.groupBy("anchor").agg(F.sum(1 + F.col("echoes").cast("int")).alias("uses"))
         shared = keep_briefly(uses.where("uses > 1").select("anchor"))
-        candidates = passages.join(sized(shared), "anchor", "semi")
+        candidates = passages.join(shared.hint("merge"), "anchor", "semi")
         return keep(candidates.groupBy(candidates.columns).agg(F.count("*").alias("copies")))
 
 
@@ -103,7 +103,7 @@ def _fetch(texts: DataFrame, wanted: DataFrame, keep: Keep) -> DataFrame:
         return F.struct(*(order[name].alias(name) for name in carried), content.alias("data"))
 
     contents = let(F.col("data"), lambda data: F.transform("orders", lambda order: filled(data, order)))
-    return keep(texts.join(sized(orders), list(KEY)).select(F.inline(contents)).distinct())
+    return keep(texts.join(orders.hint("merge"), list(KEY)).select(F.inline(contents)).distinct())
 
 
 def _search_shard(shard: pa.Table, min_bytes: int) -> pa.Table:
