@@ -1,18 +1,18 @@
-"""Spans of a text, in code points and without their end: locating matches, and replacing them."""
+"""Spans of a text, from a `start` up to but without an `end`: locating, merging and replacing them."""
 
 from codecs import BOM_UTF32_BE
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skytally.llm.arrays import let, running
+from skytally.llm.arrays import indices, let, running
 from skytally.llm.documents import find_all
 
 
 def locate_all(value: Column, pattern: str) -> Column:
     """Every match of a pattern that never matches nothing.
 
-    Each has its `start`, `end` and `match`, and the text `before` and `after` it up to the next match.
+    Each has its span in code points, its `match`, and the text `before` and `after` it up to the next match.
     """
 
     def located(gaps: Column, matches: Column) -> Column:
@@ -32,6 +32,20 @@ def locate_all(value: Column, pattern: str) -> Column:
     return let(F.split(value, pattern), lambda gaps: let(find_all(value, pattern), lambda found: located(gaps, found)))
 
 
+def merge_spans(spans: Column) -> Column:
+    """The maximal runs that some spans cover, in order."""
+
+    def runs(ordered: Column, reached: Column) -> Column:
+        def run(firsts: Column, first: Column, number: Column) -> Column:
+            stop = F.coalesce(F.get(firsts, number + 1), F.size(ordered))
+            return F.struct(ordered[first]["start"].alias("start"), reached[stop].alias("end"))
+
+        after_gap = F.filter(indices(F.size(ordered)), lambda at: (at == 0) | (ordered[at]["start"] > reached[at]))
+        return let(after_gap, lambda firsts: F.transform(firsts, lambda first, number: run(firsts, first, number)))
+
+    return let(F.sort_array(spans), lambda own: let(running(own["end"], F.greatest), lambda ends: runs(own, ends)))
+
+
 def replace_spans(value: Column, spans: Column) -> Column:
     """The text with each span's `replacement` in place of its `start` to `end`.
 

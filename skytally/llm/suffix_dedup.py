@@ -19,17 +19,15 @@ from pyspark.sql import functions as F
 
 from skytally.llm.arrays import let
 from skytally.llm.batches import flat_bytes, map_rows
-from skytally.llm.documents import KEY, attach, derive, key_columns, spare_name, text
+from skytally.llm.documents import KEY, attach, key_columns, text
 from skytally.llm.induced_sorting import permuted_common_prefixes, suffix_array
 from skytally.llm.passages import cut_passages
+from skytally.llm.spans import merge_spans
 from skytally.llm.steps import Keep, workspace
 from skytally.sources.shared import keep_as_table
 
 _PASSAGE = ["anchor", "digest"]
 
-_SPAN = pa.struct({"start": pa.int32(), "end": pa.int32()})
-_OUTCOME = pa.struct({"removed": pa.list_(_SPAN), "kept_bytes": pa.binary()})
-
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 200, shard_bytes: int = 1 << 18) -> DataFrame:
     """Add `removed`, the maximal runs (`start`, `end`) of repeated UTF-8 bytes, and `kept_bytes`, the rest.
@@ -47,17 +45,13 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, shard_bytes: int = 1 <
     anchor_sizes = sorted({math.ceil(min_bytes * share) for share in (0.32, 0.85, 1)})
     texts = docs.select(*key_columns(), text().cast("binary").alias("data"))
     with workspace(docs.sparkSession) as keep:
-        repeats = _repeats(texts, min_bytes, anchor_sizes, shard_bytes, keep)
-        marks = keep_as_table(repeats.groupBy(*KEY).agg(F.collect_list(F.array("start", "end")).alias("spans")))
-
-    name = spare_name(docs, "_spans")
-    marked = attach(docs, marks.hint("merge"), lambda found: {name: found["spans"]})
-    outcome = _cut_out(text().cast("binary"), F.col(name))
-    return derive(marked, outcome, lambda both: {field.name: both[field.name] for field in _OUTCOME}).drop(name)
+        marks = keep_as_table(_repeats(texts, min_bytes, anchor_sizes, shard_bytes, keep))
+    marked = attach(docs, marks.hint("merge"), lambda found: {"removed": F.coalesce(found["runs"], F.array())})
+    return marked.withColumn("kept_bytes", _cut_out(text().cast("binary"), F.col("removed")))
 
 
 def _repeats(texts: DataFrame, min_bytes: int, anchor_sizes: Sequence[int], shard_bytes: int, keep: Keep) -> DataFrame:
-    """Spans (`start`, `end`) that may overlap and together cover the repeated windows of each keyed text."""
+    """The maximal `runs` of bytes that repeated windows cover, for each keyed text that has any."""
     size = F.col("windows") + min_bytes - 1
     places = _shared_passages(texts, min_bytes, anchor_sizes[0], keep)
     # Any one place will do to fetch a passage's bytes from.
@@ -77,10 +71,12 @@ def _repeats(texts: DataFrame, min_bytes: int, anchor_sizes: Sequence[int], shar
         found = found.union(shards.applyInArrow(lambda rows: _search_shard(rows, min_bytes), found.schema))
     if True in totals:
         crowd = contents.where("crowded").select(*_PASSAGE, "data").toDF(*KEY, "data")
-        found = found.union(_repeats(crowd, min_bytes, anchor_sizes[1:], shard_bytes, keep))
+        searched = _repeats(crowd, min_bytes, anchor_sizes[1:], shard_bytes, keep)
+        found = found.union(keep(searched).select(*KEY, F.inline("runs")))
     start = F.col("start")
-    spans = (start + F.col("from")).alias("start"), (start + F.col("to")).alias("end")
-    return places.join(keep(found), _PASSAGE).select(*KEY, *spans)
+    span = F.struct((start + F.col("from")).alias("start"), (start + F.col("to")).alias("end"))
+    spans = places.join(keep(found), _PASSAGE).groupBy(*KEY).agg(F.collect_list(span).alias("spans"))
+    return spans.select(*KEY, merge_spans(F.col("spans")).alias("runs"))
 
 
 def _shared_passages(texts: DataFrame, min_bytes: int, anchor_bytes: int, keep: Keep) -> DataFrame:
@@ -129,22 +125,14 @@ def _search_shard(shard: pa.Table, min_bytes: int) -> pa.Table:
     )
 
 
-def _cut_out(data: Column, spans: Column) -> Column:
-    """Merge a text's spans into maximal runs and cut those out."""
+def _cut_out(data: Column, runs: Column) -> Column:
+    """What lies between the runs."""
 
-    def of(content: bytes, marks: list[list[int]] | None) -> tuple[list[tuple[int, int]], bytes]:
-        bounds: list[int] = []
-        for start, end in sorted(marks or ()):
-            if bounds and start <= bounds[-1]:
-                bounds[-1] = max(bounds[-1], end)
-            else:
-                bounds += start, end
-        starts, ends = bounds[::2], bounds[1::2]
-        kept = (content[start:end] for start, end in zip([0, *ends], [*starts, None], strict=True))
-        return list(zip(starts, ends, strict=True)), b"".join(kept)
+    def of(content: bytes, starts: list[int], ends: list[int]) -> bytes:
+        return b"".join(content[start:end] for start, end in zip([0, *ends], [*starts, None], strict=True))
 
-    @F.arrow_udf("struct<removed: array<struct<start: int, end: int>>, kept_bytes: binary>")
-    def cut_out(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        return (pa.array(outcomes, _OUTCOME) for outcomes in map_rows(of, batches))
+    @F.arrow_udf("binary")
+    def cut_out(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        return (pa.array(kept, pa.binary()) for kept in map_rows(of, batches))
 
-    return cut_out(data, spans)
+    return cut_out(data, runs["start"], runs["end"])
