@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A report run generates more classes than the default 100, and would compile them over and over.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Spark removes the checkpoints of its own run once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -27,6 +29,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like this one but for `settings`, which jobs that run meanwhile do not see."""
+    side = spark.newSession()
+    for key, value in (spark.conf.getAll | settings).items() - side.conf.getAll.items():
+        side.conf.set(key, value)
+    return side
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, within the block, those of `settings` that the session has not chosen itself."""

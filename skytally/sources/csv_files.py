@@ -1,26 +1,27 @@
 """CSV files with a header, read as text. Nothing is trimmed, converted or inferred."""
 
-import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import PythonException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.csv_lines import split_fields
 from skytally.operators.joins import broadcast_if_small
 from skytally.schemas import ddl
+from skytally.session import side_session
 from skytally.sources.shared import checkpoint
 
-log = logging.getLogger(__name__)
-
-# Below this size, scanning the files for their headers is quicker than starting Python workers.
-MIN_BYTES_TO_PEEK = 1024**3
+# With these settings, every file is a task of its own and is not split.
+_FILE_PER_TASK = {"spark.sql.files.maxPartitionBytes": "256g", "spark.sql.files.openCostInBytes": "256g"}
 
 
 def read_csv(spark: SparkSession, pattern: str, **options: str) -> DataFrame:
-    """Read files that share one header. A file with another header fails instead of being misread."""
-    return _csv_reader(spark).options(enforceSchema=False, **options).csv(pattern)
+    """Read files that share one header. A file with another header fails instead of being misread.
+
+    A quoted value may hold line breaks, so each file is read by one task. Where none does,
+    `multiLine="false"` lets Spark split large files.
+    """
+    return _csv_reader(spark).options(enforceSchema=False, multiLine=True).options(**options).csv(pattern)
 
 
 def read_lookup_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -30,6 +31,8 @@ def read_lookup_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     spread over several files. An empty field is null, and an empty pair of quotes is empty text.
     """
     lines = read_csv(spark, path, nullValue="\0")
+    if "LINE_NO" not in lines.columns and len(lines.inputFiles()) > 1:
+        raise ValueError(f"the lookup {path} has several files, so its lines need a LINE_NO to put them in order")
     line_no = F.col("LINE_NO").cast("bigint") if "LINE_NO" in lines.columns else F.monotonically_increasing_id()
     return lines.select(line_no, "IATA_CODE", name.upper()).toDF("line_no", "iata_code", name)
 
@@ -51,7 +54,7 @@ def read_csv_by_header(
 
     A column takes the field that the file's own header names so in upper case, the first if there
     are two. It is null if that field is empty or absent. Other fields and blank lines are dropped.
-    `name_of` derives `file_name` from the file's URI.
+    `name_of` derives `file_name` from the file's URI. A header that is not UTF-8 text fails the job.
 
     Spark's reader binds all files to one column order. So the fields are parsed by position, in one
     splittable scan whatever the number of layouts, and picked by joining each file's layout. Spark
@@ -83,41 +86,17 @@ def _csv_reader(spark: SparkSession) -> DataFrameReader:
 def _first_lines(spark: SparkSession, pattern: str) -> DataFrame:
     """`path` and first non-blank `line` of every file that has one.
 
-    Spark's readers cannot stop after a file's first line, so for a large input, tasks open the files
-    through Arrow. Where Arrow lacks the store or its credentials, the lines cost a scan of the text.
+    The files are opened by Spark's own reader, with its codecs and credentials, and closed after that line.
     """
-    listing = _reader(spark).format("binaryFile").load(pattern)
-    if (listing.agg(F.sum("length")).first()[0] or 0) >= MIN_BYTES_TO_PEEK:
-        try:
-            return checkpoint(_peek_first_lines(listing.select(F.col("_metadata.file_path").alias("path"))))
-        except PythonException as error:
-            log.warning("scanning %s for its headers, because Arrow cannot open it: %s", pattern, error)
-    return _scan_first_lines(_reader(spark).text(pattern))
-
-
-def _peek_first_lines(paths: DataFrame) -> DataFrame:
-    # Nested and self-contained, so that it reaches executors that lack this package.
-    def peek(batches):
-        import io
-        from urllib.parse import quote
-
-        import pyarrow as pa
-        from pyarrow.fs import FileSystem
-
-        def first_line(uri):
-            store, path = FileSystem.from_uri(quote(uri.replace("s3a://", "s3://"), safe="%/:@"))
-            with io.TextIOWrapper(store.open_input_stream(path), "utf-8-sig", "replace") as lines:
-                return next((line.rstrip("\n") for line in lines if max(line) > " "), None)
-
-        for batch in batches:
-            yield batch.append_column("line", pa.array(map(first_line, batch["path"].to_pylist()), pa.string()))
-
-    return paths.mapInArrow(peek, "path string, line string").where(F.col("line").isNotNull())
-
-
-def _scan_first_lines(lines: DataFrame) -> DataFrame:
-    opening = lines.where((F.col("_metadata.file_block_start") == 0) & F.col("value").rlike(r"[^\x00- ]"))
-    numbered = opening.select(
-        F.col("_metadata.file_path").alias("path"), "value", F.monotonically_increasing_id().alias("number")
-    )
-    return numbered.groupBy("path").agg(F.min_by("value", "number").alias("line"))
+    line, path = F.col("value"), F.col("_metadata.file_path")
+    lines = _reader(side_session(spark, _FILE_PER_TASK)).text(pattern)
+    opening = lines.where((F.col("_metadata.file_block_start") == 0) & line.rlike(r"[^\x00- ]"))
+    error = F.raise_error(F.format_string("the header of %s is not UTF-8 text", "path"))
+    checked = F.when(F.is_valid_utf8(line) & ~line.contains("\0"), line).otherwise(error)
+    return _first_of_each_task(opening.select(path.alias("path"), line)).select("path", checked.alias("line"))
+
+
+def _first_of_each_task(rows: DataFrame) -> DataFrame:
+    """A limit is one per task below one over all tasks. Spark has no method for the first alone."""
+    spark, per_task = rows.sparkSession, rows.limit(1)._jdf.logicalPlan().child()
+    return DataFrame(spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, per_task), spark)

@@ -10,32 +10,32 @@ from skytally.operators.joins import broadcast_if_small
 from skytally.sources.csv_files import decode_path
 from skytally.sources.shared import checkpoint
 
-MIN_LINES_PER_PART = 10_000
-MAX_LINES_PER_PART = 1_000_000
+LINES_PER_PART = 250_000
 
 
 def mark_headers(lines: DataFrame) -> DataFrame:
     """Add `is_header` and `file_lines`, the length of the line's file, without sorting any file."""
-    extents = lines.groupBy("file_name").agg(F.min("line_no").alias("header_no"), F.count("*").alias("file_lines"))
-    marked = lines.join(broadcast_if_small(checkpoint(extents)), "file_name")
-    return marked.withColumn("is_header", F.col("line_no") == F.col("header_no")).drop("header_no")
+    return _with_extents(lines, _extents(lines))
 
 
-def restore_files(lines: DataFrame, folder: str, max_lines_per_part: int = MAX_LINES_PER_PART) -> None:
+def restore_files(
+    lines: DataFrame, folder: str, max_lines_per_part: int = LINES_PER_PART, keep_blank_lines: bool = False
+) -> None:
     """Lay archived lines out as CSV files below a new folder.
 
-    A long file becomes several parts, each with the header, which are dealt to the tasks in turn.
-    `archived_name` tells which file a part came from.
+    A long file becomes several parts, each with the header, which are dealt to the tasks in turn;
+    there is a task for each part's worth of lines. `archived_name` tells which file a part came from.
+    Readers skip lines of only spaces, unless `keep_blank_lines` has them written as a quoted field.
     """
-    total, cores = lines.count(), lines.sparkSession.sparkContext.defaultParallelism
-    part_size = min(max(total // (4 * cores), MIN_LINES_PER_PART), max_lines_per_part)
-    tasks = min(max(total // part_size + 1, cores), 4 * cores)
+    extents = _extents(lines)
+    total = extents.agg(F.sum("file_lines")).first()[0] or 0
+    tasks = total // max_lines_per_part + lines.sparkSession.sparkContext.defaultParallelism
     task = F.pmod(F.hash("file_name") + F.col("part"), F.lit(tasks)).cast("int")
     (
-        mark_headers(lines)
-        .withColumn("part", F.explode(_parts_of_line(part_size)))
+        _with_extents(lines, extents)
+        .withColumn("part", F.explode(_parts_of_line(max_lines_per_part)))
         .repartitionById(tasks, task)
-        .select(F.concat_ws("-", "part", "file_name").alias("delivery"), "line_no", _written_text().alias("line_text"))
+        .select(F.concat_ws("-", "part", "file_name").alias("delivery"), "line_no", _written_text(keep_blank_lines))
         .sortWithinPartitions("delivery", "line_no")
         .drop("line_no")
         .write.partitionBy("delivery")
@@ -43,6 +43,16 @@ def restore_files(lines: DataFrame, folder: str, max_lines_per_part: int = MAX_L
     )
 
 
+def _extents(lines: DataFrame) -> DataFrame:
+    files = lines.groupBy("file_name")
+    return checkpoint(files.agg(F.min("line_no").alias("header_no"), F.count("*").alias("file_lines")))
+
+
+def _with_extents(lines: DataFrame, extents: DataFrame) -> DataFrame:
+    marked = lines.join(broadcast_if_small(extents), "file_name")
+    return marked.withColumn("is_header", F.col("line_no") == F.col("header_no")).drop("header_no")
+
+
 def _parts_of_line(part_size: int) -> Column:
     """A header goes to all parts of its file, any other line to one."""
     parts = F.ceil(F.col("file_lines") / part_size)
@@ -50,11 +60,11 @@ def _parts_of_line(part_size: int) -> Column:
     return F.when(F.col("is_header"), F.sequence(F.lit(0).cast("bigint"), parts - 1)).otherwise(own_part)
 
 
-def _written_text() -> Column:
-    """CSV readers skip blank lines. Quotes keep those that hold a field or stand for the header."""
+def _written_text(keep_blank_lines: bool) -> Column:
+    """CSV readers skip blank lines. Quotes keep those that stand for the header or are to hold a field."""
     text = F.col("line_text")
-    blank_field = text.rlike(r"\A[\x00- ]*\z") & (F.col("is_header") | (text != ""))
-    return F.when(blank_field, F.concat(F.lit('"'), text, F.lit('"'))).otherwise(text)
+    kept = text.rlike(r"\A[\x00- ]*\z") & (F.col("is_header") | (F.lit(keep_blank_lines) & (text != "")))
+    return F.when(kept, F.concat(F.lit('"'), text, F.lit('"'))).otherwise(text).alias("line_text")
 
 
 def archived_name(path: Column) -> Column:

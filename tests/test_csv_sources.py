@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from skytally.operators.lookups import latest_names
-from skytally.sources import csv_files
 from skytally.sources.csv_files import read_csv, read_csv_by_header, read_lookup_csv
 from skytally.sources.line_archive import archived_name, restore_files, restore_lookup
 from tests.support.compare import assert_rows, tuples
@@ -15,12 +14,10 @@ from tests.support.conditions import settings
 from tests.support.tables import frame, lookup
 
 
-@pytest.fixture(params=["small", "large", "large and mounted"])
-def folder(request, spark, tmp_path, monkeypatch):
-    """`tmp_path` for each way of finding headers. The mount is one that only Spark can open."""
-    if request.param != "small":
-        monkeypatch.setattr(csv_files, "MIN_BYTES_TO_PEEK", 0)
-    if request.param != "large and mounted":
+@pytest.fixture(params=["local", "mounted"])
+def folder(request, spark, tmp_path):
+    """`tmp_path` as it is, and on a mount that only Spark can open."""
+    if request.param == "local":
         return str(tmp_path)
     mount = f"m{uuid.uuid4().hex}"
     spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{mount}.link./data", tmp_path.as_uri())
@@ -64,13 +61,49 @@ def test_fields_bind_to_their_own_files_header(spark, tmp_path, folder):
     )
 
 
-def test_a_large_file_is_read_in_splits(spark, tmp_path, folder, caplog):
+def test_a_large_file_is_read_in_splits(spark, tmp_path, folder):
     (tmp_path / "large.csv").write_text("MONTH,YEAR\n" + "".join(f"{n},2015\n" for n in range(3000)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
         rows = read_csv_by_header(spark, folder, ["year", "month"])
         assert rows.select(F.spark_partition_id()).distinct().count() > 4
         assert_rows(rows, [("large.csv", "2015", str(n)) for n in range(3000)])
-    assert ("Arrow cannot open" in caplog.text) == folder.startswith("viewfs")
+
+
+def test_every_codec_gives_the_same_rows(spark, tmp_path):
+    codecs = ("none", "gzip", "bzip2", "deflate", "snappy", "lz4")
+    for codec in codecs:
+        row = spark.sql("SELECT '2015' AS YEAR, :codec AS AIRLINE", {"codec": codec})
+        row.write.csv(str(tmp_path / codec), header=True, compression=codec)
+    rows = read_csv_by_header(spark, str(tmp_path), ["airline", "year"])
+    assert_rows(rows.drop("file_name"), [(codec, "2015") for codec in codecs])
+
+
+def test_only_the_head_of_a_file_is_read_for_its_header(spark, tmp_path):
+    packed = gzip.compress(b"YEAR\n" + b"2015\n" * 20_000_000, compresslevel=1)
+    (tmp_path / "cut short.csv.gz").write_bytes(packed[:-100])
+    rows = read_csv_by_header(spark, str(tmp_path), ["year"])
+    assert rows.first().year == "2015"
+
+
+@pytest.mark.parametrize("content", [gzip.compress(b"YEAR\n2015\n", mtime=0), "YEAR\n2015\n".encode("utf-16-le")])
+def test_a_header_that_cannot_be_decoded_fails_the_job(spark, tmp_path, content):
+    (tmp_path / "misnamed.csv").write_bytes(content)
+    with pytest.raises(Exception, match="misnamed.csv is not UTF-8 text"):
+        read_csv_by_header(spark, str(tmp_path), ["year"])
+
+
+def test_a_quoted_line_break_stays_in_its_value(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('YEAR,CANCELLATION_REASON\n2015,"fog\nand ice"\n2016,B\n')
+    assert_rows(read_csv(spark, str(tmp_path)), [("2015", "fog\nand ice"), ("2016", "B")])
+
+
+def test_a_lookup_in_several_files_needs_line_numbers(spark, tmp_path):
+    for number, name in enumerate(("Old", "Newer")):
+        (tmp_path / f"{number}.csv").write_text(f"IATA_CODE,AIRLINE\nAA,{name}\n")
+        (tmp_path / f"{number}.txt").write_text(f"LINE_NO,IATA_CODE,AIRLINE\n{number},AA,{name}\n")
+    with pytest.raises(ValueError, match="LINE_NO"):
+        read_lookup_csv(spark, f"{tmp_path}/*.csv", "airline")
+    assert_rows(latest_names(read_lookup_csv(spark, f"{tmp_path}/*.txt", "airline")), [("AA", "Newer")])
 
 
 def test_a_long_archived_file_is_restored_in_parts_that_all_have_the_header(spark, tmp_path):
@@ -92,7 +125,7 @@ def test_the_last_line_of_a_lookup_file_wins(spark, tmp_path):
 
 
 def test_a_lookup_survives_the_trip_through_csv(spark, tmp_path):
-    entries = [("AA", ' "Å", Ltd. '), (None, ""), ("", None), ("a\\", "#")]
+    entries = [("AA", ' "Å", Ltd. '), (None, ""), ("", None), ("a\\", "#"), ("BB", "two\nlines\r\n")]
     airlines = frame(spark, "airlines", lookup("airline", entries))
     restore_lookup(airlines, str(tmp_path / "airlines.csv"))
     assert_rows(read_lookup_csv(spark, str(tmp_path / "airlines.csv"), "airline"), tuples(airlines))
