@@ -3,6 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_POSSIBLE_YEARS = (1970, 2069)
+
+
+def at_time(spelling: str) -> Column:
+    """A timestamp without a zone, from a spelling such as '2015-03-09' or '2015-03-09 17:05:00'."""
+    return F.lit(spelling).cast("timestamp_ntz")
+
 
 def minutes(amount: Column | int) -> Column:
     """An interval of so many minutes."""
@@ -19,11 +26,17 @@ def epoch_seconds(moment: Column) -> Column:
     return (moment - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).cast("bigint")
 
 
-def period_label(year: Column, month: Column) -> Column:
-    """A partition label such as '2015-3'; 'unknown' if the year or month is missing."""
-    return F.coalesce(F.concat(year.cast("string"), F.lit("-"), month.cast("string")), F.lit("unknown"))
+def period_label(year: Column, month: Column, *finer: Column) -> Column:
+    """A partition label such as '2015-3'. All missing and impossible periods share the label 'other'."""
+    possible = year.between(*_POSSIBLE_YEARS) & month.between(1, 12)
+    return F.when(possible, F.concat_ws("-", year, month, *finer)).otherwise("other")
 
 
 def month_label(moment: str) -> Column:
     """The `period_label` of a date or timestamp column."""
     return period_label(F.year(moment), F.month(moment))
+
+
+def date_label(moment: str) -> Column:
+    """Like `month_label`, down to the day: '2015-3-9'."""
+    return period_label(F.year(moment), F.month(moment), F.day(moment))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.flights import all_known, is_late
-from skytally.functions.times import month_label
+from skytally.functions.times import date_label
 from skytally.operators.joins import broadcast_if_small, fits_broadcast
 from skytally.schemas import FLIGHT_KEY, FLIGHT_SORT_KEY, TABLE_TYPES, ddl
 from skytally.sources.outputs import publish
@@ -35,13 +35,13 @@ class CorrectedFlights:
     """A stored flights table that takes updates in any order and any number of times.
 
     Corrected rows remember their `update_id` and withdrawn flights stay as hidden markers, so an
-    older update that turns up later loses. The table is partitioned by the month of departure,
-    which is part of the key: a merge rewrites only the months that its updates concern.
+    older update that turns up later loses. The table is partitioned by the date of departure,
+    which is part of the key: a merge rewrites only the dates that its updates concern.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = ddl(TABLE_TYPES["flight_updates"])
-        self.table = PartitionedTable(spark, folder, schema, month_label("scheduled_departure"))
+        self.table = PartitionedTable(spark, folder, schema, date_label("scheduled_departure"))
 
     def initialize(self, flights: DataFrame) -> None:
         """Fill the table with `flights`, unless an earlier run has done so."""

@@ -1,12 +1,13 @@
 """A stored monthly traffic report that is kept current load by load."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.counts import count_cancelled, count_flights, count_late, sums
-from skytally.functions.times import period_label
+from skytally.functions.times import at_time, period_label
 from skytally.schemas import MONTHLY_KEY
 from skytally.sources.partitioned_table import PartitionedTable
 from skytally.sources.shared import checkpoint
@@ -16,6 +17,8 @@ _SCHEMA = (
     "flights bigint, late_flights bigint, cancelled_flights bigint, last_loaded_at timestamp_ntz"
 )
 
+_UP_TO = " up to "
+
 
 class MonthlyTraffic:
     """Flights, late and cancelled flights per month, airline and origin airport.
@@ -29,27 +32,47 @@ class MonthlyTraffic:
         self.table = PartitionedTable(spark, folder, _SCHEMA, period_label(F.col("year"), F.col("month")))
 
     def add_load(self, name: str, flights: DataFrame) -> None:
-        """Add one load, unless the report has a load of that name."""
-        self.table.merge(_count(flights, MONTHLY_KEY), _add_up, name)
+        """Add one load, unless the report has a load of that name. One named after a year stands for all of it."""
+        if name not in self._loads():
+            self.table.merge(_count(flights, MONTHLY_KEY), _add_up, name)
 
-    def catch_up(self, flights: DataFrame) -> list[str]:
-        """Add the loads that are missing, oldest first, and return their names.
+    def catch_up(self, flights: DataFrame, load_date: str | None = None) -> list[str]:
+        """Add the `pending` flights as one load per calendar year of `loaded_at`, and return those years.
 
-        A load is a complete calendar year of `loaded_at` and is named after it. All missing loads
-        are counted in one pass and then committed one by one.
+        They are counted in one pass and committed oldest first. Each commit records the last
+        `loaded_at` that it took in, so the next run continues a year that was still open.
+        """
+        load = F.year("loaded_at").alias("load")
+        counts = checkpoint(_count(self.pending(flights, load_date), (load, *MONTHLY_KEY)))
+        loads = sorted(counts.groupBy("load").agg(F.max("last_loaded_at").cast("string")).collect())
+        for year, end in loads:
+            self.table.merge(counts.where(F.col("load") == year).drop("load"), _add_up, f"{year}{_UP_TO}{end}")
+        return [str(year) for year, _ in loads]
+
+    def pending(self, flights: DataFrame, load_date: str | None = None) -> DataFrame:
+        """The flights that arrived after the last `catch_up`, by ranges of `loaded_at` that reach the scan.
+
+        Rows with one `loaded_at` must appear in the table together, and after all earlier ones.
+        Spark's Parquet reader skips no row groups by a timestamp without a zone. So for a Parquet
+        table, name as `load_date` the column with the date of `loaded_at` that it is partitioned or sorted by.
         """
-        load = F.year("loaded_at")
-        pending = flights.where(~load.cast("string").isin(self.table.manifest().applied))
-        counts = checkpoint(_count(pending, (load.alias("load"), *MONTHLY_KEY)))
-        years = sorted(year for (year,) in counts.select("load").distinct().collect())
-        for year in years:
-            self.table.merge(counts.where(F.col("load") == year).drop("load"), _add_up, str(year))
-        return [str(year) for year in years]
+        arrival = F.col("loaded_at")
+        for name, end in self._loads().items():
+            if end:
+                flights = flights.where(arrival > at_time(end))
+                flights = flights.where(F.col(load_date) >= at_time(end).cast("date")) if load_date else flights
+            elif re.fullmatch("[0-9]{4}", name):
+                flights = flights.where((arrival < at_time(name)) | (arrival >= at_time(f"{int(name) + 1:04}")))
+        return flights
 
     def read(self) -> DataFrame:
         """The report over all loads so far."""
         return self.table.read()
 
+    def _loads(self) -> dict[str, str]:
+        """The names of the loads so far, each with how far `catch_up` has taken it; empty if it came whole."""
+        return dict(name.partition(_UP_TO)[::2] for name in self.table.manifest().applied)
+
 
 def _count(flights: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     last_load = F.max("loaded_at").alias("last_loaded_at")

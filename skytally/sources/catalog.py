@@ -1,5 +1,6 @@
 """Tables in the session's catalog, addressed as `namespace.table`."""
 
+import json
 import uuid
 from functools import reduce
 
@@ -29,14 +30,23 @@ def row_counts(spark: SparkSession, namespace: str, *names: str) -> DataFrame:
 def replace_table(rows: DataFrame, namespace: str, name: str) -> None:
     """Store the rows as a table, replacing an earlier one of that name.
 
-    The files go to a fresh folder before the name is pointed at them, so the earlier table serves
-    readers while the rows are computed, and leftovers of a stopped run are in nobody's way.
+    The files go to a fresh folder, and the name is then pointed at them in one step. Readers see
+    the old rows or the new ones, also if the job stops. Only a table whose layout has changed is
+    dropped and created again; that is refused for a managed table, whose files would be deleted.
     """
-    spark = rows.sparkSession
+    spark, table = rows.sparkSession, f"{namespace}.{name}"
     location = f"{spark.catalog.getDatabase(namespace).locationUri}/{name.lower()}-{uuid.uuid4().hex}"
     rows.write.parquet(location)
-    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": f"{namespace}.{name}"})
-    spark.catalog.createTable(f"{namespace}.{name}", location, "parquet", rows.schema)
+    if spark.catalog.tableExists(table):
+        earlier = json.loads(spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", {"name": table}).first()[0])
+        is_plain = earlier.get("provider") == "parquet" and not earlier.keys() & {"partition_columns", "bucket_columns"}
+        if is_plain and spark.table(table).dtypes == rows.dtypes:
+            spark.sql("ALTER TABLE IDENTIFIER({table}) SET LOCATION {location}", table=table, location=location)
+            return
+        if earlier["type"] != "EXTERNAL":
+            raise ValueError(f"{table} has another layout and is not an external table; drop or rename it first")
+        spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": table})
+    spark.catalog.createTable(table, location, "parquet", rows.schema)
 
 
 def attach_folder(spark: SparkSession, data_dir: str, *names: str) -> str:

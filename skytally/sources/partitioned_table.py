@@ -1,18 +1,20 @@
 """A Parquet table that is changed a few partitions at a time, all or nothing."""
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skytally.operators.joins import join_null_safe
 from skytally.sources import files
-from skytally.sources.outputs import find_version, new_version
+from skytally.sources.outputs import find_version, new_version, store
 from skytally.sources.shared import checkpoint
 
-_LABEL = "period"
+# Stored beside each row: the label of its partition, and its folder within the table.
+_LABEL, _PLACE = "_partition", "_place"
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -32,6 +34,9 @@ class PartitionedTable:
     A change writes the partitions that it touches as a new version (see `outputs`), whose manifest
     points to the untouched ones where they already lie. Overwriting partitions in place would
     leave a mix of old and new ones after a stop, and no way to tell which is which.
+
+    Labels that agree up to their second dash, such as the days of a month, are written to one folder
+    and sorted. Small partitions thus share a file, and Parquet's statistics skip the unwanted ones.
     """
 
     spark: SparkSession
@@ -52,7 +57,7 @@ class PartitionedTable:
 
     def read(self) -> DataFrame:
         """The rows as of now. Later changes do not disturb the returned DataFrame."""
-        return self._scan(self.manifest().partitions.values())
+        return self._scan(self.manifest().partitions)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table."""
@@ -71,7 +76,7 @@ class PartitionedTable:
         touched = {label for (label,) in changes.select(self.partition).distinct().collect()}
         if not touched and name is None:
             return
-        stored = self._scan(path for label, path in manifest.partitions.items() if label in touched)
+        stored = self._scan({label: path for label, path in manifest.partitions.items() if label in touched})
         untouched = {label: path for label, path in manifest.partitions.items() if label not in touched}
         applied = manifest.applied if name is None else [*manifest.applied, name]
         rows = combine(stored, changes)
@@ -90,15 +95,31 @@ class PartitionedTable:
         self.merge(changes, combine)
 
     def gathered(self, rows: DataFrame) -> DataFrame:
-        """Shuffle rows so that a small partition is written as one file and a large one is split."""
-        return rows.withColumn(_LABEL, self.partition).hint("rebalance", _LABEL).drop(_LABEL)
-
-    def _scan(self, paths: Iterable[str]) -> DataFrame:
-        folders = [f"{self.folder}/{path}" for path in paths]
-        if not folders:
+        """Shuffle rows so that a small folder is written as one file and a large one is split."""
+        return rows.withColumn(_PLACE, self._period()).hint("rebalance", _PLACE).drop(_PLACE)
+
+    def unused_folders(self) -> list[str]:
+        """The folders of earlier versions that the latest does not need, and that a retention job may remove."""
+        latest, used = find_version(self.spark, self.folder) or "", set(self.manifest().partitions.values())
+        versions = (name for name in files.child_names(self.spark, self.folder) if f"{self.folder}/{name}" < latest)
+        return [
+            f"{self.folder}/{version}/data/{name}"
+            for version in versions
+            for name in files.child_names(self.spark, f"{self.folder}/{version}/data", "period=")
+            if f"{version}/data/{name}" not in used
+        ]
+
+    def _period(self) -> Column:
+        return F.substring_index(self.partition, "-", 2)
+
+    def _scan(self, partitions: Mapping[str, str]) -> DataFrame:
+        if not partitions:
             # The limit lets the optimizer see that there are no rows, and drop joins with them.
             return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        folders = sorted({f"{self.folder}/{path}" for path in partitions.values()})
+        rows = self.spark.read.schema(f"{self.schema}, {_LABEL} string, {_PLACE} string").parquet(*folders)
+        current = _one_of(f"{_PLACE} || '/' || {_LABEL}", (f"{path}/{label}" for label, path in partitions.items()))
+        return rows.where(_one_of(_LABEL, partitions) & current).drop(_LABEL, _PLACE)
 
     def _commit(self, rows: DataFrame, rest: Manifest, based_on: Manifest) -> None:
         """Publish `rows` together with the `rest` of the table."""
@@ -112,9 +133,13 @@ class PartitionedTable:
             files.write_text(self.spark, f"{version}/manifest.json", json.dumps(asdict(manifest), indent=1))
 
     def _write_partitions(self, rows: DataFrame, target: str) -> dict[str, str]:
-        """Write one folder per label, and return their paths within the table's folder."""
-        labelled = rows.to(StructType.fromDDL(self.schema)).withColumn(_LABEL, self.partition)
-        labelled.write.partitionBy(_LABEL).parquet(target)
-        within_table, prefix = target.removeprefix(f"{self.folder}/"), f"{_LABEL}="
-        names = files.child_names(self.spark, target, prefix)
-        return {name.removeprefix(prefix): f"{within_table}/{name}" for name in names}
+        """Write the rows, and return the path of each label within the table's folder."""
+        place = F.concat(F.lit(f"{target.removeprefix(f'{self.folder}/')}/period="), self._period())
+        marks = {_LABEL: self.partition, _PLACE: place, "period": self._period()}
+        marked = rows.to(StructType.fromDDL(self.schema)).withColumns(marks).sortWithinPartitions("period", _LABEL)
+        return dict(store(marked, target, ["period"]).select(_LABEL, _PLACE).distinct().collect())
+
+
+def _one_of(expression: str, values: Iterable[str]) -> Column:
+    """Like `isin`, which would make a call to the JVM for every value."""
+    return F.expr(f"{expression} IN ({', '.join(map(repr, values))})")

@@ -96,6 +96,34 @@ def test_a_catalog_table_outlives_a_failed_replacement(spark, empty_dir):
     assert read_catalog_table(spark, namespace, "REPORT").toArrow().to_pydict() == {"MixedCase": ["x"]}
 
 
+def test_a_catalog_table_is_readable_at_every_step_of_its_replacement(spark, empty_dir, monkeypatch):
+    namespace, sql, counts = attach_folder(spark, empty_dir), spark.sql, []
+    replace_table(spark.range(2), namespace, "REPORT")
+
+    def run_and_read(*arguments, **options):
+        result = sql(*arguments, **options)
+        counts.append(read_catalog_table(spark, namespace, "REPORT").count())
+        return result
+
+    monkeypatch.setattr(spark, "sql", run_and_read)
+    replace_table(spark.range(5), namespace, "REPORT")
+    assert counts == [2, 5]
+
+
+def test_a_managed_table_is_not_dropped_with_its_files(spark, empty_dir):
+    namespace = attach_folder(spark, empty_dir)
+    spark.range(3).write.saveAsTable(f"{namespace}.REPORT")
+    with pytest.raises(ValueError, match="not an external table"):
+        replace_table(spark.range(1).toDF("other"), namespace, "REPORT")
+    assert read_catalog_table(spark, namespace, "REPORT").count() == 3
+
+
+def test_folders_that_the_table_has_outgrown_are_listed(table, rows):
+    assert table.unused_folders() == []
+    table.upsert(rows("(2015, 'a', 5)"), ["year", "code"])
+    assert table.unused_folders() == [f"{table.folder}/version-000000001/data/period=2015"]
+
+
 def test_job_folders_are_new_and_lie_in_the_configured_folder(spark):
     first, second = job_folder(spark, "job"), job_folder(spark, "job")
     assert first != second
