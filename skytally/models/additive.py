@@ -5,7 +5,8 @@ weighted cells in one pass. The solver iterates over the cells, whose number doe
 traffic, and finds the same fit as it would on the flights.
 
 A fitted model is a small table of (`feature`, `value`, `effect`). It can be read like a report, and
-scoring is a join that stays in generated code. A null, rare or unseen value has no effect.
+scoring is a join that stays in generated code. Every value that training saw has an effect; a null or
+unseen one has none.
 """
 
 import math
@@ -19,7 +20,6 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.counts import sums
 from skytally.sources.shared import checkpoint
 
 INTERCEPT = "intercept"
@@ -27,11 +27,8 @@ INTERCEPT = "intercept"
 # The ridge penalty on the summed loss. It keeps the effect of a small airline or airport near zero.
 PENALTY = 20.0
 
-# The penalty would leave a rarer value next to no effect, and such values slow the solver down.
-MIN_ROWS_PER_VALUE = 50
-
-# The size of a model, and the most that Spark's exact least-squares solver takes.
-MAX_EFFECTS = 4096
+# The solvers stop when the loss has settled, long before this.
+_MAX_ITERATIONS = 10_000
 
 
 def fit_logistic(rows: DataFrame, features: Mapping[str, Column], outcome: Column) -> DataFrame:
@@ -41,16 +38,14 @@ def fit_logistic(rows: DataFrame, features: Mapping[str, Column], outcome: Colum
     # A generalized linear regression would take the rates as they are, but it has no line search
     # and diverges when one cell outweighs the rest.
     by_outcome = cells.selectExpr("terms", "stack(2, 1d, weight * label, 0d, weight * (1 - label)) AS (label, weight)")
-    estimator = LogisticRegression(regParam=PENALTY / size, weightCol="weight", standardization=False)
-    return _fit(by_outcome, _frequent_terms(cells), estimator, baseline=math.log(rate / (1 - rate)))
+    return _fit(by_outcome, LogisticRegression(**_ridge(size)), baseline=math.log(rate / (1 - rate)))
 
 
 def fit_linear(rows: DataFrame, features: Mapping[str, Column], target: Column) -> DataFrame:
     """A model whose `score` is the least-squares estimate of the target."""
     cells = _cells(rows, features, target, prior=0.0)
     size, mean = _size_and_mean(cells)
-    estimator = LinearRegression(solver="normal", regParam=PENALTY / size, weightCol="weight", standardization=False)
-    return _fit(cells, _frequent_terms(cells), estimator, baseline=mean)
+    return _fit(cells, LinearRegression(solver="l-bfgs", **_ridge(size)), baseline=mean)
 
 
 def with_score(model: DataFrame, rows: DataFrame, features: Mapping[str, Column]) -> DataFrame:
@@ -78,14 +73,13 @@ def _size_and_mean(cells: DataFrame) -> tuple[int, float]:
     return size, total / size
 
 
-def _frequent_terms(cells: DataFrame) -> list[str]:
-    counts = cells.select(F.explode("terms").alias("term"), "weight").groupBy("term").agg(*sums("weight"))
-    frequent = counts.where(F.col("weight") >= MIN_ROWS_PER_VALUE).orderBy(F.desc("weight"), "term")
-    return [row.term for row in frequent.take(MAX_EFFECTS)]
+def _ridge(size: int) -> dict[str, object]:
+    return {"regParam": PENALTY / size, "weightCol": "weight", "standardization": False, "maxIter": _MAX_ITERATIONS}
 
 
-def _fit(cells: DataFrame, terms: list[str], estimator: Estimator, baseline: float) -> DataFrame:
-    """The table of effects; just the `baseline` as intercept if no value is frequent enough."""
+def _fit(cells: DataFrame, estimator: Estimator, baseline: float) -> DataFrame:
+    """The table of effects; just the `baseline` as intercept if no row has any feature."""
+    terms = sorted(term for (term,) in cells.select(F.explode("terms")).distinct().collect())
     effects = {f"{INTERCEPT}=": baseline}
     if terms:
         fitted = estimator.fit(CountVectorizerModel.from_vocabulary(terms, "terms", "features").transform(cells))

@@ -14,22 +14,28 @@ MEASURES = ("flights", "late_flights", "cancelled_flights", *(f"{cause}_flights"
 # An airport's own pattern outweighs the network's once this many events were expected.
 PRIOR_EVENTS = 5.0
 
+# Scatter is read off this quantile of the absolute residuals, which is the second figure in a normal distribution.
+_SCATTER_QUANTILE, _NORMAL_QUANTILE = 0.75, 1.15
+
+# A day that the first fit scores this high is left out of the second.
+_SUSPECT = 2.5
+
 
 def unusual_airport_days(flights: DataFrame, threshold: float = 3.5) -> DataFrame:
     """Score each origin's days against its normal pattern and flag those beyond `threshold`.
 
     A count is expected to be the network's rate for that month, scaled to the airport's level in that
-    year, its own season and its own week. Its score is the Poisson deviance residual in units of the
-    airport's usual scatter, which puts a hub and an airstrip on one scale.
+    year, its own season and its own week. Its score is the deviance residual in units of the airport's
+    scatter, which puts a hub and an airstrip on one scale. That scatter is a quantile of the residuals,
+    and the pattern is learned a second time without the days that the first fit suspects, so that even
+    many storms at one airport cannot excuse each other.
 
     There is a row for each day with flights, and for each unusual day without. It names the
     `measure` that strays furthest, with its `observed` and `expected` count and its signed `score`.
     """
     days = _with_network_expectation(_calendar(flights)).repartition("origin_airport")
-    for period in (F.year, F.month, F.weekday):
-        days = _fit_expectation(days, Window.partitionBy("origin_airport", period("flight_date")))
-    days = days.withColumns({f"{name}_residual": _residual(F.col(name), _expected(name)) for name in MEASURES})
-    days = days.withColumns({f"{name}_score": _score(name) for name in MEASURES})
+    days = _scored(days.withColumn("ordinary", F.lit(True)))
+    days = _scored(days.withColumn("ordinary", F.greatest(*(F.abs(f"{name}_score") for name in MEASURES)) < _SUSPECT))
 
     strongest = F.greatest(*map(_finding, MEASURES))
     findings = days.select("origin_airport", "flight_date", "flights", F.inline(F.array(strongest)))
@@ -42,15 +48,20 @@ def _expected(measure: str) -> Column:
 
 
 def _calendar(flights: DataFrame) -> DataFrame:
-    """The measures per airport and day, with zeros for the idle days between its flights of a year."""
+    """The measures per airport and day, with zeros for the idle days between its flights of a year.
+
+    `bunch` is the day's departures per aircraft.
+    """
     hit = (F.count_if(F.col(cause) > 0).alias(f"{cause}_flights") for cause in CAUSES)
     day = F.col("flight_date")
     next_active = F.lead(day).over(Window.partitionBy("origin_airport", F.year(day)).orderBy(day))
-    active = airport_days(flights, count_late(), count_cancelled(), *hit)
+    bunch = F.try_divide(F.count("tail_number"), F.count_distinct("tail_number")).alias("bunch")
+    active = airport_days(flights, count_late(), count_cancelled(), *hit, bunch)
     spans = checkpoint(active.withColumn("idle_days", F.coalesce(F.datediff(next_active, day) - 1, F.lit(0))))
     return spans.withColumn("offset", F.explode(F.sequence(F.lit(0), "idle_days"))).select(
         "origin_airport",
         F.date_add(day, "offset").alias("flight_date"),
+        F.coalesce(F.when(F.col("offset") == 0, F.col("bunch")), F.lit(1.0)).alias("bunch"),
         *(F.when(F.col("offset") == 0, F.col(name)).otherwise(0).alias(name) for name in MEASURES),
     )
 
@@ -70,33 +81,48 @@ def _with_network_expectation(days: DataFrame) -> DataFrame:
 
     # The totals are at most 12 rows.
     compared = dated.join(F.broadcast(totals), "month")
-    return compared.withColumns({f"{name}_expected": expectation(name) for name in MEASURES})
+    return compared.withColumns({f"{name}_in_network": expectation(name) for name in MEASURES})
+
+
+def _scored(days: DataFrame) -> DataFrame:
+    """Learn each airport's pattern from its `ordinary` days, and score all of its days against it."""
+    days = days.withColumns({f"{name}_expected": F.col(f"{name}_in_network") for name in MEASURES})
+    for period in (F.year, F.month, F.weekday):
+        days = _fit_expectation(days, Window.partitionBy("origin_airport", period("flight_date")))
+    days = days.withColumns({f"{name}_residual": _residual(name) for name in MEASURES})
+    return days.withColumns({f"{name}_score": F.col(f"{name}_residual") / _scatter(name) for name in MEASURES})
+
+
+def _ordinary_sum(value: Column, group: WindowSpec) -> Column:
+    return F.sum(F.when(F.col("ordinary"), value).otherwise(0)).over(group)
 
 
 def _fit_expectation(days: DataFrame, group: WindowSpec) -> DataFrame:
-    """Scale the expectations of each group of days towards what was observed in it."""
+    """Scale the expectations of each group of days towards what was observed on its ordinary ones."""
 
     def fitted(name: str) -> Column:
-        observed, expected = F.sum(name).over(group), F.sum(_expected(name)).over(group)
+        observed, expected = _ordinary_sum(F.col(name), group), _ordinary_sum(_expected(name), group)
         return _expected(name) * (observed + PRIOR_EVENTS) / (expected + PRIOR_EVENTS)
 
     return days.withColumns({f"{name}_expected": fitted(name) for name in MEASURES})
 
 
-def _residual(observed: Column, expected: Column) -> Column:
+def _residual(measure: str) -> Column:
+    """The Poisson deviance residual. An aircraft that shuttles to and fro adds to the traffic as one event."""
+    observed, expected = F.col(measure), _expected(measure)
     surprise = F.when(observed > 0, observed * F.log(F.try_divide(observed, expected))).otherwise(0.0)
-    return F.signum(observed - expected) * F.sqrt(F.abs(2 * (surprise - observed + expected)))
+    deviance = 2 * (surprise - observed + expected) / (F.col("bunch") if measure == "flights" else 1)
+    return F.signum(observed - expected) * F.sqrt(F.abs(deviance))
 
 
-def _score(measure: str) -> Column:
-    """The residual over the scatter of the airport's other days, if that is more than chance.
+def _scatter(measure: str) -> Column:
+    """How far the airport's residuals usually stray, and at least as far as by chance.
 
-    Leaving the day itself out keeps a single extreme day from excusing itself.
+    Only days with flights count. A small airport is idle on most days, which would hide how its traffic varies.
     """
-    observed, expected, airport = F.col(measure), _expected(measure), Window.partitionBy("origin_airport")
-    error = (observed - expected) ** 2
-    dispersion = (F.sum(error).over(airport) - error) / (F.sum(expected).over(airport) + 1)
-    return F.col(f"{measure}_residual") / F.sqrt(F.greatest(dispersion, F.lit(1.0)))
+    size = F.when(F.col("flights") > 0, F.abs(f"{measure}_residual"))
+    typical = F.percentile(size, _SCATTER_QUANTILE).over(Window.partitionBy("origin_airport"))
+    return F.greatest(typical / _NORMAL_QUANTILE, F.lit(1.0))
 
 
 def _finding(measure: str) -> Column:

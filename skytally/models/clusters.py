@@ -23,11 +23,11 @@ def cause_mixes(flights: DataFrame) -> DataFrame:
     return minutes.where(total > 0).select("origin_airport", *shares)
 
 
-def cluster_airports(flights: DataFrame, kinds: int = 4, starts: int = 4) -> DataFrame:
+def cluster_airports(flights: DataFrame, kinds: int = 4, starts: int = 4, max_passes: int = 10_000) -> DataFrame:
     """The `cause_mixes` with a `cluster` number from k-means, in which all airports weigh the same.
 
     K-means can settle in a poor optimum, so it is run to convergence from several `starts` and the
-    tightest result is kept.
+    tightest result is kept. It is an error if that has not settled within `max_passes`.
     """
     mixes = checkpoint(cause_mixes(flights))
     features = array_to_vector(F.array(*SHARES.values()))
@@ -38,7 +38,10 @@ def cluster_airports(flights: DataFrame, kinds: int = 4, starts: int = 4) -> Dat
         return mixes.withColumn("cluster", F.lit(0))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=k, initSteps=k, seed=seed, weightCol="count", predictionCol="cluster", maxIter=300).fit(points)
+        kmeans = KMeans(k=k, initSteps=k, seed=seed, weightCol="count", predictionCol="cluster", maxIter=max_passes + 1)
+        return kmeans.fit(points)
 
     best = min(concurrently(flights.sparkSession, fit, range(starts)), key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter > max_passes:
+        raise RuntimeError(f"k-means has not converged in {max_passes} passes")
     return best.transform(mixes.withColumn("features", features)).drop("features")

@@ -12,9 +12,6 @@ MONTHS = range(1, 13)
 # The weight of the year before last, against 1 for last year, in an airport's share of an airline.
 OLDER_YEAR_WEIGHT = 0.6
 
-# A larger change of the whole network is taken for a gap in the data rather than for a trend.
-MAX_GROWTH = 0.1
-
 
 def forecast_traffic(flights: DataFrame, year: int) -> DataFrame:
     """Twelve rows for each airline and origin that flew in the two years before `year`.
@@ -49,9 +46,16 @@ def forecast_traffic(flights: DataFrame, year: int) -> DataFrame:
 
 
 def _network_factor(monthly: DataFrame) -> Column:
-    """The row's month's share of the network's traffic, times the network's growth, from 12 totals."""
-    network = monthly.groupBy("month").agg(*sums("older", "last")).collect()
-    older, last = sum(row.older for row in network), sum(row.last for row in network)
-    growth = min(max(last / older, 1 - MAX_GROWTH), 1 + MAX_GROWTH) if older else 1.0
-    shares = {row.month: (row.older + row.last) / max(older + last, 1) for row in network}
-    return F.element_at(F.lit([growth * shares.get(month, 0.0) for month in MONTHS]), F.col("month"))
+    """The row's month's share of the network's traffic, times the network's growth, from 12 totals.
+
+    Growth is measured on the months that an airline flew in both years, so that neither a gap in
+    the data nor an airline that came or went passes for a trend.
+    """
+    airline_months = monthly.groupBy("airline", "month").agg(*sums("older", "last"))
+    in_both = (F.col("older") > 0) & (F.col("last") > 0)
+    comparable = (F.sum(F.when(in_both, F.col(name)).otherwise(0)).alias(name) for name in ("older", "last"))
+    flights = F.sum(F.col("older") + F.col("last")).alias("flights")
+    network = airline_months.groupBy("month").agg(flights, *comparable).collect()
+    total, older, last = (sum(row[name] for row in network) for name in ("flights", "older", "last"))
+    factors = {row.month: row.flights / total * (last / older if older else 1) for row in network if row.flights}
+    return F.element_at(F.lit([factors.get(month, 0.0) for month in MONTHS]), F.col("month"))

@@ -9,13 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.flights import all_known, is_cancelled, is_late
+from skytally.functions.times import at_time
 from skytally.models.additive import fit_linear, fit_logistic, with_score
 from skytally.schemas import FLIGHT_KEY
 
 
 def split_by_date(flights: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
     """The flights scheduled before `cutoff` and those from then on. Undated ones are in neither."""
-    earlier = F.col("scheduled_departure") < F.lit(cutoff.isoformat()).cast("timestamp_ntz")
+    earlier = F.col("scheduled_departure") < at_time(cutoff.isoformat())
     return flights.where(earlier), flights.where(~earlier)
 
 

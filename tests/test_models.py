@@ -169,3 +169,39 @@ def test_planted_disruptions_are_flagged_but_a_regular_bad_season_is_not(spark):
             ("RESORT", breach, "security_delay_flights", True),
         ],
     )
+
+
+def test_many_storms_at_one_hub_do_not_excuse_each_other_and_bunched_traffic_is_ordinary(spark):
+    random, flights = np.random.default_rng(4), []
+    storms = set(random.choice(365, 30, replace=False).tolist())
+    for offset in range(365):
+        departure = at("2015-01-01 08:00") + timedelta(days=offset)
+        risk = 0.6 if offset in storms else 0.02
+        reasons = ["B" if random.random() < risk else None for _ in range(30)]
+        flights += [flight(origin_airport="HUB", scheduled_departure=departure, cancellation_reason=r) for r in reasons]
+        if random.random() < 0.04:
+            flights += [flight(origin_airport="STRIP", scheduled_departure=departure)] * random.integers(1, 6)
+
+    unusual = anomalies.unusual_airport_days(frame(spark, "flights", flights)).where("unusual")
+    expected = [("HUB", date(2015, 1, 1) + timedelta(days=offset), "cancelled_flights") for offset in storms]
+    assert_rows(unusual.select("origin_airport", "flight_date", "measure"), expected)
+
+
+@pytest.mark.parametrize("fit", [additive.fit_logistic, additive.fit_linear])
+def test_every_one_of_many_rare_values_gets_an_effect(spark, fit):
+    rows = spark.range(10_000).selectExpr("id % 5000 AS airport")
+    model = fit(rows, {"airport": F.col("airport")}, F.col("airport") % 2).where("feature = 'airport'")
+    signs = model.groupBy(F.col("value").cast("int") % 2, F.signum("effect")).count()
+    assert_rows(signs, [(0, -1.0, 2500), (1, 1.0, 2500)])
+
+
+def test_growth_is_learned_in_full_and_a_gap_is_not_growth(spark):
+    older = [flight(year=2014, month=month) for month in range(7, 13)] * 10
+    last = [flight(year=2015, month=month) for month in range(1, 13)] * 20
+    total = forecast.forecast_traffic(frame(spark, "flights", older + last), 2016).agg(F.sum("forecast")).first()[0]
+    assert total == pytest.approx(12 * 40)
+
+
+def test_clusters_that_have_not_settled_are_an_error(spark, medium_dir):
+    with pytest.raises(RuntimeError, match="not converged"):
+        clusters.cluster_airports(read_table(spark, medium_dir, "flights"), max_passes=1)
