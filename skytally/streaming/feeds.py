@@ -12,9 +12,13 @@ from skytally.streaming.job import StreamJob
 REPLAY_BATCHES = 3
 
 
-def read_feed(spark: SparkSession, landing: str, schema: StructType | str) -> DataFrame:
-    """The rows of the Parquet files that arrive anywhere below a folder, as a stream."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(landing)
+def read_feed(spark: SparkSession, landing: str, schema: StructType | str, batch_bytes: int | None = None) -> DataFrame:
+    """The rows of the Parquet files that arrive anywhere below a folder, as a stream.
+
+    With `batch_bytes`, a backlog is taken in batches of about that size, and a failure repeats only one.
+    """
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    return (reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader).parquet(landing)
 
 
 def batches_by_arrival(rows: DataFrame, count: int = REPLAY_BATCHES) -> Column:

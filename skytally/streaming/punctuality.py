@@ -1,14 +1,19 @@
 """Delay rates and cancellation alerts that follow the stream of flights."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from skytally.functions.counts import count_cancelled, count_flights
+from skytally.functions.counts import count_cancelled, count_flights, sums
 from skytally.functions.flights import all_known, is_late
 from skytally.functions.times import hours, month_label
-from skytally.schemas import FLIGHT_KEY, TABLE_TYPES, ddl
+from skytally.operators.joins import broadcast_if_small
+from skytally.schemas import FLIGHT_KEY, FLIGHT_SORT_KEY, TABLE_TYPES, ddl
+from skytally.sources.outputs import store
 from skytally.sources.partitioned_table import PartitionedTable
+from skytally.sources.shared import scratch_folder
 from skytally.streaming.job import StreamJob, on_changes
 
 # A row that is loaded more than this long after its scheduled departure is overdue.
@@ -18,13 +23,17 @@ OVERDUE_HOURS = 72
 ALERT_MIN_CANCELLATIONS = 2
 ALERT_ONE_IN = 4
 
+_DAY = ("airline", "flight_date")
+_COUNTS = ("flights", "late_flights")
+
 
 class DailyDelayRate(StreamJob):
     """Each airline's daily delay rate. A resent flight counts once, and is late if any of its rows is.
 
-    A batch appends its flight keys to a log by month, and the dates that it touches are counted
-    anew from the log. Overdue rows are set aside, so that is about four days, however long the log.
-    Entries that a repeated batch leaves twice collapse like any other resent row.
+    A batch is reduced to its flights, which are looked up in a log. Only what is news, a new flight
+    or one that turned late, is written as a new part of the log and added to the counts. The counts
+    name the parts that they came from. So a batch opens only parts with its own dates, a part that a
+    stop left behind is never read, and a repeated batch brings no news.
 
     Streaming deduplication under a watermark would shuffle all copies of a flight to one task, pay
     a state lookup for each, and silently drop the rows of a load that was overtaken.
@@ -32,7 +41,7 @@ class DailyDelayRate(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        schema = "airline string, flight_date date, flights bigint, late_flights bigint, delay_rate double"
+        schema = "airline string, flight_date date, flights bigint, late_flights bigint, log_part string"
         self.rates = PartitionedTable(spark, f"{output}/rates", schema, month_label("flight_date"))
 
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -52,25 +61,31 @@ class DailyDelayRate(StreamJob):
 
     def result(self) -> DataFrame:
         """The rates of all dates so far, including those that can still change."""
-        return self.rates.read()
+        days = self.rates.read().groupBy(*_DAY).agg(*sums(*_COUNTS))
+        return days.withColumn("delay_rate", F.col("late_flights") / F.col("flights"))
 
-    def _update(self, entries: DataFrame) -> None:
-        labelled, log = entries.withColumn("period", month_label("flight_date")), f"{self.output}/log"
+    def logged(self, flights: DataFrame) -> DataFrame:
+        """The log's entries for the dates of some flights, which have the log's columns."""
         day = F.unix_date("flight_date")
-        months, first, last = labelled.agg(F.collect_set("period"), F.min(day), F.max(day)).first()
-        if not months:
-            return
-        labelled.write.mode("append").partitionBy("period").parquet(log)
+        relevant = self.rates.read().join(flights.select("flight_date").distinct(), "flight_date", "semi")
+        parts, days = relevant.agg(F.collect_set("log_part"), F.collect_set(day)).first()
+        if not parts:
+            return flights.limit(0)
+        log = self.spark.read.schema(flights.schema).parquet(*(f"{self.output}/log/{part}" for part in parts))
+        return log.where(f"flight_date IN ({', '.join(f'date_from_unix_date({number})' for number in days)})")
 
-        logged = self.spark.read.schema(entries.schema).parquet(*(f"{log}/period={month}" for month in months))
-        touched = F.col("flight_date").between(*(F.date_from_unix_date(F.lit(end)) for end in (first, last)))
-        self.rates.upsert(_daily_rates(logged.where(touched)), ("airline", "flight_date"))
-
-
-def _daily_rates(entries: DataFrame) -> DataFrame:
-    flights = entries.groupBy(*FLIGHT_KEY, "flight_date").agg(F.bool_or("late").alias("late"))
-    days = flights.groupBy("airline", "flight_date").agg(count_flights(), F.count_if("late").alias("late_flights"))
-    return days.withColumn("delay_rate", F.col("late_flights") / F.col("flights"))
+    def _update(self, entries: DataFrame) -> None:
+        key, part = [*FLIGHT_SORT_KEY, "flight_date"], uuid.uuid4().hex
+        counts = F.lit(1).alias("flights"), F.max(F.col("late").cast("int")).alias("late_flights")
+        with scratch_folder(self.spark) as scratch:
+            flights = store(entries.groupBy(key).agg(*counts), f"{scratch}/flights")
+            known = self.logged(flights).join(broadcast_if_small(flights.select(key)), key, "semi")
+            seen = flights.join(known.groupBy(key).agg(F.max("late_flights").alias("was_late")), key, "left")
+            is_new = F.col("was_late").isNull()
+            news = seen.where(is_new | (F.col("late_flights") > F.col("was_late")))
+            news = store(news.withColumn("flights", is_new.cast("int")).drop("was_late"), f"{self.output}/log/{part}")
+        added = news.groupBy(*_DAY).agg(*sums(*_COUNTS), F.lit(part).alias("log_part"))
+        self.rates.merge(added, DataFrame.unionByName)
 
 
 class CancellationAlerts(StreamJob):

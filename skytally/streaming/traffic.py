@@ -8,7 +8,7 @@ from skytally.functions.counts import count_flights
 from skytally.functions.times import period_label
 from skytally.operators.joins import join_null_safe
 from skytally.operators.lookups import with_name
-from skytally.schemas import MONTHLY_KEY, ROUTE
+from skytally.schemas import MONTHLY_KEY, ROUTE, ddl
 from skytally.sources.partitioned_table import PartitionedTable
 from skytally.streaming.job import StreamJob, on_changes
 
@@ -46,8 +46,8 @@ class MonthlyFlights(StreamJob):
 class NewRoutes(StreamJob):
     """Announces each airline's routes once, from flights that arrive in `loaded_at` order.
 
-    The table of announced routes is also the job's memory, so a route is never forgotten, and a
-    batch that is offered again finds all its routes known.
+    Every batch appends just its new routes, which are never written again. The table is also the
+    job's memory, so a route is never forgotten, and a batch that is offered again appends nothing.
     """
 
     KEY = ("airline", *ROUTE)
@@ -55,11 +55,15 @@ class NewRoutes(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        schema = "airline string, origin_airport string, destination_airport string, first_loaded_at timestamp_ntz"
-        self.routes = PartitionedTable(spark, f"{output}/routes", schema, F.year("first_loaded_at").cast("string"))
+        schema = ddl(dict.fromkeys(self.KEY, "string") | {"first_loaded_at": "timestamp_ntz", "batch": "bigint"})
+        self.routes = PartitionedTable(spark, f"{output}/routes", schema, F.col("batch").cast("string"))
 
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"routes": on_changes(stream.select(*self.COLUMNS), self._announce)}
+        return {"routes": stream.select(*self.COLUMNS).writeStream.foreachBatch(self._announce)}
+
+    def announcements(self, after_batch: int = -1) -> DataFrame:
+        """The routes that later batches brought, each with the number of its `batch`."""
+        return self.routes.read().where(F.col("batch") > after_batch)
 
     def result(self) -> DataFrame:
         """The announced routes, each with the airline's `routes_so_far` up to and with its load.
@@ -67,8 +71,8 @@ class NewRoutes(StreamJob):
         The count is taken on reading, so it is right even if a load was split between two batches.
         """
         so_far = F.count("*").over(Window.partitionBy("airline").orderBy("first_loaded_at"))
-        return self.routes.read().withColumn("routes_so_far", so_far)
+        return self.routes.read().drop("batch").withColumn("routes_so_far", so_far)
 
-    def _announce(self, flights: DataFrame) -> None:
-        seen = flights.groupBy(*self.KEY).agg(F.min("loaded_at").alias("first_loaded_at"))
+    def _announce(self, flights: DataFrame, batch: int) -> None:
+        seen = flights.groupBy(*self.KEY).agg(F.min("loaded_at").alias("first_loaded_at"), F.lit(batch).alias("batch"))
         self.routes.merge(join_null_safe(seen, self.routes.read(), self.KEY, "anti"), DataFrame.unionByName)

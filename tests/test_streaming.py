@@ -149,3 +149,38 @@ def test_a_load_that_was_overtaken_still_counts_and_leaves_other_months_alone(sp
     job.catch_up(landing.deliver(flight(arrival_delay=9), flight(flight_number=3), flight(flight_number=4)))
     assert_rows(job.result(), [("AA", date(2015, 1, 10), 4, 1, 0.25), ("AA", date(2015, 6, 1), 1, 0, 0.0)])
     assert job.rates.manifest().partitions["2015-6"] == june
+
+
+def test_each_route_is_written_once_also_when_a_batch_is_repeated(spark, tmp_path):
+    job, landing = NewRoutes(spark, str(tmp_path / "out")), Landing(spark, tmp_path, "flights")
+    for destination in ("P", "Q", "R"):
+        job.catch_up(landing.deliver(flight(destination_airport="P"), flight(destination_airport=destination)))
+        forget_last_commits(tmp_path / "out")
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("out/routes/**/*.parquet")) == 3
+    assert_rows(job.announcements(after_batch=0).select("destination_airport", "batch"), [("Q", 1), ("R", 2)])
+
+
+def test_the_log_holds_only_news_and_a_batch_opens_only_its_own_dates(spark, tmp_path):
+    def on(day: int, **columns) -> dict:
+        return flight(scheduled_departure=at(f"2015-01-{day} 08:00"), loaded_at=at(f"2015-01-{day} 12:00"), **columns)
+
+    job, landing = DailyDelayRate(spark, str(tmp_path / "out")), Landing(spark, tmp_path, "flights")
+    for batch in ([on(10)] * 50, [on(11)], [on(10), on(10, arrival_delay=5), on(12)]):
+        job.catch_up(landing.deliver(*batch))
+    log = spark.read.parquet(f"{tmp_path}/out/log/*")
+    assert log.count() == 4
+    looked_up = job.logged(log.where("flight_date = '2015-01-11'"))
+    assert (len(looked_up.inputFiles()), looked_up.count()) == (1, 1)
+
+    with stopped_before_publishing():
+        job.catch_up(landing.deliver(on(11, flight_number=2)))
+    job.catch_up(landing.stream)
+    assert_rows(job.result().select("flights", "late_flights"), [(1, 1), (2, 0), (1, 0)])
+
+
+def test_a_backlog_can_be_taken_in_bounded_batches(spark, tmp_path):
+    job, landing = NewRoutes(spark, str(tmp_path / "out")), Landing(spark, tmp_path, "flights")
+    for destination in ("P", "Q"):
+        landing.deliver(flight(destination_airport=destination))
+    job.catch_up(read_feed(spark, str(landing.folder), landing.stream.schema, batch_bytes=1))
+    assert_rows(job.announcements().select("batch"), [(0,), (1,)])
