@@ -100,6 +100,8 @@ def late_counts(tallies: DataFrame, keys: Sequence[str], keep_zeros: bool) -> Da
 
 def cancellation_counts(tallies: DataFrame, keys: Sequence[str], keep_zeros: bool) -> DataFrame:
     """Cancellations per key, in total and by category; keys without any are kept or left out."""
+    if not keep_zeros and "cancellation_reason" in tallies.columns:
+        tallies = tallies.where(is_cancelled())
     return _counts(tallies, keys, CANCELLATIONS, keep_zeros)
 
 

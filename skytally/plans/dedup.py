@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.flights import all_known
+from skytally.operators.repeats import split_off_singles
 from skytally.schemas import FLIGHT_KEY, FLIGHT_SORT_KEY
 from skytally.sources.outputs import publish
 
@@ -12,14 +13,15 @@ def latest_copies(flights: DataFrame) -> DataFrame:
     """Per flight key the whole row that was loaded last, and the key's number of `copies`.
 
     Among rows of the same load the greatest wins, comparing columns in table order, so the result
-    does not depend on row order. This is an aggregate rather than a window: each task reduces its
-    own copies first, and a flight repeated a billion times reaches the shuffle once per task.
+    does not depend on row order. Only repeated flights are sorted and shuffled, in an aggregate rather
+    than a window: a flight repeated a billion times reaches the shuffle once per task.
     """
+    singles, repeated = split_off_singles(flights, FLIGHT_KEY)
     others = [name for name in flights.columns if name not in (*FLIGHT_KEY, "loaded_at")]
-    winners = flights.groupBy(*FLIGHT_SORT_KEY).agg(
+    winners = repeated.groupBy(*FLIGHT_SORT_KEY).agg(
         F.max(F.struct("loaded_at", *others)).alias("winner"), F.count("*").alias("copies")
     )
-    return winners.select(*FLIGHT_KEY, "winner.*", "copies").select(*flights.columns, "copies")
+    return singles.withColumn("copies", F.lit(1)).unionByName(winners.select(*FLIGHT_KEY, "winner.*", "copies"))
 
 
 def run_dedup(flights: DataFrame, output: str) -> DataFrame:

@@ -8,35 +8,48 @@ from pyspark.sql import functions as F
 
 from skytally.functions.text import empty_to_null, is_present, parse
 from skytally.schemas import FLIGHT_TYPES
-from skytally.sources.outputs import publish
+from skytally.sources import files
+from skytally.sources.outputs import new_version, store
 
+# The text column in which a failing row travels through the typed write, as JSON.
+_CARRIER = "cancellation_reason"
 
-def type_flights(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw rows into typed ones and those with a field that does not spell its type.
+
+def type_flights(raw: DataFrame) -> DataFrame:
+    """The rows with typed columns, and `failure`: null, or the unchanged row with the names of its `failed_columns`.
 
     Empty text becomes null, and null always passes. Only the spelling is checked, so month 13 is
-    accepted. Other columns pass through. Failing rows stay unchanged and gain `failed_columns`.
+    accepted. Other columns pass through.
     """
     checked = {name: kind for name, kind in FLIGHT_TYPES.items() if kind != "string"}
     values = F.struct(*(parse(F.col(name), kind).alias(name) for name, kind in checked.items()))
-    # The explode keeps the optimizer from copying the parsers into the filter. With two copies the
+    # The explode keeps the optimizer from copying the parsers into the checks. With two copies the
     # generated loop outgrows what the JVM compiles, and runs four times slower.
     parsed = raw.withColumn("typed", F.explode(F.array(values)))
 
     failures = {name: is_present(F.col(name)) & F.col("typed")[name].isNull() for name in checked}
+    failed_columns = F.split(F.concat_ws(",", *(F.when(failure, name) for name, failure in failures.items())), ",")
     fails = reduce(operator.or_, failures.values())
+    failure = F.when(fails, F.struct(*raw.columns, failed_columns.alias("failed_columns")))
     typed = {name: F.col("typed")[name] if name in checked else empty_to_null(F.col(name)) for name in FLIGHT_TYPES}
-    failed_columns = F.array_compact(F.array(*(F.when(failure, name) for name, failure in failures.items())))
-    accepted = parsed.where(~fails).withColumns(typed)
-    quarantined = parsed.where(fails).withColumn("failed_columns", failed_columns)
-    return accepted.drop("typed"), quarantined.drop("typed")
+    return parsed.withColumns({**typed, "failure": failure}).drop("typed")
 
 
 def run_typed_ingest(raw: DataFrame, output: str) -> DataFrame:
     """Publish `flights`, partitioned by year, and `quarantine`; return the former as read back.
 
-    There is no shuffle: every task writes the rows that it read.
+    The input is read and parsed once, without a shuffle: one write parts the accepted rows from
+    the others. The first are then moved into place, and only the second are read again.
     """
-    accepted, quarantined = type_flights(raw)
-    tables = {"flights": accepted, "quarantine": quarantined}
-    return publish(raw.sparkSession, output, tables, partition_by={"flights": ["year"]})["flights"]
+    spark, typed = raw.sparkSession, type_flights(raw)
+    passes = F.col("failure").isNull()
+    carried = F.when(passes, F.col(_CARRIER)).otherwise(F.to_json("failure"))
+    rows = typed.withColumns({_CARRIER: carried, "year": F.when(passes, F.col("year")), "accepted": passes})
+    with new_version(spark, output) as folder:
+        parsed = store(rows.drop("failure"), f"{folder}/parsed", ["accepted", "year"])
+        failure = F.from_json(_CARRIER, typed.schema["failure"].dataType).alias("failure")
+        parsed.where(~F.col("accepted")).select(failure).select("failure.*").write.parquet(f"{folder}/quarantine")
+        files.make_folder(spark, f"{folder}/parsed/accepted=true")
+        files.move(spark, f"{folder}/parsed/accepted=true", f"{folder}/flights")
+    schema = typed.drop("failure").schema
+    return spark.read.schema(schema).parquet(f"{folder}/flights").select(schema.names)
