@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytally.analytics import chains, delays, extracts, routes, scorecards, timetable, trends
+from skytally.analytics import chains, delays, extracts, rebooking, routes, scorecards, timetable, trends
 from skytally.reports.rules import REPORT_YEAR
 from skytally.sources.tables import read_table, read_tables
 
@@ -105,3 +105,8 @@ def turnaround_knock_on(spark: SparkSession, data_dir: str) -> DataFrame:
 def hub_connectivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many onward flights each airline offers to those who arrive at each airport."""
     return timetable.hub_connectivity(read_table(spark, data_dir, "flights"))
+
+
+def cancellation_rebooking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cancelled flight with the next one that left on its route, and the wait for it."""
+    return rebooking.cancellation_rebooking(read_table(spark, data_dir, "flights"))

@@ -249,3 +249,24 @@ FROM (
 )
 GROUP BY airline, airport
 """
+
+CANCELLATION_REBOOKING = f"""
+WITH distinct_flights AS (
+    SELECT airline, flight_number, scheduled_departure, origin_airport, destination_airport,
+           bool_or({CANCELLED}) AS cancelled, scheduled_departure + to_minutes(max(departure_delay)) AS leaves
+    FROM flights
+    WHERE {known("airline", "flight_number", "scheduled_departure", "origin_airport", "destination_airport")}
+    GROUP BY 1, 2, 3, 4, 5
+)
+SELECT lost.* EXCLUDE (cancelled, leaves), other.airline AS next_airline, other.flight_number AS next_flight_number,
+       other.leaves AS next_departure, date_sub('minute', lost.scheduled_departure, other.leaves) AS wait_minutes
+FROM (FROM distinct_flights WHERE cancelled) lost
+LEFT JOIN (FROM distinct_flights WHERE NOT cancelled) other
+    ON other.origin_airport = lost.origin_airport AND other.destination_airport = lost.destination_airport
+    AND other.leaves >= lost.scheduled_departure
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY lost.airline, lost.flight_number, lost.scheduled_departure, lost.origin_airport,
+                 lost.destination_airport
+    ORDER BY other.leaves, other.airline, other.flight_number
+)
+"""

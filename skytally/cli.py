@@ -6,17 +6,19 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.operators.selections import ALL, Selection
 from skytally.plans.corrections import run_merge
-from skytally.plans.csv_reports import run_csv_reports
+from skytally.plans.csv_reports import CsvInputs, run_csv_reports
 from skytally.plans.dedup import run_dedup
+from skytally.plans.history import flights_as_of, run_history
 from skytally.plans.monthly_loads import MonthlyTraffic
+from skytally.plans.stored_views import VIEWS, serve_view
 from skytally.plans.typed_ingest import run_typed_ingest
 from skytally.plans.warehouse_reports import run_warehouse_reports
-from skytally.queries import all_queries
+from skytally.queries import Query, all_queries
 from skytally.schemas import FLIGHT_COLUMNS, TABLE_TYPES, ddl
 from skytally.session import build_session
 from skytally.sources.csv_files import read_csv_by_header
@@ -39,6 +41,7 @@ STREAMS = {
 
 _OUTPUT = "folder on shared storage for the job's outputs"
 _FLIGHTS = "Parquet file or folder of typed flights"
+_UPDATES = "Parquet file or folder of updates"
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -65,50 +68,92 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command("query", _query, data="folder with the input tables as Parquet")
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="a name that `list` shows")
-    query.add_argument("--output", help="publish the whole result here instead of showing its first rows")
+    query.add_argument("--set", action="append", default=[], metavar="OPTION=VALUE", help="an option that `list` shows")
+    _add_output(query)
 
-    csv = command("csv-reports", _csv_reports, input="folder with flights/, airlines.csv, airports.csv", output=_OUTPUT)
-    for field in fields(Selection):
-        csv.add_argument(f"--{field.name}", default=ALL, help="filter of the views (default: ALL)")
+    csv = command("csv-reports", _csv_reports, input="folder in which relative input paths lie", output=_OUTPUT)
+    for name, path in CsvInputs()._asdict().items():
+        csv.add_argument(f"--{name}-csv", default=path, help=f"path of the {name} (default: {path})")
     csv.add_argument("--strict", action="store_true", help="fail on a row that would be rejected")
+    _add_filters(csv)
+
+    view = command("view", _view, reports="output folder of `csv-reports`")
+    view.add_argument("name", choices=VIEWS)
+    _add_filters(view)
+    _add_output(view)
 
     command("warehouse-reports", _warehouse_reports, source="namespace of the inputs", target="namespace to publish in")
     command("ingest", _ingest, input="folder or glob of CSV files", output=_OUTPUT)
     command("dedup", _dedup, flights=_FLIGHTS, output=_OUTPUT)
-    command("merge", _merge, flights=_FLIGHTS, updates="Parquet file or folder of updates", output=_OUTPUT)
+    command("merge", _merge, flights=_FLIGHTS, updates=_UPDATES, output=_OUTPUT)
+    command("history", _history, flights=_FLIGHTS, updates=_UPDATES, output=_OUTPUT)
+    _add_output(command("as-of", _as_of, history="output folder of `history`", time="such as '2015-07-01 12:00'"))
     command("add-load", _add_load, flights=_FLIGHTS, name="name by which a repeat is recognized", output=_OUTPUT)
 
     stream = command("stream", _stream, landing="folder in which Parquet files arrive", output=_OUTPUT)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--lookups", default=".", help="folder with airlines.parquet and airports.parquet")
     stream.add_argument("--every", help="keep running with this interval, such as '5 minutes'")
+    stream.add_argument("--batch-bytes", type=int, help="take a backlog in batches of about this size")
     return parser
 
 
+def _add_output(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--output", help="publish the whole result here instead of showing its first rows")
+
+
+def _add_filters(command: argparse.ArgumentParser) -> None:
+    for field in fields(Selection):
+        command.add_argument(f"--{field.name}", default=ALL, help="filter of the views (default: ALL)")
+
+
+def _filters(args: argparse.Namespace) -> dict[str, str]:
+    return {field.name: getattr(args, field.name) for field in fields(Selection)}
+
+
+def _deliver(args: argparse.Namespace, name: str, result: DataFrame) -> None:
+    if args.output:
+        publish(result.sparkSession, args.output, {name: result})
+    else:
+        result.show(truncate=40)
+
+
 def _session(args: argparse.Namespace) -> SparkSession:
     return SparkSession.getActiveSession() or build_session(args.master)
 
 
+def _options(query: Query) -> dict[str, object]:
+    """A query's options with their defaults."""
+    return query.__kwdefaults__ or {}
+
+
 def _list(_: argparse.Namespace) -> None:
-    """List the queries."""
+    """List the queries and their options."""
     for name, query in all_queries().items():
-        print(f"{name:32} {inspect.getdoc(query).splitlines()[0]}")
+        options = "".join(f" [{option}={default}]" for option, default in _options(query).items())
+        print(f"{name:32} {inspect.getdoc(query).splitlines()[0]}{options}")
 
 
 def _query(args: argparse.Namespace) -> None:
     """Run one query over a folder of Parquet tables."""
-    spark = _session(args)
-    result = all_queries()[args.name](spark, args.data)
-    if args.output:
-        publish(spark, args.output, {args.name: result})
-    else:
-        result.show(truncate=40)
+    query, chosen = all_queries()[args.name], {}
+    for option, _, value in (setting.partition("=") for setting in args.set):
+        is_switch = isinstance(_options(query).get(option), bool)
+        if option not in _options(query) or (is_switch and value.lower() not in ("true", "false")):
+            raise SystemExit(f"{args.name} does not take {option}={value}; `list` shows its options")
+        chosen[option] = value.lower() == "true" if is_switch else value
+    _deliver(args, args.name, query(_session(args), args.data, **chosen))
 
 
 def _csv_reports(args: argparse.Namespace) -> None:
     """Build the six reports and their views from CSV files."""
-    filters = (args.year, args.month, args.airline, args.airport)
-    run_csv_reports(_session(args), args.input, args.output, *filters, strict=args.strict).show(truncate=False)
+    options = {"strict": args.strict, "inputs": CsvInputs(args.flights_csv, args.airlines_csv, args.airports_csv)}
+    run_csv_reports(_session(args), args.input, args.output, **_filters(args), **options).show(truncate=False)
+
+
+def _view(args: argparse.Namespace) -> None:
+    """Serve a view from stored reports, without reading any flight."""
+    _deliver(args, args.name, serve_view(_session(args), args.reports, args.name, **_filters(args)))
 
 
 def _warehouse_reports(args: argparse.Namespace) -> None:
@@ -133,6 +178,17 @@ def _merge(args: argparse.Namespace) -> None:
     run_merge(read_as(spark, args.flights, "flights"), read_as(spark, args.updates, "flight_updates"), args.output)
 
 
+def _history(args: argparse.Namespace) -> None:
+    """Store every version of each flight with the period in which it was current."""
+    spark = _session(args)
+    run_history(read_as(spark, args.flights, "flights"), read_as(spark, args.updates, "flight_updates"), args.output)
+
+
+def _as_of(args: argparse.Namespace) -> None:
+    """Give the flights as they were known at some time, from their stored history."""
+    _deliver(args, "flights", flights_as_of(_session(args), args.history, args.time))
+
+
 def _add_load(args: argparse.Namespace) -> None:
     """Add one load of flights to the stored monthly traffic report."""
     spark = _session(args)
@@ -144,7 +200,7 @@ def _stream(args: argparse.Namespace) -> None:
     spark = _session(args)
     kind, table, lookups = STREAMS[args.job]
     job = kind(spark, args.output, *read_tables(spark, args.lookups, *lookups))
-    feed = read_feed(spark, args.landing, ddl(TABLE_TYPES[table]))
+    feed = read_feed(spark, args.landing, ddl(TABLE_TYPES[table]), args.batch_bytes)
     if args.every:
         job.start(feed, processingTime=args.every)
         spark.streams.awaitAnyTermination()

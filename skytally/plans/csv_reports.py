@@ -1,20 +1,39 @@
-"""From a folder of CSV deliveries to the six stored reports and their views."""
+"""From CSV deliveries to the six stored reports and their views."""
 
-from collections.abc import Callable, Mapping
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from skytally.operators.rejects import delay_fault, has_fault, reason_fault, rejected_rows
+from skytally.operators.rejects import delay_fault, reason_fault, rejected_rows
 from skytally.operators.selections import ALL, Selection, filter_choices
-from skytally.operators.tallies import summarize
-from skytally.reports import RAW, RAW_STRICT, REPORT_NAMES, Reports, Rules, views
+from skytally.plans.stored_views import VIEWS
+from skytally.reports import RAW, RAW_STRICT, REPORT_NAMES, Reports
 from skytally.reports.totals import raw_control_totals
 from skytally.schemas import FLIGHT_COLUMNS
 from skytally.session import concurrently
 from skytally.sources.csv_files import read_csv_by_header, read_lookup_csv
-from skytally.sources.outputs import new_version, store_all
-from skytally.sources.shared import checkpoint
+from skytally.sources.outputs import new_version, publish, store_all
+
+
+class CsvInputs(NamedTuple):
+    """Where the three inputs are: a folder or pattern of flight files, and the two lookup files."""
+
+    flights: str = "flights"
+    airlines: str = "airlines.csv"
+    airports: str = "airports.csv"
+
+    def below(self, folder: str) -> Self:
+        """The same paths, with the relative ones taken from a folder."""
+        return self._make(path if path.startswith("/") or ":/" in path else f"{folder}/{path}" for path in self)
+
+
+def store_csv_reports(spark: SparkSession, inputs: CsvInputs, output: str, strict: bool = False) -> DataFrame:
+    """Publish the six unfiltered reports under their names, the `rejected` rows and the filters' `choices`.
+
+    `stored_views` serves any view from them. With `strict`, a row that would be rejected fails the
+    job and nothing is published. Returns each stored report's `row_count` and control `total`.
+    """
+    return raw_control_totals(publish(spark, output, _tables(spark, inputs, strict)))
 
 
 def run_csv_reports(
@@ -26,53 +45,28 @@ def run_csv_reports(
     airline: str = ALL,
     airport: str = ALL,
     strict: bool = False,
+    inputs: CsvInputs = CsvInputs(),
 ) -> DataFrame:
-    """Build everything from `flights/`, `airlines.csv` and `airports.csv` in `input_dir`.
-
-    Publishes, as the next version of `output`: the six reports under their names, the `rejected`
-    rows, the filters' `choices`, and below `views/` the nine views under the four given filters.
-    With `strict`, a row that would be rejected fails the job and nothing is published.
-
-    Returns each stored report's `row_count` and control `total`.
-    """
-    rules = RAW_STRICT if strict else RAW
-    raw = read_csv_by_header(spark, f"{input_dir}/flights", FLIGHT_COLUMNS)
-    airlines = read_lookup_csv(spark, f"{input_dir}/airlines.csv", "airline")
-    airports = read_lookup_csv(spark, f"{input_dir}/airports.csv", "airport")
-    summary, rejected = _summarize_and_reject(raw, rules)
-    reports = Reports(summary, airlines, airports, rules)
-
+    """Like `store_csv_reports` for the `inputs` in a folder, with the nine views under four filters in `views/`."""
+    selection = Selection(year, month, airline, airport).as_table(spark)
     with new_version(spark, output) as folder:
-        tables = {name: reports.report(name) for name in REPORT_NAMES}
-        tables |= {"rejected": rejected, "choices": filter_choices(summary, airlines, airports)}
-        stored = store_all(spark, folder, tables)
-        builders = _views(stored, Selection(year, month, airline, airport).as_table(spark))
-        concurrently(spark, lambda name: builders[name]().write.parquet(f"{folder}/views/{name}"), builders)
-    return raw_control_totals(stored)
-
+        stored = store_all(spark, folder, _tables(spark, inputs.below(input_dir), strict))
 
-def _summarize_and_reject(raw: DataFrame, rules: Rules) -> tuple[DataFrame, DataFrame]:
-    """The summary behind all reports, and the rejected rows with their number of `copies`.
+        def write_view(name: str) -> None:
+            VIEWS[name].build(stored[VIEWS[name].report], selection).write.parquet(f"{folder}/views/{name}")
 
-    Parsing CSV is most of the job's cost, so it happens once: a rejected row rides through the
-    aggregation as an extra key, which is null for all other rows.
-    """
-    faults = (delay_fault(), reason_fault())
-    marked = raw.withColumn("rejected", F.when(has_fault(*faults), F.struct(*raw.columns)))
-    parsed = checkpoint(summarize(rules.tally(marked), "rejected"))
-    set_aside = parsed.where(F.col("rejected").isNotNull()).select("rejected.*", F.col("flights").alias("copies"))
-    return checkpoint(summarize(parsed)), rejected_rows(set_aside, *faults)
+        concurrently(spark, write_view, VIEWS)
+    return raw_control_totals(stored)
 
 
-def _views(reports: Mapping[str, DataFrame], selection: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+def _tables(spark: SparkSession, inputs: CsvInputs, strict: bool) -> dict[str, DataFrame]:
+    """One pass over the files feeds all reports. Rejected rows go straight from a second to their own files."""
+    raw = read_csv_by_header(spark, inputs.flights, FLIGHT_COLUMNS)
+    airlines = read_lookup_csv(spark, inputs.airlines, "airline")
+    airports = read_lookup_csv(spark, inputs.airports, "airport")
+    reports = Reports.of(raw, airlines, airports, RAW_STRICT if strict else RAW).summarized()
     return {
-        "monthly_view": lambda: views.monthly_view(reports["monthly_flights"], selection),
-        "airline_drilldown": lambda: views.airline_drilldown(reports["monthly_flights"], selection),
-        "airport_drilldown": lambda: views.airport_drilldown(reports["monthly_flights"], selection),
-        "punctuality_ranking": lambda: views.punctuality_ranking(reports["delay_rate"]),
-        "delay_counts_view": lambda: views.delay_counts_view(reports["delay_counts"], selection),
-        "delay_ranking": lambda: views.delay_ranking(reports["delay_counts"]),
-        "cancellation_view": lambda: views.airport_view(reports["cancellation_reasons"], selection),
-        "delay_causes_view": lambda: views.airport_view(reports["delay_causes"], selection),
-        "route_ranking": lambda: views.route_ranking(reports["unique_routes"]),
+        **{name: reports.report(name) for name in REPORT_NAMES},
+        "rejected": rejected_rows(raw.limit(0) if strict else raw, delay_fault(), reason_fault()),
+        "choices": filter_choices(reports.tallied, airlines, airports),
     }

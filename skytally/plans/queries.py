@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally.plans import corrections
-from skytally.plans.csv_reports import run_csv_reports
+from skytally.plans.csv_reports import CsvInputs, run_csv_reports, store_csv_reports
 from skytally.plans.dedup import run_dedup
+from skytally.plans.history import run_history
 from skytally.plans.monthly_loads import MonthlyTraffic
+from skytally.plans.stored_views import view_totals
 from skytally.plans.typed_ingest import run_typed_ingest
 from skytally.plans.warehouse_reports import INPUT_TABLES, publish_report, run_warehouse_reports
 from skytally.reports.queries import monthly_flights
@@ -27,12 +29,18 @@ def csv_glob_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the archived CSV files, build all reports from them and return the control totals."""
     with scratch_folder(spark) as deliveries:
-        restore_files(read_table(spark, data_dir, "flight_lines"), f"{deliveries}/flights")
-        for lookup in ("airlines", "airports"):
-            restore_lookup(read_table(spark, data_dir, lookup), f"{deliveries}/{lookup}.csv")
+        _restore_inputs(spark, data_dir, deliveries, keep_blank_lines=True)
         return run_csv_reports(spark, deliveries, job_folder(spark, "csv-reports"))
 
 
+def stored_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the reports from CSV files once, then serve every selection's views from them and return their totals."""
+    reports = job_folder(spark, "stored-reports")
+    with scratch_folder(spark) as deliveries:
+        store_csv_reports(spark, _restore_inputs(spark, data_dir, deliveries, keep_blank_lines=False), reports)
+    return view_totals(spark, reports, read_table(spark, data_dir, "selections"))
+
+
 def warehouse_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all six reports as catalog tables and return their control totals."""
     namespace = attach_folder(spark, data_dir, *INPUT_TABLES)
@@ -103,6 +111,11 @@ def flight_updates_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.run_merge(flights, updates, job_folder(spark, "merge"))
 
 
+def flight_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of each flight with the period in which it was current."""
+    return run_history(*read_tables(spark, data_dir, "flights", "flight_updates"), job_folder(spark, "history"))
+
+
 def delay_rate_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly delay rates that the pending updates would change."""
     return corrections.delay_rate_restatement(*read_tables(spark, data_dir, "flights", "flight_updates"))
@@ -115,6 +128,15 @@ def monthly_flights_incremental(spark: SparkSession, data_dir: str) -> DataFrame
     return report.read()
 
 
+def _restore_inputs(spark: SparkSession, data_dir: str, folder: str, keep_blank_lines: bool) -> CsvInputs:
+    inputs = CsvInputs().below(folder)
+    lines, airlines, airports = read_tables(spark, data_dir, "flight_lines", "airlines", "airports")
+    restore_files(lines, inputs.flights, keep_blank_lines=keep_blank_lines)
+    restore_lookup(airlines, inputs.airlines)
+    restore_lookup(airports, inputs.airports)
+    return inputs
+
+
 def _published(spark: SparkSession, data_dir: str, report: str) -> DataFrame:
     namespace = attach_folder(spark, data_dir, *INPUT_TABLES)
     return publish_report(spark, namespace, namespace, report)

@@ -10,13 +10,28 @@ _BOUND_FIELDS = ", ".join(
     for name in (*FLIGHT_COLUMNS, "remarks")
 )
 
-CSV_GLOB_SCAN = f"""
+_NON_EMPTY_LINES = f"""
 SELECT line.file_name, {_BOUND_FIELDS}
 FROM {SPLIT_LINES} line JOIN {SPLIT_LINES} header ON header.file_name = line.file_name AND header.is_header
 WHERE NOT line.is_header AND line.line_text <> ''
 """
 
-CSV_REPORT_RUN = f"WITH flights_raw AS MATERIALIZED ({CSV_GLOB_SCAN}) {raw_reports.REPORT_TOTALS}"
+CSV_GLOB_SCAN = rf"{_NON_EMPTY_LINES} AND regexp_matches(line.line_text, '[^\x00- ]')"
+
+CSV_REPORT_RUN = f"WITH flights_raw AS MATERIALIZED ({_NON_EMPTY_LINES}) {raw_reports.REPORT_TOTALS}"
+
+STORED_REPORT_VIEWS = f"WITH flights_raw AS MATERIALIZED ({CSV_GLOB_SCAN}) " + " UNION ALL ".join(
+    f"""
+    SELECT selection_id, '{name}' AS view_name, count(position) AS row_count, CAST({total} AS BIGINT) AS total
+    FROM selections LEFT JOIN ({view}) USING (selection_id) GROUP BY selection_id
+    """
+    for name, view, total in (
+        ("monthly_view", raw_reports.MONTHLY_VIEW, 'coalesce(sum("COUNT"), 0)'),
+        ("delay_counts_view", raw_reports.DELAY_COUNTS_VIEW, "coalesce(sum(NumDelays), 0)"),
+        ("cancellation_view", raw_reports.CANCELLATION_VIEW, "coalesce(sum(totalCancellations), 0)"),
+        ("delay_causes_view", raw_reports.DELAY_CAUSES_VIEW, "NULL"),
+    )
+)
 
 PUBLISHED_RAW_TRAFFIC = raw_reports.MONTHLY_FLIGHTS
 
@@ -113,6 +128,31 @@ UNION ALL BY NAME
 SELECT * EXCLUDE (change_type) FROM {WINNING_UPDATES} WHERE change_type = 'upsert'
 """
 
+_FLIGHT_IN_TIME = "PARTITION BY airline, flight_number, scheduled_departure ORDER BY valid_from"
+
+FLIGHT_HISTORY = f"""
+WITH events AS (
+    SELECT * FROM flights WHERE {HAS_KEY}
+    UNION ALL BY NAME SELECT * FROM flight_updates WHERE {HAS_KEY} AND change_type IN ('upsert', 'delete')
+), states AS (
+    SELECT airline, flight_number, scheduled_departure, valid_from,
+           CASE WHEN change_type IS DISTINCT FROM 'delete' THEN struct_pack({", ".join(FLIGHT_COLUMNS)}) END AS state
+    FROM (SELECT DISTINCT airline, flight_number, scheduled_departure, loaded_at AS valid_from FROM events)
+    JOIN events USING (airline, flight_number, scheduled_departure)
+    WHERE loaded_at <= valid_from
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY airline, flight_number, scheduled_departure, valid_from
+        ORDER BY {", ".join(f"{name} DESC NULLS LAST" for name in ("update_id", "loaded_at", *FLIGHT_COLUMNS))}
+    )
+), changes AS (
+    SELECT * FROM states QUALIFY state IS DISTINCT FROM lag(state) OVER ({_FLIGHT_IN_TIME})
+), periods AS (
+    SELECT *, lead(valid_from) OVER ({_FLIGHT_IN_TIME}) AS valid_to FROM changes
+)
+SELECT state.*, valid_from, valid_to, row_number() OVER ({_FLIGHT_IN_TIME}) AS version
+FROM periods WHERE state IS NOT NULL
+"""
+
 DELAY_RATE_RESTATEMENT = f"""
 SELECT *, late_before / nullif(flights_before, 0) AS rate_before, late_after / nullif(flights_after, 0) AS rate_after
 FROM (

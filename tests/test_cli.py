@@ -5,6 +5,7 @@ import pytest
 from skytally.cli import main
 from skytally.plans.corrections import CorrectedFlights
 from skytally.plans.monthly_loads import MonthlyTraffic
+from skytally.plans.stored_views import VIEWS, serve_view
 from skytally.queries import all_queries
 from skytally.sources.catalog import attach_folder
 from skytally.sources.outputs import read_output
@@ -48,6 +49,39 @@ def test_csv_reports_takes_filters(spark, tmp_path, output):
     assert read_output(spark, output, "views/airport_drilldown").count() == 2
 
 
+def test_views_are_served_from_reports_that_were_built_from_chosen_paths(spark, tmp_path, output):
+    source = golden.write_csv_folder(tmp_path / "in")
+    paths = ["--flights-csv", "in/flights/first*", "--airlines-csv", "in/airlines.csv", "--output", output]
+    main(["csv-reports", "--input", str(tmp_path), *paths, "--airports-csv", f"{source}/airports.csv"])
+    written = sorted((tmp_path / "out").rglob("*"))
+
+    main(["view", "monthly_view", "--reports", output, "--airline", "Beta", "--output", f"{tmp_path}/served"])
+    assert_rows(read_output(spark, f"{tmp_path}/served", "monthly_view"), [(0, "Beta", "Birch", "2015", "2", 2, 1)])
+    for name in VIEWS:
+        view = serve_view(spark, output, name)
+        assert all(output in path for path in view.inputFiles())
+        assert_rows(view, read_output(spark, output, f"views/{name}").collect())
+    assert sorted((tmp_path / "out").rglob("*")) == written
+
+
+def test_a_query_takes_its_own_options_and_no_others(spark, small_dir, output):
+    command = ["query", "warehouse_monthly_flights", "--data", small_dir, "--output", output]
+    main([*command, "--set", "year=2014", "--set", "month=7"])
+    months = read_output(spark, output, "warehouse_monthly_flights").select("YEAR", "MONTH")
+    assert_rows(months.distinct(), [(2014, 7)])
+    with pytest.raises(SystemExit, match="does not take strict"):
+        main([*command, "--set", "strict=true"])
+    with pytest.raises(Exception, match="unreadable"):
+        main(["query", "delay_counts", "--data", small_dir, "--set", "strict=true"])
+
+
+def test_history_and_as_of(spark, data_dir, output):
+    inputs = ["--flights", table_path(data_dir, "flights"), "--updates", table_path(data_dir, "flight_updates")]
+    main(["history", *inputs, "--output", f"{output}/history"])
+    main(["as-of", "--history", f"{output}/history", "--time", "2016-01-01", "--output", f"{output}/then"])
+    assert_rows(read_output(spark, f"{output}/then", "flights"), frame(spark, "flights", [flight()]).collect())
+
+
 def test_warehouse_reports_prints_the_totals(spark, data_dir, capsys):
     namespace = attach_folder(spark, data_dir, "flights", "airlines", "airports")
     main(["warehouse-reports", "--source", namespace, "--target", namespace])

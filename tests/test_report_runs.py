@@ -58,8 +58,8 @@ def test_a_csv_rerun_after_a_stop_publishes_and_sets_bad_rows_aside(spark, tmp_p
     assert ("monthly_flights", 10, 14) in tuples(run_csv_reports(spark, source, output))
     assert_rows(read_output(spark, output, "delay_rate"), golden.RAW_REPORTS["delay_rate"])
     assert_rows(
-        read_output(spark, output, "rejected").select("file_name", "airline", "copies", "bad_column", "bad_value"),
-        [("first.csv", "AA", 2, "departure_delay", "soon"), ("first.csv", "AA", 2, "cancellation_reason", "E")],
+        read_output(spark, output, "rejected").select("file_name", "airline", "bad_column", "bad_value"),
+        [("first.csv", "AA", "departure_delay", "soon"), ("first.csv", "AA", "cancellation_reason", "E")] * 2,
     )
 
 

@@ -7,14 +7,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_if_small, broadcast_limit
+from skytally.plans import csv_reports
 from skytally.plans.corrections import delay_rate_restatement
+from skytally.plans.dedup import latest_copies
+from skytally.plans.monthly_loads import MonthlyTraffic
+from skytally.plans.typed_ingest import run_typed_ingest
 from skytally.queries import all_queries
-from skytally.schemas import CAUSES, MONTHLY_KEY, ROUTE
+from skytally.schemas import CAUSES, MONTHLY_KEY, ROUTE, TABLE_TYPES, ddl
 from skytally.sources.shared import checkpoint
+from skytally.sources.tables import read_table
 from tests.support import golden
 from tests.support.compare import assert_matches_sql, statement_of
 from tests.support.conditions import NO_BROADCASTS, settings
-from tests.support.tables import flight, frame, lookup, update, write_tables
+from tests.support.tables import at, flight, frame, lookup, update, write_tables
 
 QUERIES = all_queries()
 DELAYS = ("departure_delay", "arrival_delay")
@@ -75,12 +80,55 @@ def test_flights_are_scanned_once_narrowly_and_aggregated_before_any_shuffle(spa
         ("warehouse_delay_rate", "EqualTo(year,2015)"),
         ("warehouse_monthly_flights", "EqualTo(year,2015)"),
         ("cancelled_flights", "IsNotNull(cancellation_reason)"),
+        ("cancellation_view", "IsNotNull(cancellation_reason)"),
     ],
 )
 def test_filters_reach_the_scan(spark, small_dir, name, pushed):
     assert pushed in plan_of(QUERIES[name](spark, small_dir))
 
 
+def test_a_resumed_report_asks_the_scan_for_later_loads_only(spark, small_dir, tmp_path):
+    flights, report = read_table(spark, small_dir, "flights"), MonthlyTraffic(spark, str(tmp_path))
+    report.catch_up(flights.where("year(loaded_at) <= 2015"))
+    assert re.search(r"PushedFilters: .*GreaterThan\(loaded_at,2015-12", plan_of(report.pending(flights)))
+
+
+def test_a_resumed_report_opens_no_file_of_an_earlier_load_date(spark, tmp_path):
+    def deliver(day: str) -> DataFrame:
+        frame(spark, "flights", [flight(loaded_at=at(day))]).write.parquet(f"{tmp_path}/flights/day={day}")
+        return spark.read.schema(ddl(TABLE_TYPES["flights"] | {"day": "date"})).parquet(f"{tmp_path}/flights")
+
+    report = MonthlyTraffic(spark, f"{tmp_path}/report")
+    deliver("2015-01-01")
+    report.catch_up(deliver("2015-01-02"), "day")
+    (tmp_path / "flights/day=2015-01-01/trap.parquet").write_text("made up for the test; reading it would fail")
+    report.catch_up(deliver("2015-01-03"), "day")
+    assert report.read().first().flights == 3
+
+
+def test_flights_without_a_copy_pass_deduplication_unshuffled(spark, small_dir):
+    plan = plan_of(latest_copies(read_table(spark, small_dir, "flights")))
+    above_first_scan = plan[: plan.index("FileScan")]
+    assert "LeftAnti" in above_first_scan and not re.search("Exchange|Sort", above_first_scan)
+
+
+def test_rejected_csv_rows_are_written_without_a_shuffle(spark, tmp_path):
+    inputs = csv_reports.CsvInputs().below(golden.write_csv_folder(tmp_path))
+    assert not re.search("partitioning|Aggregate", plan_of(csv_reports._tables(spark, inputs, False)["rejected"]))
+
+
+def test_typed_ingest_reads_every_row_once(spark, small_dir, tmp_path):
+    raw, seen = read_table(spark, small_dir, "flights_raw"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    run_typed_ingest(raw.mapInArrow(counted, raw.schema), str(tmp_path))
+    assert seen.value == raw.count()
+
+
 def test_a_table_is_broadcast_only_below_the_measured_limit(spark):
     def joined(text_length):
         side = checkpoint(spark.range(10).withColumn("text", F.repeat(F.lit("x"), text_length)))
@@ -97,7 +145,16 @@ def test_the_default_broadcast_limit_is_a_small_share_of_an_executors_heap(spark
 
 @pytest.mark.parametrize(
     "name",
-    ["monthly_view", "flights_with_names", "csv_glob_scan", "csv_file_audit", "flight_updates_merge", "same_day_reach"],
+    [
+        "monthly_view",
+        "flights_with_names",
+        "csv_glob_scan",
+        "csv_file_audit",
+        "flight_dedup",
+        "flight_history",
+        "flight_updates_merge",
+        "same_day_reach",
+    ],
 )
 def test_results_hold_when_nothing_is_small_enough_to_broadcast(spark, awkward_dir, name):
     with settings(spark, NO_BROADCASTS):

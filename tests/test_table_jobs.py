@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skytally.plans.corrections import CorrectedFlights, run_merge
 from skytally.plans.dedup import run_dedup
+from skytally.plans.history import flights_as_of, run_history
 from skytally.plans.monthly_loads import MonthlyTraffic
 from skytally.plans.typed_ingest import run_typed_ingest
 from skytally.sources.outputs import current_version, read_output
@@ -89,14 +90,14 @@ def test_a_stopped_merge_leaves_the_old_table_and_a_rerun_completes_it(spark, tm
 
 
 @pytest.mark.parametrize("merges", [(OLDER_UPDATES, NEWER_UPDATES), (NEWER_UPDATES, OLDER_UPDATES)])
-def test_the_order_of_merges_does_not_matter_and_other_months_stay_put(spark, tmp_path, merges):
+def test_the_order_of_merges_does_not_matter_and_other_dates_stay_put(spark, tmp_path, merges):
     target = CorrectedFlights(spark, str(tmp_path))
     target.initialize(frame(spark, "flights", FLIGHTS))
-    june = target.table.manifest().partitions["2015-6"]
+    june = target.table.manifest().partitions["2015-6-1"]
     for updates in merges:
         target.merge(frame(spark, "flight_updates", updates))
     assert_rows(state_of(target.read()), MERGED)
-    assert target.table.manifest().partitions["2015-6"] == june
+    assert target.table.manifest().partitions["2015-6-1"] == june
 
 
 def test_loads_resume_after_a_stop_and_count_once(spark, tmp_path):
@@ -130,3 +131,68 @@ def test_loads_resume_after_a_stop_and_count_once(spark, tmp_path):
 
     report.add_load("backfill", flights)
     assert report.read().agg(F.sum("flights")).first()[0] == 8
+
+
+def test_later_rows_of_an_open_year_are_counted_once(spark, tmp_path):
+    january, june = flight(), flight(month=6, loaded_at=at("2015-06-01 00:00:00.000001"))
+    report = MonthlyTraffic(spark, str(tmp_path))
+    runs = [report.catch_up(frame(spark, "flights", rows)) for rows in ([january], [january, june], [january, june])]
+    assert runs == [["2015"], ["2015"], []]
+    assert_rows(report.read().select("month", "flights"), [(1, 1), (6, 1)])
+
+
+def test_a_year_that_came_whole_is_skipped_and_impossible_periods_share_a_partition(spark, tmp_path):
+    periods = ((15, 1), (2014, 13), (7, 0))
+    dirty = [flight(year=year, month=month, loaded_at=at("2014-05-01")) for year, month in periods]
+    report = MonthlyTraffic(spark, str(tmp_path))
+    report.add_load("2015", frame(spark, "flights", [flight()]))
+    assert report.catch_up(frame(spark, "flights", [*dirty, flight()])) == ["2014"]
+    assert set(report.table.manifest().partitions) == {"2015-1", "other"}
+    assert_rows(report.read().select("year", "month", "flights"), [(15, 1, 1), (2014, 13, 1), (7, 0, 1), (2015, 1, 1)])
+
+
+def test_an_update_rewrites_only_its_date(spark, tmp_path):
+    def on(day: int, number: int) -> dict:
+        return {"flight_number": number, "scheduled_departure": at(f"2015-01-{day:02} 08:00")}
+
+    target = CorrectedFlights(spark, str(tmp_path))
+    target.initialize(frame(spark, "flights", [flight(**on(day, n)) for day in range(1, 32) for n in range(3)]))
+    target.merge(frame(spark, "flight_updates", [update(1, **on(9, 0))]))
+    assert read_output(spark, str(tmp_path), "data").count() == 3
+    assert_rows(target.read().groupBy("update_id").count(), [(None, 92), (1, 1)])
+
+
+def test_the_history_has_a_version_for_each_change_and_a_gap_for_a_withdrawal(spark, tmp_path):
+    day = [at(f"2015-02-{number + 1:02}") for number in range(9)]
+    flights = [
+        flight(arrival_delay=1, loaded_at=day[0]),
+        flight(arrival_delay=1, loaded_at=day[1]),
+        flight(arrival_delay=None, loaded_at=day[2]),
+        flight(arrival_delay=2, loaded_at=day[2]),
+        flight(arrival_delay=99, loaded_at=day[8]),
+        flight(flight_number=2, loaded_at=day[5]),
+        flight(flight_number=None),
+    ]
+    updates = [
+        update(5, arrival_delay=3, loaded_at=day[3]),
+        update(4, arrival_delay=98, loaded_at=day[4]),
+        update(6, "delete", loaded_at=day[5]),
+        update(7, arrival_delay=3, loaded_at=day[6]),
+        update(8, "hold", loaded_at=day[7]),
+        update(9, "delete", flight_number=3),
+    ]
+    output = str(tmp_path)
+    history = run_history(frame(spark, "flights", flights * 2), frame(spark, "flight_updates", updates), output)
+    assert_rows(
+        history.select("flight_number", "arrival_delay", "valid_from", "valid_to", "version"),
+        [
+            (1, 1, day[0], day[2], 1),
+            (1, 2, day[2], day[3], 2),
+            (1, 3, day[3], day[5], 3),
+            (1, 3, day[6], None, 4),
+            (2, 0, day[5], None, 1),
+        ],
+    )
+    for moment, expected in (("2015-01-31", []), ("2015-02-03", [(1, 2)]), ("2015-02-06 00:00", [(2, 0)])):
+        assert_rows(flights_as_of(spark, output, moment).select("flight_number", "arrival_delay"), expected)
+    assert [read_output(spark, output, f"unusable_{name}").count() for name in ("flights", "updates")] == [2, 1]
