@@ -6,14 +6,16 @@ collapsed into one group; pairs of groups are filtered, and only the remaining o
 their members and verified (Bouros, Ge and Mamoulis, "Spatio-Textual Similarity Joins", 2012).
 
 The result is the connected components, so a pair that is already connected needs no verifying. The
-groups under each prefix shingle are first compared with one pivot, which connects a family of near
-copies in linear work. The last pass verifies every candidate pair that is still apart.
+groups under each prefix shingle are first compared with one pivot and then with ever more, which
+connects a family of near copies in linear work. The last pass verifies every candidate pair that is
+still apart.
 
 Shingles are compared by 64-bit hashes, and equal sets are recognised by their size and one more.
 """
 
 import math
 from fractions import Fraction
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +28,8 @@ from skytally.sources.shared import keep_as_table
 
 _SET = ["digest", "size"]
 
-# Pivot passes go on while the pairs that are left would be more than this many per posting.
-_PAIRS_PER_POSTING = 2
+# Each pass takes so many times more pivots per shingle than the one before.
+_PIVOT_GROWTH = 8
 
 
 def find_near_copies(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -123,26 +125,26 @@ def _shared_shingles(texts: DataFrame, hopeful: DataFrame, width: int, keep: Kee
         postings = shingled.select("set", "size", F.explode("shingles").alias("shingle"))
         frequencies = keep_briefly(postings.groupBy("shingle").count().where("count > 1"))
         ordered = F.sort_array(F.collect_list(F.struct("count", "shingle")))
-        return keep(postings.join(sized(frequencies), "shingle").groupBy("set", "size").agg(ordered.alias("shared")))
+        shared = postings.join(frequencies.hint("merge"), "shingle")
+        return keep(shared.groupBy("set", "size").agg(ordered.alias("shared")))
 
 
 def _connect(sets: DataFrame, least: Fraction, keep: Keep) -> DataFrame:
     """The `component` of every `set` whose prefix has a shared shingle."""
     members, postings = _group_by_prefix(sets, least, keep)
-    allowance, pairs_before = _PAIRS_PER_POSTING * postings.count(), math.inf
-    while True:
+    for quota in (_PIVOT_GROWTH**number for number in count()):
         members = _split_into_units(members, keep)
         entries = _open_entries(postings, members, keep)
-        pairs = entries.where("outside").agg(F.sum(F.col("members") * F.col("total").cast("double"))).first()[0]
-        if not pairs:
+        # Once a set has hardly more outside partners than it would get pivots, all of them are taken.
+        (partners,) = entries.selectExpr("sum(double(outsiders) * members) / sum(members)").first()
+        if partners is None:
             break
-        is_last = pairs <= allowance or pairs > pairs_before / 2
-        probes = entries.where("outside") if is_last else _pivots(entries, pairs_before == math.inf)
+        is_last = partners <= 2 * quota
+        probes = entries.where("outside") if is_last else _pivots(entries, quota)
         candidates = _expand(_filter_pairs(keep(probes), entries, least, keep), members, is_last, keep)
         members = merge_components(members, keep(_verify(candidates, sets, least)), keep)
         if is_last:
             break
-        pairs_before = pairs
     return members.select("set", "component")
 
 
@@ -177,22 +179,26 @@ def _split_into_units(members: DataFrame, keep: Keep) -> DataFrame:
 
 
 def _open_entries(postings: DataFrame, members: DataFrame, keep: Keep) -> DataFrame:
-    """The units under each shingle that has sets `outside` its largest component, with its `total` of sets."""
+    """The units under each shingle that has sets `outside` its largest component, and how many `outsiders`."""
     units = keep(members.groupBy("group", "label").agg(F.count("*").alias("members"), F.min("set").alias("speaker")))
     entries = postings.join(sized(units), "group")
     shares = entries.groupBy("shingle", "label").agg(F.sum("members").alias("members"))
     largest = F.max(F.when(F.col("label") >= 0, F.struct("members", "label")))
     shingles = shares.groupBy("shingle").agg(largest.alias("largest"), F.sum("members").alias("total"))
-    unsettled = keep(shingles.where(F.col("total") > F.col("largest.members")))
-    outside = F.col("label") != F.col("largest.label")
+    outsiders = (F.col("total") - F.col("largest.members")).alias("outsiders")
+    shingles = shingles.select("shingle", F.col("largest.label").alias("largest"), outsiders)
+    unsettled = keep(shingles.where("outsiders > 0"))
+    outside = F.col("label") != F.col("largest")
     return keep(entries.join(sized(unsettled), "shingle").withColumn("outside", outside).drop("largest"))
 
 
-def _pivots(entries: DataFrame, is_first: bool) -> DataFrame:
-    """Under each shingle, the unit that has the largest share of its set still ahead; later, an outside one."""
-    eligible = entries if is_first else entries.where("outside")
-    order = F.struct(F.col("rest") / F.col("size"), "group", "label")
-    return eligible.groupBy("shingle").agg(F.max_by(F.struct("*"), order).alias("pivot")).select("pivot.*")
+def _pivots(entries: DataFrame, quota: int) -> DataFrame:
+    """Under each shingle, the unit with the largest share of its set still ahead; later, `quota` outsiders by lot."""
+    if quota > 1:
+        lot = F.pmod(F.xxhash64("speaker", F.lit(quota)), F.lit(1 << 52)) / (1 << 52)
+        return entries.where(F.col("outside") & (lot * F.col("outsiders") < quota * F.col("members")))
+    order = F.struct(F.col("rest") / F.col("size"), "speaker")
+    return entries.groupBy("shingle").agg(F.max_by(F.struct("*"), order).alias("pivot")).select("pivot.*")
 
 
 def _filter_pairs(probes: DataFrame, entries: DataFrame, least: Fraction, keep: Keep) -> DataFrame:

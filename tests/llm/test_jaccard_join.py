@@ -41,14 +41,27 @@ def test_no_link_is_lost_among_sets_that_all_overlap(spark, no_broadcasts, thres
     assert 10 < len(set(assert_like_brute_force(spark, texts, 1, threshold))) < 240
 
 
-def test_a_large_family_of_near_copies_takes_linear_work(spark, monkeypatch):
-    verified, verify = [], jaccard_join._verify
+@pytest.fixture
+def verified(monkeypatch) -> list[int]:
+    """Fills with the number of pairs that each pass verifies."""
+    counts, verify = [], jaccard_join._verify
 
     def counting(pairs, *rest):
-        verified.append(pairs.count())
+        counts.append(pairs.count())
         return verify(pairs, *rest)
 
     monkeypatch.setattr(jaccard_join, "_verify", counting)
+    return counts
+
+
+def test_excerpts_that_make_useless_pivots_do_not_lead_to_all_pairs(spark, verified):
+    family = [f"{numbered('w', 0, 100)} own{number}" for number in range(1500)]
+    rows = by_id(find_near_copies(documents(spark, [*family, numbered("w", 0, 52), numbered("w", 48, 100)])))
+    assert [row["component_id"] for row in rows] == [0] * 1500 + [1500, 1501]
+    assert sum(verified) < 30 * len(family)
+
+
+def test_a_large_family_of_near_copies_takes_linear_work(spark, verified):
     words = numbered("w", 0, 150).split()
     family = [" ".join([*words[: number % 150], f"edit{number}", *words[number % 150 + 1 :]]) for number in range(1500)]
     bystanders = [f"{prose(number, 60)} {numbered('w', 0, 70)}" for number in range(300)]
