@@ -17,9 +17,12 @@ from skytally.llm.documents import KEY
 
 _SCHEMA = "id long, tag long, start int, windows int, anchor long, digest long, echoes boolean"
 
-# Windows are hashed in blocks of this many, which also bounds a passage.
+# Windows are hashed in blocks of this many.
 _BLOCK = 1 << 16
 
+# A periodic text keeps one anchor for as long as it lasts, and is cut after this many windows.
+_MAX_WINDOWS = 1024
+
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -42,6 +45,10 @@ def _cut(window_bytes: int, anchor_bytes: int, batches: Iterator[pa.RecordBatch]
             anchors, echoes = _anchors(block, window_bytes, anchor_bytes)
             begins = np.append(True, anchors[1:] != anchors[:-1])
             begins[edges[slice(*np.searchsorted(edges, [first, first + len(anchors)]))] - first] = True
+            starts = np.flatnonzero(begins)
+            ends = np.append(starts[1:], len(anchors))
+            for run in np.flatnonzero(ends - starts > _MAX_WINDOWS):
+                begins[starts[run] : ends[run] : _MAX_WINDOWS] = True
 
             starts = np.flatnonzero(begins)
             windows = np.diff(starts, append=len(anchors))

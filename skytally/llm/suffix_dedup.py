@@ -4,9 +4,9 @@ Equal windows have the same anchor (see `passages`), so shards that hold whole a
 independently and together find every repeat in the corpus. In each shard, a suffix array is built by
 induced sorting; a window repeats if its suffix shares that many bytes with a neighbour.
 
-Three things keep the shards small. A passage that is alone under its anchor has nothing to match and
-never leaves its task. Identical passages enter a shard once. And the passages of an anchor that alone
-would overfill a shard are cut again with a longer anchor, in the end the window itself.
+Three things keep the shards small. A passage that is alone under its anchor has nothing to match, and
+its bytes are never fetched. Identical passages enter a shard once. And the passages of an anchor that
+alone would overfill a shard are cut again with a longer anchor, in the end the window itself.
 """
 
 import math
@@ -56,7 +56,7 @@ def _repeats(texts: DataFrame, min_bytes: int, anchor_sizes: Sequence[int], shar
     places = _shared_passages(texts, min_bytes, anchor_sizes[0], keep)
     # Any one place will do to fetch a passage's bytes from.
     example = (F.first(name).alias(name) for name in (*KEY, "start", "windows", "echoes"))
-    passages = keep(places.groupBy(_PASSAGE).agg(F.sum("copies").alias("copies"), *example))
+    passages = keep(places.groupBy(_PASSAGE).agg(F.count("*").alias("copies"), *example))
     found = passages.where("copies > 1").select(*_PASSAGE, F.lit(0).alias("from"), size.alias("to"))
 
     is_open = ((F.count("*") > 1) | F.bool_or("echoes")) & (F.min("copies") == 1)
@@ -75,18 +75,17 @@ def _repeats(texts: DataFrame, min_bytes: int, anchor_sizes: Sequence[int], shar
         found = found.union(keep(searched).select(*KEY, F.inline("runs")))
     start = F.col("start")
     span = F.struct((start + F.col("from")).alias("start"), (start + F.col("to")).alias("end"))
-    spans = places.join(keep(found), _PASSAGE).groupBy(*KEY).agg(F.collect_list(span).alias("spans"))
+    spans = places.join(keep(found), _PASSAGE).groupBy(*KEY).agg(F.collect_set(span).alias("spans"))
     return spans.select(*KEY, merge_spans(F.col("spans")).alias("runs"))
 
 
 def _shared_passages(texts: DataFrame, min_bytes: int, anchor_bytes: int, keep: Keep) -> DataFrame:
-    """The passages whose anchor occurs more than once. Those of repeated rows are merged, as `copies`."""
+    """The passages whose anchor occurs more than once."""
     with workspace(texts.sparkSession) as keep_briefly:
         passages = keep_briefly(cut_passages(texts, min_bytes, anchor_bytes))
         uses = passages.groupBy("anchor").agg(F.sum(1 + F.col("echoes").cast("int")).alias("uses"))
         shared = keep_briefly(uses.where("uses > 1").select("anchor"))
-        candidates = passages.join(shared.hint("merge"), "anchor", "semi")
-        return keep(candidates.groupBy(candidates.columns).agg(F.count("*").alias("copies")))
+        return keep(passages.join(shared.hint("merge"), "anchor", "semi"))
 
 
 def _fetch(texts: DataFrame, wanted: DataFrame, keep: Keep) -> DataFrame:
