@@ -78,15 +78,17 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from the documents whose `doc_id` is in `trusted`, against all documents as the unlabelled mix.
 
-    The weights are fitted on at most `max_rows` trusted and `max_rows` unlabelled documents, drawn by
-    hash. Unless it is given, the `prior` is estimated over all documents. Null and repeated ids in
-    `trusted` have no effect. Without a trusted document nothing can be learned, and every score is 0.5.
+    The weights are fitted on at most `max_rows` trusted and `max_rows` unlabelled texts, drawn by hash.
+    Unless it is given, the `prior` is estimated over all texts. Equal texts count once, so that a much
+    copied page cannot tilt the model. Null and repeated ids in `trusted` have no effect. Without a
+    trusted document nothing can be learned, and every score is 0.5.
     """
     marks = trusted.select(doc_id().alias("doc_id"), F.lit(True).alias("trusted")).distinct()
-    draw = F.pmod(F.xxhash64(doc_id(), text()), F.lit(1 << 52)) / (1 << 52)
+    draw = F.pmod(F.xxhash64(text()), F.lit(1 << 52)) / (1 << 52)
     described = docs.select(doc_id().alias("doc_id"), draw.alias("draw"), text_features(text()).alias("features"))
     with workspace(docs.sparkSession) as keep:
-        corpus = keep(described.join(marks, "doc_id", "left"))
+        copies = described.join(keep(marks), "doc_id", "left").groupBy("draw", "features")
+        corpus = keep(copies.agg(F.bool_or("trusted").alias("trusted")))
         n_trusted, n_all = corpus.agg(F.count("trusted"), F.count("*")).first()
         if not n_trusted:
             return QualityModel((), 0.0, 0.5 if prior is None else prior)
