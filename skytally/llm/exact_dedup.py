@@ -94,12 +94,13 @@ def _copies(docs: DataFrame, chunk_bytes: int, fields: Sequence[tuple[int, int]]
     with workspace(docs.sparkSession) as keep:
         printed = keep(fingerprints(docs, chunk_bytes, fields))
         shared = printed.groupBy(*_FINGERPRINT).agg(F.sum("rows").alias("total")).where("total > 1")
-        suspects = keep(printed.join(shared, list(_FINGERPRINT), "semi"))
+        suspects = keep(printed.join(keep(shared), list(_FINGERPRINT), "semi"))
         members = _compare(docs, suspects, chunk_bytes, keep)
         members = members.select(*KEY, "doc_id", "rows", F.struct(*_FINGERPRINT, "differences").alias("group"))
 
         by_id = members.groupBy("group", "doc_id").agg(F.sum("rows").alias("rows"))
-        groups = by_id.groupBy("group").agg(F.max(F.struct("doc_id", "rows")).alias("top"), F.sum("rows").alias("total"))
+        top = F.max(F.struct("doc_id", "rows")).alias("top")
+        groups = by_id.groupBy("group").agg(top, F.sum("rows").alias("total"))
         return keep_as_table(
             members.join(keep(groups), "group").select(
                 *KEY,
