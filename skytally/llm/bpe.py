@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from skytally.llm.arrays import let
 from skytally.llm.batches import in_slices, list_array, map_rows
-from skytally.llm.documents import KEY, attach, find_all, key_columns, text
+from skytally.llm.documents import KEY, attach, find_all, key_columns, text, valid_text
 from skytally.llm.vocabulary import Vocabulary
 
 # So many pre-tokens at the end of a chunk may be an effect of the cut, as in the first half of 're.
@@ -32,7 +32,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 32_768, o
     single chunk and is encoded where it is read. So is a text with a seam at which the scans never
     meet, because one pre-token fills the overlap.
 
-    A null or empty text has no ids. Rows with a null or repeated `doc_id` are encoded like any other.
+    A null or empty text has no ids, and bytes that are not UTF-8 count as U+FFFD. Rows with a null or
+    repeated `doc_id` are encoded like any other.
     """
     if not 0 < overlap_chars <= chunk_chars:
         raise ValueError("overlap_chars must be positive and at most chunk_chars")
@@ -41,7 +42,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 32_768, o
         return _encode_between(vocabulary, whole, F.lit(0), F.length(whole))
 
     def stitched_or_whole(found: Column) -> dict[str, Column]:
-        return {"token_ids": F.coalesce(found["ids"], as_one_chunk(F.when(found.isNull(), text()).otherwise("")))}
+        unstitched = F.when(found.isNull(), valid_text()).otherwise("")
+        return {"token_ids": F.coalesce(found["ids"], as_one_chunk(unstitched))}
 
     is_long = (F.octet_length(text()) > chunk_chars) & (F.length(text()) > chunk_chars + overlap_chars)
     long_docs = docs.where(is_long)
@@ -50,7 +52,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 32_768, o
     ids = _encode_between(vocabulary, F.col("chunk"), F.col("start"), F.col("stop"))
     parts = owned.select(*KEY, F.struct("part", ids.alias("ids")).alias("part"))
     stitched = parts.groupBy(*KEY).agg(F.flatten(F.sort_array(F.collect_list("part"))["ids"]).alias("ids"))
-    short_docs = docs.where(~is_long).withColumn("token_ids", as_one_chunk(text()))
+    short_docs = docs.where(~is_long).withColumn("token_ids", as_one_chunk(valid_text()))
     return short_docs.union(attach(long_docs, stitched.hint("merge"), stitched_or_whole))
 
 
@@ -81,7 +83,7 @@ def _chunks(docs: DataFrame, chunk_chars: int, overlap_chars: int) -> DataFrame:
         return F.filter(chunks, lambda chunk: F.length(chunk) > overlap)
 
     overlap = F.lit(overlap_chars)
-    chunks = let(find_all(text(), f"(?s).{{1,{chunk_chars}}}+"), overlapping)
+    chunks = let(find_all(valid_text(), f"(?s).{{1,{chunk_chars}}}+"), overlapping)
     return docs.select(*key_columns(), "text").select(*KEY, F.posexplode(chunks).alias("part", "chunk")).distinct()
 
 

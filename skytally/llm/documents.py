@@ -37,6 +37,11 @@ def text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def valid_text() -> Column:
+    """Like `text`, with U+FFFD for any bytes that are not UTF-8."""
+    return F.make_valid_utf8(text())
+
+
 def find_all(value: Column, pattern: str) -> Column:
     """The leftmost matches of a pattern that don't overlap, as an array."""
     return F.regexp_extract_all(value, F.lit(pattern), 0)

@@ -53,7 +53,7 @@ TEMPLATES = (
         "{with or without fee is hereby granted}",
     ),
     Template("lgpl", "under the terms of the {GNU Lesser General Public License}"),
-    Template("mit", "{Permission is hereby granted, free of charge}, to any person {obtaining a copy} of this software"),
+    Template("mit", "{Permission is hereby granted, free of charge}, to any person {obtaining a copy}"),
     Template("mit", "{SPDX-License-Identifier: MIT}"),
     Template("mpl", "This Source Code Form is subject to the terms of the {Mozilla Public License}"),
     Template("unlicense", "This is {free and unencumbered software} released into the {public domain}"),

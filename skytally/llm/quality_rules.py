@@ -144,7 +144,8 @@ def _repeated_words(words: Column) -> Column:
         def positions(rank: Column) -> Column:
             return F.array(*(windows[rank + twin]["at"] + word for twin in range(2) for word in range(3)))
 
-        twins = F.filter(indices(F.size(windows) - 1), lambda rank: windows[rank]["words"] == windows[rank + 1]["words"])
+        ranks = indices(F.size(windows) - 1)
+        twins = F.filter(ranks, lambda rank: windows[rank]["words"] == windows[rank + 1]["words"])
         return F.size(F.array_distinct(F.flatten(F.transform(twins, positions))))
 
     return let(F.sort_array(F.transform(indices(F.size(words) - 2), window)), covered)
@@ -196,7 +197,10 @@ def _prune(rule: Rule, examples: DataFrame) -> tuple[Rule, Row]:
     """The shortest start of a rule that does best on the examples that it was not grown on, and what it covers."""
     good, unseen = F.col("good"), F.col("prunes")
     kinds = {"bad": ~good, "good": good, "unseen_bad": unseen & ~good, "unseen_good": unseen & good}
+
+    def tally(start: Rule) -> Column:
+        return F.struct(*(F.count_if(_covers(start) & kind).alias(name) for name, kind in kinds.items()))
+
     starts = [rule[:length] for length in range(1, len(rule) + 1)]
-    tallies = (F.struct(*(F.count_if(_covers(start) & kind).alias(name) for name, kind in kinds.items())) for start in starts)
-    covered = examples.agg(*tallies).first()
+    covered = examples.agg(*map(tally, starts)).first()
     return max(zip(starts, covered, strict=True), key=lambda pair: pair[1].unseen_bad - pair[1].unseen_good)

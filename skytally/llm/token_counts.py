@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from skytally.llm.arrays import let
 from skytally.llm.batches import map_rows
-from skytally.llm.documents import derive, text
+from skytally.llm.documents import derive, valid_text
 from skytally.llm.spans import locate_all
 from skytally.llm.vocabulary import Vocabulary
 
@@ -61,7 +61,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, sections: Column, rule
 
     # Spark cannot plan a Python function over nested lambdas. The generator makes them a plain column first.
     sectioned = docs.withColumn("sections", F.explode(F.array(sections)))
-    counts = attribute_tokens(text(), "sections")
+    counts = attribute_tokens(valid_text(), "sections")
     return derive(sectioned, counts, lambda found: {field.name: found[field.name] for field in _COUNTS})
 
 

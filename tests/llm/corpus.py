@@ -23,9 +23,9 @@ ODD_TEXTS = [
     "",
     " \t\r\n\x0b\x0c",
     "x",
-    "\x00\x1c\x85\xa0 no break﻿",
-    "İstanbul KELVIN ÉCOLE école ß",
-    "😀 漢字かな 👩‍👩‍👧 é " * 30,
+    "\x00\x1c\x85\xa0 no break\ufeff",
+    "İstanbul \u212aELVIN ÉCOLE école ß",
+    "😀 漢字かな 👩\u200d👩\u200d👧 e\u0301 " * 30,
     "it's we'll they're ''s   \n\n  x'",
     "a" * 700,
     "ab " * 300,

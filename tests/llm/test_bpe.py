@@ -10,7 +10,7 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
 
 @settings(deadline=None, max_examples=300)
-@given(text=st.text() | st.text(" \n'srel1é!՘\U00011de0"))
+@given(text=st.text() | st.text(" \n'srel1é!\u0558\U00011de0"))
 def test_pieces_and_merges_agree_with_tiktoken(vocabulary, encoder, text):
     assert vocabulary.encode(vocabulary.pieces(text)).tolist() == encoder.encode_ordinary(text)
 
@@ -43,6 +43,12 @@ def test_decoding_keeps_half_characters_and_refuses_unknown_ids(spark, vocabular
     assert [row["decoded"] for row in rows] == [b"\xc3", b"", None, None, None, None]
 
 
+def test_bytes_that_are_not_text_are_replaced(spark, vocabulary, encoder):
+    # The broken bytes are made up for the test.
+    broken = spark.sql("SELECT 1 AS doc_id, string(X'61FF62') AS text")
+    assert bpe.encode(broken, vocabulary).first().token_ids == encoder.encode_ordinary("a\ufffdb")
+
+
 def test_a_vocabulary_needs_every_byte():
     with pytest.raises(ValueError, match="256 bytes"):
         Vocabulary({b"a": 0})

@@ -13,7 +13,7 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 @pytest.mark.parametrize("rare_words", [1, 3])
 def test_every_place_of_a_base_phrase_is_found(spark, rare_words):
     chance = random.Random(5)
-    parts = ["under the ", "MIT ", "license ", "mit_LICENSE, ", "Apache License ", "version 2.", "cc-", "by ", "nc\n", "é"]
+    parts = "under the |MIT |license |mit_LICENSE, |Apache License |version 2.|cc-|by |nc\n|é".split("|")
     texts = [
         *ODD_TEXTS,
         "cc by nc",
@@ -44,7 +44,8 @@ def test_key_phrases_are_mandatory_and_other_words_only_count_for_the_score(spar
         "share this freely, said the one who came by yesterday evening, but never sell",
         "freely this share among friends but never sell",
     ]
-    scores = [[at["score"] for at in row["licenses"]] for row in by_id(scan_licenses(documents(spark, texts), [template]))]
+    rows = by_id(scan_licenses(documents(spark, texts), [template]))
+    scores = [[notice["score"] for notice in row["licenses"]] for row in rows]
     assert scores[0] == [1.0] and 0 < scores[1][0] < 1
     assert scores[2:] == [[], [], []]
 

@@ -10,7 +10,7 @@ from skytally.llm.mixing import _pivot, mix, plan_mix
 from tests.llm import brute_force
 from tests.llm.corpus import by_id, table
 
-SOURCES = ["hot", "hot", "b", "hot", None, "Z", "hot", "é", "\U0001f600", "￿", "b", ""]
+SOURCES = ["hot", "hot", "b", "hot", None, "Z", "hot", "é", "\U0001f600", "\uffff", "b", ""]
 ROWS = [(number, "w " * (number * 7 % 31), SOURCES[number % 12]) for number in range(1200)] + [(2000, None, "void")]
 
 

@@ -39,7 +39,8 @@ def test_personal_data_spans(spark, small_dir, texts):
 
 
 def test_bpe_round_trip_and_token_counts(spark, small_dir, texts, encoder):
-    encoded, counted = (by_id(query(spark, small_dir)) for query in (queries.bpe_round_trip, queries.section_token_counts))
+    encoded = by_id(queries.bpe_round_trip(spark, small_dir))
+    counted = by_id(queries.section_token_counts(spark, small_dir))
     for text, row, counts in zip(texts, encoded, counted, strict=True):
         ids = encoder.encode_ordinary(text)
         assert (row["ids_sha256"], row["decoded_sha256"]) == (digest(",".join(map(str, ids))), digest(text))
@@ -91,8 +92,8 @@ def test_quality_rules_follow_the_labels(spark, medium_dir):
     rows = by_id(queries.quality_rule_verdicts(spark, medium_dir))
     expected = [brute_force.statistics(row["text"]) for row in read(medium_dir, "documents")]
     assert [tuple(row.values())[1:6] for row in rows] == expected
-    judged = [row["kept"] == labels[row["doc_id"]] for row in rows if row["doc_id"] in labels and not row["base_failed"]]
-    assert sum(judged) >= 0.98 * len(judged)
+    judged = [row for row in rows if row["doc_id"] in labels and not row["base_failed"]]
+    assert sum(row["kept"] == labels[row["doc_id"]] for row in judged) >= 0.98 * len(judged)
 
 
 def test_quality_scores_are_right_on_labels_that_had_no_effect_on_them(spark, medium_dir, tmp_path):
