@@ -6,10 +6,22 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 # Spark's batches hold thousands of documents; working arrays are many times larger than their text.
 SLICE_SIZE = 1 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send 4 MB at a time to Python instead of 64, unless it has chosen a size itself.
+
+    The setting stays, because it is read only when a result is computed.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
+
 
 def slice_bounds(values: pa.Array) -> list[tuple[int, int]]:
     """Offset and length of consecutive slices with about `SLICE_SIZE` bytes or list items each."""

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.llm.arrays import let
-from skytally.llm.batches import in_slices, list_array, map_rows
+from skytally.llm.batches import in_slices, list_array, map_rows, prefer_small_batches
 from skytally.llm.documents import KEY, attach, find_all, key_columns, text, valid_text
 from skytally.llm.vocabulary import Vocabulary
 
@@ -37,6 +37,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 32_768, o
     """
     if not 0 < overlap_chars <= chunk_chars:
         raise ValueError("overlap_chars must be positive and at most chunk_chars")
+    prefer_small_batches(docs.sparkSession)
 
     def as_one_chunk(whole: Column) -> Column:
         return _encode_between(vocabulary, whole, F.lit(0), F.length(whole))
@@ -62,6 +63,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     They stay binary because a token may end inside a character. The result is null if the list is
     null, or holds a null or an id that the vocabulary lacks.
     """
+    prefer_small_batches(rows.sparkSession)
 
     @F.arrow_udf("binary")
     def concatenate_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.llm.arrays import let
-from skytally.llm.batches import map_rows
+from skytally.llm.batches import map_rows, prefer_small_batches
 from skytally.llm.documents import derive, valid_text
 from skytally.llm.spans import locate_all
 from skytally.llm.vocabulary import Vocabulary
@@ -45,6 +45,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, sections: Column, rule
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {', '.join(RULES)}")
+    prefer_small_batches(docs.sparkSession)
 
     @F.arrow_udf(_COUNTS_DDL)
     def attribute_tokens(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
