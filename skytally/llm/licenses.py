@@ -23,7 +23,7 @@ from skytally.llm.documents import derive, find_all, lower_ascii, text
 from skytally.llm.license_templates import TEMPLATES, Template
 
 # After lower-casing: digits, a-z and everything outside ASCII.
-LICENSE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+LICENSE_WORD = "[a-z0-9\x80-\U0010ffff]+"
 
 _POSTINGS = "map<string, array<struct<template: int, offset: int, needed: int>>>"
 _ENTRIES = """array<struct<
