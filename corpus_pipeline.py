@@ -5,6 +5,10 @@ columns unchanged, extra ones included. In every stage a null text counts as emp
 may be null, texts are taken whole, and an empty table gives an empty table.
 """
 
+import argparse
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +20,8 @@ from skytally.llm.mixing import mix
 from skytally.llm.quality_classifier import drop_poor_quality
 from skytally.llm.recipe import SOURCE_MIX, train_quality_model
 from skytally.llm.vocabulary import Vocabulary
-from skytally.sources.outputs import store
+from skytally.session import build_session
+from skytally.sources.outputs import publish, store
 from skytally.sources.shared import keep_as_table, scratch_folder
 
 
@@ -57,9 +62,31 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the `STAGES` to the documents in `sf_dir`. Each result is written to the shared folder and read back."""
+    with _staged(spark, sf_dir) as tokens:
+        return keep_as_table(tokens)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline and publish its result as the table `tokens`."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="folder on shared storage to publish in")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
+    with _staged(spark, args.data) as tokens:
+        publish(spark, args.output, {"tokens": tokens})
+
+
+@contextmanager
+def _staged(spark: SparkSession, sf_dir: str) -> Iterator[DataFrame]:
+    """Yield the last stage's rows. The tables of the earlier stages go when the block ends."""
     *earlier, (_, last) = STAGES
     docs = read_documents(spark, sf_dir)
     with scratch_folder(spark) as folder:
         for name, stage in earlier:
             docs = store(stage(spark, docs, sf_dir), f"{folder}/{name}")
-        return keep_as_table(last(spark, docs, sf_dir))
+        yield last(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    main()
