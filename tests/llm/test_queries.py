@@ -12,6 +12,7 @@ import pytest
 
 import corpus_pipeline
 from skytally.llm import queries, sql
+from skytally.sources.outputs import read_output
 from tests.llm import brute_force
 from tests.llm.corpus import by_id
 
@@ -111,7 +112,7 @@ def test_quality_scores_are_right_on_labels_that_had_no_effect_on_them(spark, me
     assert by_id(queries.quality_scores(spark, str(tmp_path))) == rows
 
 
-def test_every_stage_of_the_pipeline_takes_effect(spark, small_dir, encoder):
+def test_every_stage_of_the_pipeline_takes_effect(spark, small_dir, encoder, tmp_path):
     accepted = {row["doc_id"] for row in by_id(queries.quality_scores(spark, small_dir)) if row["predicted"]}
     good = [row for row in read(small_dir, "documents") if row["doc_id"] in accepted]
     distinct = sorted({brute_force.lower(row["text"]): row for row in good}.values(), key=lambda row: row["doc_id"])
@@ -120,6 +121,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, small_dir, encoder):
     sizes = {number: len(brute_force.words(row["text"])) for number, row in left.items()}
 
     result = by_id(corpus_pipeline.run(spark, small_dir))
+    corpus_pipeline.main(["--data", small_dir, "--output", str(tmp_path)])
+    assert by_id(read_output(spark, str(tmp_path), "tokens")) == result
     assert all(row["token_ids"] == encoder.encode_ordinary(left[row["doc_id"]]["text"]) for row in result)
     assert max(Counter(row["doc_id"] for row in result).values()) == 2
     targets = brute_force.targets([row["source"] for row in left.values()], list(sizes.values()), (3, 1, 2), 1.5)
