@@ -27,9 +27,9 @@ def epoch_seconds(moment: Column) -> Column:
 
 
 def period_label(year: Column, month: Column, *finer: Column) -> Column:
-    """A partition label such as '2015-3'. All missing and impossible periods share the label 'other'."""
+    """A partition label such as '2015-3'. All missing and impossible periods share the label 'unknown'."""
     possible = year.between(*_POSSIBLE_YEARS) & month.between(1, 12)
-    return F.when(possible, F.concat_ws("-", year, month, *finer)).otherwise("other")
+    return F.when(possible, F.concat_ws("-", year, month, *finer)).otherwise("unknown")
 
 
 def month_label(moment: str) -> Column:

@@ -10,7 +10,10 @@ from skytally.operators.joins import broadcast_if_small
 from skytally.sources.csv_files import decode_path
 from skytally.sources.shared import checkpoint
 
-LINES_PER_PART = 250_000
+# A part has this share of all lines, within these bounds.
+_SHARE_PER_PART = 1 / 32
+MIN_LINES_PER_PART = 10_000
+MAX_LINES_PER_PART = 1_000_000
 
 
 def mark_headers(lines: DataFrame) -> DataFrame:
@@ -19,7 +22,7 @@ def mark_headers(lines: DataFrame) -> DataFrame:
 
 
 def restore_files(
-    lines: DataFrame, folder: str, max_lines_per_part: int = LINES_PER_PART, keep_blank_lines: bool = False
+    lines: DataFrame, folder: str, max_lines_per_part: int = MAX_LINES_PER_PART, keep_blank_lines: bool = False
 ) -> None:
     """Lay archived lines out as CSV files below a new folder.
 
@@ -29,11 +32,12 @@ def restore_files(
     """
     extents = _extents(lines)
     total = extents.agg(F.sum("file_lines")).first()[0] or 0
-    tasks = total // max_lines_per_part + lines.sparkSession.sparkContext.defaultParallelism
+    part_size = min(max(int(total * _SHARE_PER_PART), MIN_LINES_PER_PART), max_lines_per_part)
+    tasks = total // part_size + 1
     task = F.pmod(F.hash("file_name") + F.col("part"), F.lit(tasks)).cast("int")
     (
         _with_extents(lines, extents)
-        .withColumn("part", F.explode(_parts_of_line(max_lines_per_part)))
+        .withColumn("part", F.explode(_parts_of_line(part_size)))
         .repartitionById(tasks, task)
         .select(F.concat_ws("-", "part", "file_name").alias("delivery"), "line_no", _written_text(keep_blank_lines))
         .sortWithinPartitions("delivery", "line_no")

@@ -35,7 +35,7 @@ class PartitionedTable:
     points to the untouched ones where they already lie. Overwriting partitions in place would
     leave a mix of old and new ones after a stop, and no way to tell which is which.
 
-    Labels that agree up to their second dash, such as the days of a month, are written to one folder
+    Labels that differ only after their last dash, such as the days of a month, are written to one folder
     and sorted. Small partitions thus share a file, and Parquet's statistics skip the unwanted ones.
     """
 
@@ -110,7 +110,7 @@ class PartitionedTable:
         ]
 
     def _period(self) -> Column:
-        return F.substring_index(self.partition, "-", 2)
+        return F.regexp_replace(self.partition, "-[^-]*$", "")
 
     def _scan(self, partitions: Mapping[str, str]) -> DataFrame:
         if not partitions:

@@ -147,7 +147,7 @@ def test_a_year_that_came_whole_is_skipped_and_impossible_periods_share_a_partit
     report = MonthlyTraffic(spark, str(tmp_path))
     report.add_load("2015", frame(spark, "flights", [flight()]))
     assert report.catch_up(frame(spark, "flights", [*dirty, flight()])) == ["2014"]
-    assert set(report.table.manifest().partitions) == {"2015-1", "other"}
+    assert set(report.table.manifest().partitions) == {"2015-1", "unknown"}
     assert_rows(report.read().select("year", "month", "flights"), [(15, 1, 1), (2014, 13, 1), (7, 0, 1), (2015, 1, 1)])
 
 
