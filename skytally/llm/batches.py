@@ -40,10 +40,14 @@ def in_slices(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
 
 
 def map_rows(function: Callable, batches: Iterable[Sequence[pa.Array]]) -> Iterator[list]:
-    """A function's result for each row of several columns, in slices that go by the size of the first."""
+    """A function's result for each row of several columns, in slices that go by the size of the first.
+
+    It gets texts as `str` or `bytes`, and lists as numpy arrays.
+    """
     for columns in batches:
         for bounds in slice_bounds(columns[0]):
-            yield list(map(function, *(column.slice(*bounds).to_pylist() for column in columns)))
+            values = (column.slice(*bounds).to_numpy(zero_copy_only=False).tolist() for column in columns)
+            yield list(map(function, *values))
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

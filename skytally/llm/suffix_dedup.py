@@ -127,7 +127,7 @@ def _search_shard(shard: pa.Table, min_bytes: int) -> pa.Table:
 def _cut_out(data: Column, runs: Column) -> Column:
     """What lies between the runs."""
 
-    def of(content: bytes, starts: list[int], ends: list[int]) -> bytes:
+    def of(content: bytes, starts: np.ndarray, ends: np.ndarray) -> bytes:
         return b"".join(content[start:end] for start, end in zip([0, *ends], [*starts, None], strict=True))
 
     @F.arrow_udf("binary")

@@ -14,21 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.llm.arrays import let
-from skytally.llm.batches import map_rows, prefer_small_batches
+from skytally.llm.batches import list_array, map_rows, prefer_small_batches
 from skytally.llm.documents import derive, valid_text
 from skytally.llm.spans import locate_all
 from skytally.llm.vocabulary import Vocabulary
 
 RULES = ("most", "first", "last")
 
-_COUNTED = pa.struct({"name": pa.string(), "start": pa.int32(), "end": pa.int32(), "n_tokens": pa.int64()})
-_COUNTS = pa.struct(
-    {"n_tokens": pa.int64(), "n_crossing": pa.int64(), "n_outside": pa.int64(), "sections": pa.list_(_COUNTED)}
-)
-_COUNTS_DDL = """struct<
-    n_tokens: long, n_crossing: long, n_outside: long,
-    sections: array<struct<name: string, start: int, end: int, n_tokens: long>>
->"""
+_COUNTS = "struct<n_tokens: long, n_crossing: long, start: array<int>, end: array<int>, counts: array<long>>"
 
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary, sections: Column, rule: str = "most") -> DataFrame:
@@ -47,23 +40,39 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, sections: Column, rule
         raise ValueError(f"rule must be one of {', '.join(RULES)}")
     prefer_small_batches(docs.sparkSession)
 
-    @F.arrow_udf(_COUNTS_DDL)
-    def attribute_tokens(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    @F.arrow_udf(_COUNTS)
+    def attribute_tokens(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         token_bytes = pc.binary_length(vocabulary.tokens).fill_null(0).to_numpy()
 
-        def of(characters: str, given: list[dict] | None) -> tuple:
+        def of(characters: str, lows: np.ndarray, highs: np.ndarray) -> tuple:
             starts, ends = _character_spans(characters, token_bytes[vocabulary.encode(vocabulary.pieces(characters))])
-            tidy = _disjoint(given or [], len(characters))
-            counts, crossing = _allocate(starts, ends, np.array([span for _, *span in tidy], int).reshape(-1, 2), rule)
-            counted = [(*section, count) for section, count in zip(tidy, counts, strict=True)]
-            return len(starts), crossing, len(starts) - sum(counts), counted
-
-        return (pa.array(counts, _COUNTS) for counts in map_rows(of, batches))
-
+            lows, highs = _disjoint(lows, highs, len(characters))
+            counts, crossing = _allocate(starts, ends, lows, highs, rule)
+            return len(starts), crossing, lows, highs, counts
+
+        for rows in map_rows(of, batches):
+            totals, crossing, *lists = zip(*rows, strict=True)
+            columns = [pa.array(totals), pa.array(crossing), *map(list_array, lists)]
+            yield pa.StructArray.from_arrays(columns, ["n_tokens", "n_crossing", "start", "end", "counts"])
+
+    def counted(found: Column) -> dict[str, Column]:
+        parts = F.arrays_zip("sections.name", found["start"], found["end"], found["counts"])
+        return {
+            "n_tokens": found["n_tokens"],
+            "n_crossing": found["n_crossing"],
+            "n_outside": F.aggregate(found["counts"], found["n_tokens"], lambda left, count: left - count),
+            "sections": parts.cast("array<struct<name: string, start: int, end: int, n_tokens: long>>"),
+        }
+
+    def by_position(given: Column) -> Column:
+        bounds = (given[name].cast("int").alias(name) for name in ("start", "end"))
+        return F.struct(*bounds, given["name"].alias("name"))
+
+    bounded = F.filter(sections, lambda given: given["start"].isNotNull() & given["end"].isNotNull())
+    ordered = F.coalesce(F.sort_array(F.transform(bounded, by_position)), F.array())
     # Spark cannot plan a Python function over nested lambdas. The generator makes them a plain column first.
-    sectioned = docs.withColumn("sections", F.explode(F.array(sections)))
-    counts = attribute_tokens(valid_text(), "sections")
-    return derive(sectioned, counts, lambda found: {field.name: found[field.name] for field in _COUNTS})
+    sectioned = docs.withColumn("sections", F.explode(F.array(ordered)))
+    return derive(sectioned, attribute_tokens(valid_text(), "sections.start", "sections.end"), counted)
 
 
 def section(name: Column, start: Column, end: Column) -> Column:
@@ -104,29 +113,31 @@ def _character_spans(characters: str, token_bytes: np.ndarray) -> tuple[np.ndarr
     return begun[byte_ends - token_bytes] - 1, begun[byte_ends - 1]
 
 
-def _disjoint(sections: list[dict | None], length: int) -> list[tuple[str | None, int, int]]:
-    bounded = [given for given in sections if given and given["start"] is not None and given["end"] is not None]
-    tidy, reached = [], 0
-    for given in sorted(bounded, key=lambda given: (given["start"], given["end"])):
-        start = min(max(given["start"], reached), length)
-        reached = min(max(given["end"], start), length)
-        tidy.append((given["name"], start, reached))
-    return tidy
+def _disjoint(lows: np.ndarray, highs: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cut sorted sections to the text, and each to what the earlier ones have left."""
+    bounds = np.maximum.accumulate(np.column_stack([lows, highs]).ravel()).clip(0, length)
+    return bounds[::2], bounds[1::2]
 
 
-def _allocate(starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray, rule: str) -> tuple[list[int], int]:
-    """The number of tokens of each section, and of those that touch several. Both sides are sorted intervals."""
-    lows, highs = bounds.T
+def _allocate(
+    starts: np.ndarray, ends: np.ndarray, lows: np.ndarray, highs: np.ndarray, rule: str
+) -> tuple[np.ndarray, int]:
+    """The number of tokens of each section, and of those that touch several.
+
+    Both sides are sorted intervals, so a section touches one range of tokens. Only the two at its
+    ends can touch another section too, and are contested.
+    """
     firsts = np.searchsorted(ends, lows, "right")
     touched = np.where(highs > lows, np.searchsorted(starts, highs) - firsts, 0)
-    owners = np.repeat(np.arange(len(bounds)), touched)
-    tokens = np.arange(len(owners)) + (firsts - np.cumsum(touched) + touched)[owners]
+    with_first, with_last = np.flatnonzero(touched), np.flatnonzero(touched > 1)
+    owners = np.concatenate([with_first, with_last])
+    tokens = np.concatenate([firsts[with_first], (firsts + touched - 1)[with_last]])
 
     if rule == "most":
         preference = np.maximum(starts[tokens], lows[owners]) - np.minimum(ends[tokens], highs[owners])
     else:
         preference = owners if rule == "first" else -owners
-    order = np.lexsort((preference, tokens))
+    order = np.lexsort((owners, preference, tokens))
     wins = np.diff(tokens[order], prepend=-1) != 0
-    counts = np.bincount(owners[order][wins], minlength=len(bounds))
-    return counts.tolist(), np.count_nonzero(wins[:-1] & ~wins[1:])
+    lost = np.bincount(owners[order][~wins], minlength=len(lows))
+    return touched - lost, int(np.count_nonzero(wins[:-1] & ~wins[1:]))
