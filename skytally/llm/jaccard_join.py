@@ -141,7 +141,7 @@ def _connect(sets: DataFrame, least: Fraction, keep: Keep) -> DataFrame:
             break
         is_last = partners <= 2 * quota
         probes = entries.where("outside") if is_last else _pivots(entries, quota)
-        candidates = _expand(_filter_pairs(keep(probes), entries, least, keep), members, is_last, keep)
+        candidates = _expand(_filter_pairs(probes, entries, least, keep), members, is_last, keep)
         members = merge_components(members, keep(_verify(candidates, sets, least)), keep)
         if is_last:
             break
@@ -153,7 +153,8 @@ def _group_by_prefix(sets: DataFrame, least: Fraction, keep: Keep) -> tuple[Data
 
     Shingles that no other set has come first in a prefix and match nothing, so only their number
     matters. Of shingles with exactly the same groups only the first is posted, which admits all
-    pairs that the others would.
+    pairs that the others would. A posting is `early` if enough is left to link with a set of the same
+    size. The smaller set of a link has an early one, so two late postings need never meet.
     """
     overlap = F.floor((F.col("size").cast("long") * least.numerator + least.denominator - 1) / least.denominator)
     possible = sets.withColumn("rest", F.size("shared")).where(F.col("rest") >= overlap)
@@ -163,9 +164,12 @@ def _group_by_prefix(sets: DataFrame, least: Fraction, keep: Keep) -> tuple[Data
     members = prefixed.join(groups, ["size", "rest", "prefix"]).select("set", "group", F.col("set").alias("component"))
 
     placed = groups.select("group", "size", "rest", F.posexplode("prefix").alias("place", "token"))
-    lists = placed.groupBy("token").agg(F.min("group").alias("head"), F.bit_xor(F.xxhash64("group")).alias("all"))
+    placed = placed.withColumn("rest", F.col("rest") - F.col("place"))
+    placed = placed.withColumn("early", _reaches(F.col("rest"), 2 * F.col("size") - F.col("rest"), least))
+    identity = F.min("group").alias("head"), F.bit_xor(F.xxhash64("group")).alias("all")
+    lists = placed.groupBy("token").agg(*identity, F.bool_or("early").alias("early")).where("early")
     firsts = keep(lists.groupBy("head", "all").agg(F.min("token")["shingle"].alias("shingle")).select("shingle"))
-    postings = placed.select("token.shingle", "group", "size", (F.col("rest") - F.col("place")).alias("rest"))
+    postings = placed.select("token.shingle", "group", "size", "rest", "early")
     return keep(members), keep(postings.join(sized(firsts), "shingle", "semi"))
 
 
@@ -203,10 +207,12 @@ def _pivots(entries: DataFrame, quota: int) -> DataFrame:
 
 def _filter_pairs(probes: DataFrame, entries: DataFrame, least: Fraction, keep: Keep) -> DataFrame:
     """The pairs of units under one shingle that may be apart, and have enough shingles left to link."""
-    others = entries.select("shingle", *_as_other("group", "label", "size", "rest"))
+    others = entries.select("shingle", *_as_other("early", "group", "label", "size", "rest"))
+    wanted = F.when(F.col("early"), F.lit([True, False])).otherwise(F.lit([True]))
+    probes = keep(probes.withColumn("other_early", F.explode(wanted)))
     most = F.least("rest", "other_rest")
     apart = (F.col("label") != F.col("other_label")) | (F.col("label") < 0)
-    pairs = others.join(sized(probes), "shingle")
+    pairs = others.join(sized(probes), ["shingle", "other_early"])
     pairs = pairs.where(apart & _reaches(most, F.col("size") + F.col("other_size") - most, least))
     return keep(pairs.select("group", "label", "speaker", "other_group", "other_label").distinct())
 

@@ -61,6 +61,12 @@ def test_excerpts_that_make_useless_pivots_do_not_lead_to_all_pairs(spark, verif
     assert sum(verified) < 30 * len(family)
 
 
+def test_pages_of_one_template_that_just_miss_the_threshold_are_never_paired(spark, verified):
+    pages = [f"{numbered('w', 0, 89)} {numbered(f'p{number}-', 0, 15)}" for number in range(500)]
+    assert [row["component_id"] for row in by_id(find_near_copies(documents(spark, pages)))] == list(range(500))
+    assert verified == []
+
+
 def test_a_large_family_of_near_copies_takes_linear_work(spark, verified):
     words = numbered("w", 0, 150).split()
     family = [" ".join([*words[: number % 150], f"edit{number}", *words[number % 150 + 1 :]]) for number in range(1500)]
