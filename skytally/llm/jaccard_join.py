@@ -142,7 +142,7 @@ def _connect(sets: DataFrame, least: Fraction, keep: Keep) -> DataFrame:
         is_last = partners <= 2 * quota
         probes = entries.where("outside") if is_last else _pivots(entries, quota)
         candidates = _expand(_filter_pairs(probes, entries, least, keep), members, is_last, keep)
-        members = merge_components(members, keep(_verify(candidates, sets, least)), keep)
+        members = merge_components(members, _verify(candidates, sets, least, keep), keep)
         if is_last:
             break
     return members.select("set", "component")
@@ -229,13 +229,15 @@ def _expand(unit_pairs: DataFrame, members: DataFrame, fully: bool, keep: Keep)
     return keep(ordered.distinct())
 
 
-def _verify(candidates: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
+def _verify(candidates: DataFrame, sets: DataFrame, least: Fraction, keep: Keep) -> DataFrame:
     """The components, `left` and `right`, of the candidates that are similar enough."""
-    own = sets.select("set", "size", F.col("shared.shingle").alias("shingles")).hint("merge")
+    involved = keep(candidates.select(F.explode(F.array("set", "other_set")).alias("set")))
+    needed = sets.join(sized(involved), "set", "semi")
+    own = keep(needed.select("set", "size", F.col("shared.shingle").alias("shingles"))).hint("merge")
     pairs = candidates.join(own, "set").join(own.select(*_as_other(*own.columns)), "other_set")
     common = F.size(F.array_intersect("shingles", "other_shingles"))
     similar = _reaches(common, F.col("size") + F.col("other_size"), least / (1 + least))
-    return pairs.where(similar).select("left", "right")
+    return keep(pairs.where(similar).select("left", "right"))
 
 
 def _as_other(*names: str) -> list[Column]:
