@@ -32,6 +32,9 @@ _KIND_OF_BYTE = np.array(
 # Shares are taken as if a text had so many more plain words or lines; a short text says little.
 _EXTRA_WORDS, _EXTRA_LINES = 4, 4
 
+# A few trusted texts resemble little but themselves. With this many, the estimated bad share counts half.
+_HALF_EVIDENCE = 10
+
 _SCORE_BINS = 1000
 _STEPS = 600
 
@@ -129,7 +132,8 @@ def _estimate_prior(corpus: DataFrame, ranking: QualityModel) -> float:
     trusted_share, corpus_share = trusted[reached] / trusted[-1], everything[reached] / everything[-1]
     doubt = sum(math.sqrt(math.log(40) / (2 * count[-1])) for count in (trusted, everything))
     best = np.argmin((corpus_share + doubt) / trusted_share)
-    return min(float(corpus_share[best] / trusted_share[best]), 1.0)
+    bad_share = max(1 - corpus_share[best] / trusted_share[best], 0)
+    return float(1 - bad_share * trusted[-1] / (trusted[-1] + _HALF_EVIDENCE))
 
 
 def _minimise_risk(good: np.ndarray, mixed: np.ndarray, prior: float, penalty: float) -> QualityModel:
