@@ -53,8 +53,11 @@ def lower_ascii(value: Column) -> Column:
 
 
 def key_columns() -> list[Column]:
-    """Two longs, never null, that tell documents apart even where `doc_id` is null or repeated."""
-    return [F.coalesce(doc_id(), F.xxhash64(text())).alias("id"), F.crc32(text().cast("binary")).alias("tag")]
+    """Two longs, never null, that tell documents apart even where `doc_id` is null or repeated.
+
+    The tag has a full 64 bits, because one placeholder id may stand on millions of different texts.
+    """
+    return [F.coalesce(doc_id(), F.xxhash64(text())).alias("id"), F.xxhash64(F.lit("tag"), text()).alias("tag")]
 
 
 def spare_name(rows: DataFrame, name: str) -> str:

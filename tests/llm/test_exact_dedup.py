@@ -63,3 +63,10 @@ def test_exactly_one_row_of_each_group_stays(spark):
     kept = [tuple(row.values()) for row in by_id(drop_exact_copies(table(spark, TIES)))]
     assert [row[0] for row in kept] == [2, 4, 5, 5, None]
     assert set(kept) <= set(TIES)
+
+
+def test_texts_under_one_id_stay_apart_although_a_short_checksum_takes_them_as_equal(spark):
+    # The two words have the same length and the same CRC-32.
+    rows = [(1, "plumless", "web"), (1, "buckeroo", "web"), (2, "plumless", "web")]
+    found = find_exact_copies(table(spark, rows)).select("doc_id", "text", "keep_id", "group_size")
+    assert_rows(found, [(1, "plumless", 2, 2), (1, "buckeroo", 1, 1), (2, "plumless", 2, 2)])
