@@ -5,10 +5,10 @@ few, their prefix. Sets with the same size and prefix pass or fail every filter
 collapsed into one group; pairs of groups are filtered, and only the remaining ones are expanded to
 their members and verified (Bouros, Ge and Mamoulis, "Spatio-Textual Similarity Joins", 2012).
 
-The result is the connected components, so a pair that is already connected needs no verifying. The
-groups under each prefix shingle are first compared with one pivot and then with ever more, which
-connects a family of near copies in linear work. The last pass verifies every candidate pair that is
-still apart.
+`find_links` verifies every candidate. Where only the connected components are wanted, a pair that is
+already connected needs no verifying. The groups under each prefix shingle are then first compared
+with one pivot and later with ever more, which connects a family of near copies in linear work. The
+last pass verifies every candidate pair that is still apart.
 
 Shingles are compared by 64-bit hashes, and equal sets are recognised by their size and one more.
 """
@@ -16,6 +16,7 @@ Shingles are compared by 64-bit hashes, and equal sets are recognised by their s
 import math
 from fractions import Fraction
 from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,13 @@ _SET = ["digest", "size"]
 _PIVOT_GROWTH = 8
 
 
+class Links(NamedTuple):
+    """The `pairs` of similar classes of equal sets, and the documents that are their `members`."""
+
+    pairs: DataFrame
+    members: DataFrame
+
+
 def find_near_copies(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """Add `n_shingles` and `component_id`, the smallest `doc_id` that a document reaches by links.
 
@@ -61,12 +69,51 @@ def drop_near_copies(docs: DataFrame, width: int = 5, threshold: float = 0.8) ->
     return kept.drop(name)
 
 
-def _families(docs: DataFrame, width: int, threshold: float) -> DataFrame:
-    """Each distinct document's `rows`, the `size` of its set, and the `first` document of its component."""
+def find_links(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> Links:
+    """Every link of `find_near_copies`, stated once between the classes of documents with equal sets.
+
+    `members` is `docs` with `class_id`, `n_shingles` and `n_links`, the number of other rows that a row
+    links with, its own copies included. `pairs` has `class_id` and `other_class_id`, the smallest id in
+    each as `doc_id` and `other_doc_id`, and the sizes `n_common` and `n_union`. Wordless rows form one
+    class without links, and a class of only null ids has a null `doc_id`.
+
+    Copies add no pairs, but n different texts that are all alike have n (n - 1) / 2 links. To group
+    or drop such texts, use `find_near_copies`, which does not list them.
+    """
+    texts, least = _prepare(docs, width, threshold)
+    with workspace(docs.sparkSession) as keep:
+        documents, hopeful = _screen(texts, width, least, keep)
+        sets = _shared_shingles(texts, hopeful, width, keep)
+        similar = _similar(_all_candidates(sets, least, keep), sets, least, keep)
+
+        documents = documents.withColumn("class_id", F.xxhash64(*_SET))
+        classes = documents.groupBy("class_id", *_SET).agg(F.min("doc_id").alias("doc_id"), F.sum("rows").alias("rows"))
+        named = sized(keep(classes.join(hopeful, _SET).select("set", "class_id", "doc_id", "rows")))
+        pairs = keep(similar.select("set", "other_set", "n_common", "n_union")).join(named, "set")
+        pairs = keep_as_table(pairs.join(named.select(*_as_other(*named.columns)), "other_set"))
+
+        ends = F.stack(F.lit(2), "class_id", "other_rows", "other_class_id", "rows").alias("class_id", "rows")
+        partners = pairs.select(ends).union(classes.where("size > 0").select("class_id", F.col("rows") - 1))
+        counts = partners.groupBy("class_id").agg(F.sum("rows").alias("n_links"))
+        facts = documents.join(sized(keep(counts)), "class_id", "left").fillna({"n_links": 0})
+        facts = keep_as_table(facts.select(*KEY, "class_id", F.col("size").cast("long").alias("n_shingles"), "n_links"))
+    return Links(
+        pairs.select("class_id", "other_class_id", "doc_id", "other_doc_id", "n_common", "n_union"),
+        attach(docs, sized(facts), lambda found: {name: found[name] for name in ("class_id", "n_shingles", "n_links")}),
+    )
+
+
+def _prepare(docs: DataFrame, width: int, threshold: float) -> tuple[DataFrame, Fraction]:
+    """The keyed texts, and the threshold as an exact fraction."""
     if not (0 < threshold <= 1 and width >= 1):
         raise ValueError("threshold must be above 0 and at most 1, and width at least 1")
-    least = Fraction(threshold).limit_denominator(1_000_000)
     texts = docs.select(*key_columns(), doc_id().alias("doc_id"), text().alias("text"))
+    return texts, Fraction(threshold).limit_denominator(1_000_000)
+
+
+def _families(docs: DataFrame, width: int, threshold: float) -> DataFrame:
+    """Each distinct document's `rows`, the `size` of its set, and the `first` document of its component."""
+    texts, least = _prepare(docs, width, threshold)
     with workspace(docs.sparkSession) as keep:
         documents, hopeful = _screen(texts, width, least, keep)
         sets = _shared_shingles(texts, hopeful, width, keep)
@@ -148,6 +195,13 @@ def _connect(sets: DataFrame, least: Fraction, keep: Keep) -> DataFrame:
     return members.select("set", "component")
 
 
+def _all_candidates(sets: DataFrame, least: Fraction, keep: Keep) -> DataFrame:
+    """The pairs of sets whose groups pass the filters, with every group as one unit of unconnected sets."""
+    members, postings = _group_by_prefix(sets, least, keep)
+    entries = postings.withColumns({"label": F.lit(-1), "speaker": F.col("group")})
+    return _expand(_filter_pairs(entries, entries, least, keep), members.withColumn("label", F.lit(-1)), True, keep)
+
+
 def _group_by_prefix(sets: DataFrame, least: Fraction, keep: Keep) -> tuple[DataFrame, DataFrame]:
     """The `group` of each set, and the groups' postings: `shingle`, `size`, and the `rest` of the set from there.
 
@@ -231,13 +285,19 @@ def _expand(unit_pairs: DataFrame, members: DataFrame, fully: bool, keep: Keep)
 
 def _verify(candidates: DataFrame, sets: DataFrame, least: Fraction, keep: Keep) -> DataFrame:
     """The components, `left` and `right`, of the candidates that are similar enough."""
+    return keep(_similar(candidates, sets, least, keep).select("left", "right"))
+
+
+def _similar(candidates: DataFrame, sets: DataFrame, least: Fraction, keep: Keep) -> DataFrame:
+    """The candidates that reach the threshold, with `n_common` and `n_union`."""
     involved = keep(candidates.select(F.explode(F.array("set", "other_set")).alias("set")))
     needed = sets.join(sized(involved), "set", "semi")
     own = keep(needed.select("set", "size", F.col("shared.shingle").alias("shingles"))).hint("merge")
     pairs = candidates.join(own, "set").join(own.select(*_as_other(*own.columns)), "other_set")
     common = F.size(F.array_intersect("shingles", "other_shingles"))
-    similar = _reaches(common, F.col("size") + F.col("other_size"), least / (1 + least))
-    return keep(pairs.where(similar).select("left", "right"))
+    both = F.col("size").cast("long") + F.col("other_size")
+    similar = pairs.where(_reaches(common, both, least / (1 + least)))
+    return similar.withColumns({"n_common": common.cast("long"), "n_union": both - common})
 
 
 def _as_other(*names: str) -> list[Column]:

@@ -66,11 +66,14 @@ def statistics(text: Text) -> tuple[int, int, int, int, int]:
     return len(own), sum(map(len, own)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
+def shingles(text: Text, width: int) -> set[str]:
+    own = words(lower(text))
+    return {" ".join(own[at : at + width]) for at in range(max(len(own) - width + 1, bool(own)))}
+
+
 def components(texts: Sequence[Text], width: int = 5, threshold: Fraction = Fraction(4, 5)) -> list[tuple[int, int]]:
     """Each text's number of shingles and the smallest position that it is connected to, from all pairs."""
-    sets = []
-    for own in map(words, map(lower, texts)):
-        sets.append({" ".join(own[at : at + width]) for at in range(max(len(own) - width + 1, bool(own)))})
+    sets = [shingles(text, width) for text in texts]
     labels = list(range(len(texts)))
     for (one, first), (other, second) in combinations(enumerate(sets), 2):
         if (common := len(first & second)) and common >= threshold * (len(first) + len(second) - common):

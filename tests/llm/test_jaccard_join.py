@@ -2,12 +2,13 @@
 
 import random
 from fractions import Fraction
+from itertools import combinations
 
 import pytest
 
 from skytally.llm import jaccard_join
 from skytally.llm.components import merge_components
-from skytally.llm.jaccard_join import drop_near_copies, find_near_copies
+from skytally.llm.jaccard_join import drop_near_copies, find_links, find_near_copies
 from skytally.llm.steps import workspace
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, table
@@ -83,6 +84,41 @@ def test_one_row_of_each_component_stays(spark):
     assert_rows(drop_near_copies(table(spark, staying + going)), staying)
 
 
+def test_every_link_is_listed_once_between_classes_and_counted_for_every_row(spark):
+    chance = random.Random(5)
+    rarity = [1 / rank for rank in range(1, 15)]
+    texts = [" ".join(chance.choices("abcdefghijklmn", rarity, k=chance.randint(6, 22))) for _ in range(150)]
+    texts += [*texts[:20], *ODD_TEXTS, *ODD_TEXTS]
+    sets = [brute_force.shingles(text, 1) for text in texts]
+    links = {
+        (one, other): (len(first & second), len(first | second))
+        for (one, first), (other, second) in combinations(enumerate(sets), 2)
+        if first and 5 * len(first & second) >= 4 * len(first | second)
+    }
+    firsts = set(map(sets.index, sets))
+    between_classes = [(*pair, *sizes) for pair, sizes in links.items() if firsts.issuperset(pair)]
+    assert 50 < len(between_classes) < len(links)
+
+    pairs, members = map(by_id, find_links(documents(spark, texts), width=1))
+    assert [row["n_links"] for row in members] == [sum(at in pair for pair in links) for at in range(len(texts))]
+    assert [row["n_shingles"] for row in members] == list(map(len, sets))
+    listed = [(*sorted((row["doc_id"], row["other_doc_id"])), row["n_common"], row["n_union"]) for row in pairs]
+    assert sorted(listed) == between_classes
+    for side in ("", "other_"):
+        assert all(row[f"{side}class_id"] == members[row[f"{side}doc_id"]]["class_id"] for row in pairs)
+
+
+def test_links_of_repeated_rows_and_null_ids_replace_a_clashing_column(spark):
+    rows = [(1, prose(1), "a"), (1, prose(1), "a"), (2, None, "b"), (None, f"{prose(1)} more", None)]
+    pairs, members = map(by_id, find_links(table(spark, rows).selectExpr("*", "'x' AS n_links")))
+    assert [row["n_links"] for row in members] == [2, 2, 0, 2]
+    assert [{row["doc_id"], row["other_doc_id"]} for row in pairs] == [{1, None}]
+
+
+def test_no_rows_have_no_links(spark):
+    assert list(map(by_id, find_links(table(spark, [])))) == [[], []]
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     order = random.Random(3).sample(range(60), 60)
     links = [*zip(order, order[1:]), *((130, leaf) for leaf in range(100, 130))]
