@@ -122,8 +122,12 @@ def _round(units: DataFrame, seed: int, fan_in: int, keep: Keep) -> DataFrame:
 
 
 def _pivot(node: pa.Table) -> pa.Table:
-    """Exchange `mass` between the units of one node until all but one hold none or all of their `words`."""
-    node = node.sort_by([(name, "ascending") for name in ("draw", *KEY)])
+    """Exchange `mass` between the units of one node until all but one hold none or all of their `words`.
+
+    Any order keeps the expectations. Going from long to short lets the long units settle each other,
+    so the residual tends to be short, and every range of lengths gets its share of the copies.
+    """
+    node = node.sort_by([("words", "descending"), *((name, "ascending") for name in ("draw", *KEY))])
     mass, words = node["mass"].to_pylist(), node["words"].to_pylist()
     chance = random.Random(node["draw"][0].as_py()).random
     held = None

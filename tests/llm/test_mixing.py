@@ -44,7 +44,17 @@ def test_pivoting_keeps_the_total_and_every_expectation():
     outcomes = []
     for seed in range(4000):
         node = pa.table({"draw": np.arange(5) + 5 * seed, "id": words, "tag": words, "words": words, "mass": mass})
-        outcomes.append(_pivot(node)["mass"].to_numpy())
+        outcomes.append(_pivot(node).sort_by("draw")["mass"].to_numpy())
         assert outcomes[-1].sum() == pytest.approx(mass.sum())
         assert np.count_nonzero((outcomes[-1] > 0) & (outcomes[-1] < words)) <= 1
     assert np.mean(outcomes, axis=0) / words == pytest.approx(mass / words, abs=0.03)
+
+
+def test_long_documents_settle_each_other_and_leave_a_short_residual():
+    words = np.array([10, 1000] * 20)
+    residuals = []
+    for seed in range(200):
+        draws = np.random.default_rng(seed).integers(1 << 62, size=len(words))
+        node = _pivot(pa.table({"draw": draws, "id": draws, "tag": draws, "words": words, "mass": words / 2}))
+        residuals += [unit["words"] for unit in node.to_pylist() if 0 < unit["mass"] < unit["words"]]
+    assert 1000 not in residuals
