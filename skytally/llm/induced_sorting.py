@@ -5,8 +5,13 @@ Kärkkäinen, Manzini and Puglisi, "Permuted Longest-Common-Prefix Array" (2009)
 of small integers that ends with its only 0.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 
+# One wave of array operations takes about as long as stepping through this many suffixes.
+_WAVE_COST = 100
+
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
     """The starts of all suffixes in their order, in linear time."""
@@ -50,35 +55,63 @@ def _is_smaller(symbols: np.ndarray) -> np.ndarray:
     return np.repeat(steps[run_ends] > 0, np.diff(run_ends, prepend=-1))
 
 
-def _inducer(symbols: np.ndarray, smaller: np.ndarray):
+def _inducer(symbols: np.ndarray, smaller: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
     """A function from the leftmost-smaller suffixes, in order, to the order that they induce on all suffixes."""
     counts = np.bincount(symbols)
     bucket_ends = np.cumsum(counts)
+    symbols = symbols.astype(np.min_scalar_type(len(counts)))
     # The symbol before each suffix, if that starts a suffix of the kind; else 0. Suffix 0 doubles as an empty slot.
-    larger_before = np.roll(np.where(smaller, 0, symbols), 1).tolist()
-    smaller_before = np.roll(np.where(smaller, symbols, 0), 1).tolist()
+    larger_before, smaller_before = np.roll(symbols * ~smaller, 1), np.roll(symbols * smaller, 1)
+    sweep = _sweep_in_waves if _most_waves(symbols) * _WAVE_COST < len(symbols) else _sweep
 
     def induce(seeds: np.ndarray) -> np.ndarray:
         order = np.zeros(len(symbols), np.int64)
-        slots, tails = memoryview(order), bucket_ends.tolist()
-        for seed, symbol in zip(seeds[::-1].tolist(), symbols[seeds[::-1]].tolist(), strict=True):
-            tails[symbol] = slot = tails[symbol] - 1
-            slots[slot] = seed
-        heads = (bucket_ends - counts - 1).tolist()
-        for suffix in slots:
-            if symbol := larger_before[suffix]:
-                heads[symbol] = slot = heads[symbol] + 1
-                slots[slot] = suffix - 1
-        tails = bucket_ends.tolist()
-        for suffix in slots[::-1]:
-            if symbol := smaller_before[suffix]:
-                tails[symbol] = slot = tails[symbol] - 1
-                slots[slot] = suffix - 1
+        _append(order[::-1], len(symbols) - bucket_ends, seeds[::-1], symbols[seeds[::-1]])
+        sweep(order, bucket_ends - counts, larger_before)
+        sweep(order[::-1], len(symbols) - bucket_ends, smaller_before)
         return order
 
     return induce
 
 
+def _sweep(order: np.ndarray, free: np.ndarray, before: np.ndarray) -> None:
+    """Go through `order`, and put each suffix's predecessor in the next `free` slot of the bucket `before` it."""
+    slots, heads, buckets = memoryview(order), (free - 1).tolist(), memoryview(before)
+    for suffix in slots:
+        if bucket := buckets[suffix]:
+            heads[bucket] = slot = heads[bucket] + 1
+            slots[slot] = suffix - 1
+
+
+def _sweep_in_waves(order: np.ndarray, free: np.ndarray, before: np.ndarray) -> None:
+    """Like `_sweep`, but all suffixes up to the first slot that is still to be filled are taken at once."""
+    arrivals = np.bincount(before, minlength=len(free))
+    arrivals[0] = 0
+    full, done = free + arrivals, 0
+    for bucket in sorted(np.flatnonzero(arrivals), key=free.item):
+        while free[bucket] < full[bucket]:
+            wave, done = order[done : free[bucket]], free[bucket]
+            buckets = before[wave]
+            inducing = np.flatnonzero(buckets > 0)
+            _append(order, free, wave[inducing] - 1, buckets[inducing])
+
+
+def _append(order: np.ndarray, free: np.ndarray, suffixes: np.ndarray, buckets: np.ndarray) -> None:
+    """Put suffixes, in their order, in the `free` slots of their `buckets`."""
+    counts = np.bincount(buckets, minlength=len(free))
+    free += counts
+    slots = np.repeat(free - np.cumsum(counts), counts) + np.arange(len(suffixes))
+    order[slots] = suffixes[np.argsort(buckets, kind="stable")]
+
+
+def _most_waves(symbols: np.ndarray) -> int:
+    """A bucket fills in at most as many waves as the longest run of its symbol is long."""
+    run_ends = np.flatnonzero(symbols[1:] != symbols[:-1])
+    longest = np.zeros(int(symbols.max()) + 1, np.int64)
+    np.maximum.at(longest, symbols[run_ends], np.diff(run_ends, prepend=-1))
+    return longest.sum()
+
+
 def _name_substrings(symbols: np.ndarray, seeds: np.ndarray, order: np.ndarray) -> np.ndarray:
     """The rank of each substring from one seed to the next, given their `order`. Equal ones share a rank."""
     starts, lengths = seeds[order], np.diff(seeds, append=seeds[-1])[order] + 1
