@@ -12,7 +12,11 @@ from skytally.session import side_session
 from skytally.sources.shared import checkpoint
 
 # With these settings, every file is a task of its own and is not split.
-_FILE_PER_TASK = {"spark.sql.files.maxPartitionBytes": "256g", "spark.sql.files.openCostInBytes": "256g"}
+_FILE_PER_TASK = {
+    "spark.sql.files.maxPartitionBytes": "256g",
+    "spark.sql.files.openCostInBytes": "256g",
+    "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+}
 
 
 def read_csv(spark: SparkSession, pattern: str, **options: str) -> DataFrame:
@@ -54,7 +58,8 @@ def read_csv_by_header(
 
     A column takes the field that the file's own header names so in upper case, the first if there
     are two. It is null if that field is empty or absent. Other fields and blank lines are dropped.
-    `name_of` derives `file_name` from the file's URI. A header that is not UTF-8 text fails the job.
+    `name_of` derives `file_name` from the file's URI. A header that is not UTF-8 text fails the job,
+    and so do the rows of a file whose header was not read.
 
     Spark's reader binds all files to one column order. So the fields are parsed by position, in one
     splittable scan whatever the number of layouts, and picked by joining each file's layout. Spark
@@ -71,8 +76,12 @@ def read_csv_by_header(
     # With a column to prune, the parser pads short lines instead of handling an exception for each.
     rows = _csv_reader(spark).schema(ddl(dict.fromkeys([*fields, "unused"], "string"))).csv(pattern)
     records = rows.select(F.col("_metadata.file_path").alias("path"), F.array(*fields).alias("fields"))
-    picked = (f"get(fields, at_{name}) AS {name}" for name in columns)
-    return records.join(broadcast_if_small(layouts), "path").selectExpr("file_name", *picked)
+    joined = records.join(broadcast_if_small(layouts).withColumn("has_header", F.lit(True)), "path", "left")
+    picked = {"file_name": F.col("file_name")} | {name: F.get("fields", f"at_{name}") for name in columns}
+
+    # Every column is checked too, because Spark may apply a caller's filter before this one.
+    checked = F.coalesce("has_header", F.raise_error(F.format_string("the header of %s was not read", "path")))
+    return joined.where(checked).select(*(F.when(checked, value).alias(name) for name, value in picked.items()))
 
 
 def _reader(spark: SparkSession) -> DataFrameReader:
@@ -87,13 +96,21 @@ def _first_lines(spark: SparkSession, pattern: str) -> DataFrame:
     """`path` and first non-blank `line` of every file that has one.
 
     The files are opened by Spark's own reader, with its codecs and credentials, and closed after that line.
+    Where files share a task after all, as on a platform that fixes the split size, those that were
+    passed over are read to the end of their first block.
     """
     line, path = F.col("value"), F.col("_metadata.file_path")
     lines = _reader(side_session(spark, _FILE_PER_TASK)).text(pattern)
     opening = lines.where((F.col("_metadata.file_block_start") == 0) & line.rlike(r"[^\x00- ]"))
+    opening = opening.select(path.alias("path"), line)
+    firsts = checkpoint(_first_of_each_task(opening))
+    if firsts.count() < len(lines.inputFiles()):
+        found = [row.path for row in firsts.select("path").collect()]
+        rest = opening.where(~F.col("path").isin(found)).withColumn("order", F.monotonically_increasing_id())
+        firsts = firsts.union(rest.groupBy("path").agg(F.min_by(line, "order")))
     error = F.raise_error(F.format_string("the header of %s is not UTF-8 text", "path"))
     checked = F.when(F.is_valid_utf8(line) & ~line.contains("\0"), line).otherwise(error)
-    return _first_of_each_task(opening.select(path.alias("path"), line)).select("path", checked.alias("line"))
+    return firsts.select("path", checked.alias("line"))
 
 
 def _first_of_each_task(rows: DataFrame) -> DataFrame:

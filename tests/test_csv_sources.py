@@ -69,6 +69,29 @@ def test_a_large_file_is_read_in_splits(spark, tmp_path, folder):
         assert_rows(rows, [("large.csv", "2015", str(n)) for n in range(3000)])
 
 
+@pytest.mark.parametrize("settings_are_fixed", [False, True])
+def test_no_file_is_lost_where_there_are_fewer_tasks_than_files(spark, tmp_path, monkeypatch, settings_are_fixed):
+    if settings_are_fixed:
+        monkeypatch.setattr("skytally.sources.csv_files._FILE_PER_TASK", {})
+    for n in range(6):
+        (tmp_path / f"{n}.csv").write_text(f"MONTH,YEAR\n{n},2015\n" if n % 2 else f"YEAR,MONTH\n2015,{n}\n")
+    with settings(spark, {"spark.sql.files.maxPartitionNum": "2"}):
+        rows = read_csv_by_header(spark, str(tmp_path), ["year", "month"])
+        assert_rows(rows, [(f"{n}.csv", "2015", str(n)) for n in range(6)])
+
+
+def test_a_file_that_arrives_after_the_headers_were_listed_fails_the_job(spark, tmp_path):
+    def deliver_another(path):
+        (tmp_path / "late.csv").write_text("YEAR\n2016\n")
+        return path
+
+    (tmp_path / "early.csv").write_text("YEAR\n2015\n")
+    rows = read_csv_by_header(spark, str(tmp_path), ["year"], name_of=deliver_another)
+    for action in (rows.collect, rows.count, rows.where("year = '2016'").collect):
+        with pytest.raises(Exception, match="late.csv was not read"):
+            action()
+
+
 def test_every_codec_gives_the_same_rows(spark, tmp_path):
     codecs = ("none", "gzip", "bzip2", "deflate", "snappy", "lz4")
     for codec in codecs:
