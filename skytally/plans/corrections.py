@@ -62,7 +62,7 @@ class CorrectedFlights:
         corrected = F.col("update_id").isNotNull()
         original, keys = stored.where(~corrected), winners.select(*FLIGHT_SORT_KEY)
         if fits_broadcast(keys):
-            # The flights go from their old files to their new ones without a shuffle.
+            # The flights go from their old files to their new ones without a shuffle or a sort.
             untouched = original.join(F.broadcast(keys), keys.columns, "anti")
         else:
             untouched = self.table.gathered(original.join(keys, keys.columns, "anti"))
