cancellation_rebooking: shuffle each flight once

Symptom: The query shuffled 335 MB to process 0.05 GB of flights.
Evidence: Every flight moved twice, 94 MB to merge its copies and 176 MB to order its route's day; a row per route and day then moved twice more at 31 MB each.
Fix: Copies are merged inside one shuffle by route and planned day, sized by a counting scan that also finds hot flight keys. Only cancellations and flights that left on another day are regrouped, and only days with a cancellation are joined.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 595 -> 538 s, shuffle 2.97 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.73 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 470 -> 369 MB; at 6 GB of input CPU 2000 -> 1634 s, shuffle 16.98 -> 5.82 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 3.39 GB, longest task 24 -> 10 s, peak JVM execution memory of a task 772 -> 570 MB; with hot keys, at 1 GB of input CPU 527 -> 560 s, shuffle 2.96 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.72 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 470 -> 369 MB.

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from skytally.functions.flights import all_known, is_cancelled
 from skytally.functions.times import minutes
-from skytally.schemas import FLIGHT_KEY, ROUTE
+from skytally.operators.repeats import merge_copies_by_day
+from skytally.schemas import FLIGHT_KEY, FLIGHT_SORT_KEY, ROUTE
 from skytally.sources.shared import keep_as_table
 
 _FLIGHT = (*FLIGHT_KEY, *ROUTE)
@@ -21,25 +22,23 @@ def cancellation_rebooking(flights: DataFrame) -> DataFrame:
     `next_flight_number`, `next_departure` and the whole `wait_minutes` are null.
 
     This is an as-of join that never holds a whole route in one task: flights are ordered within a
-    route's day, and a day without a later flight takes the first of the days that follow.
+    route's planned day, those that left on another day are then compared with that day's
+    cancellations, and a day without a later flight takes the first of the days that follow.
     """
-    distinct = flights.where(all_known(_FLIGHT)).groupBy(*_FLIGHT)
-    distinct = distinct.agg(F.bool_or(is_cancelled()).alias("cancelled"), F.max("departure_delay").alias("delay"))
-    cancelled, planned = F.col("cancelled"), F.col("scheduled_departure")
-    moment = F.when(cancelled, planned).otherwise(planned + minutes(F.col("delay")))
-    timed = distinct.withColumns({"moment": moment, "day": moment.cast("date")}).where(F.col("moment").isNotNull())
+    marked = keep_as_table(_mark_within_planned_days(flights))
 
     backwards = Window.partitionBy(*_ROUTE_DAY).orderBy(F.desc("moment"))
-    departure = F.when(~cancelled, F.struct("moment", "airline", "flight_number"))
-    opens_day = F.lead("moment").over(backwards).isNull()
-    ordered = timed.withColumns({"same_day": F.min(departure).over(backwards), "opens_day": opens_day})
-    marked = keep_as_table(ordered.where(cancelled | F.col("opens_day")).drop("moment", "delay"))
+    compared = marked.where("cancelled OR moved").withColumn("same_day", F.min("same_day").over(backwards))
 
-    later_days = Window.partitionBy(*ROUTE).orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
-    days = marked.where("opens_day").select(*_ROUTE_DAY, F.min("same_day").over(later_days).alias("later"))
-    replacement = F.coalesce("same_day", "later")
+    # Moved flights open a day too. The one row with its cancellations comes first, so it sees only later days.
+    by_day = Window.partitionBy(*ROUTE).orderBy(F.desc("day"), F.desc("any_cancelled"))
+    later = F.min("same_day").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    days = marked.where("opens_day").withColumn("later", later).where("any_cancelled").select(*_ROUTE_DAY, "later")
+
+    planned, replacement = F.col("scheduled_departure"), F.coalesce("same_day", "later")
     return (
-        marked.where(cancelled)
+        compared.where("cancelled")
+        .withColumnRenamed("moment", "scheduled_departure")
         .join(days, _ROUTE_DAY)
         .select(
             *_FLIGHT,
@@ -49,3 +48,30 @@ def cancellation_rebooking(flights: DataFrame) -> DataFrame:
             F.floor((replacement["moment"] - planned).cast("bigint") / 60).alias("wait_minutes"),
         )
     )
+
+
+def _mark_within_planned_days(flights: DataFrame) -> DataFrame:
+    """The flights that are `cancelled`, have `moved` to another `day` than planned, or open their day.
+
+    `moment` is when a flight left or, if cancelled, was due to. `same_day` is the first departure
+    from then on and `any_cancelled` tells of a cancellation from then on, both among the flights
+    that share its route, planned day and `day`.
+    """
+    rows = flights.where(all_known(_FLIGHT)).select(*_FLIGHT, is_cancelled().alias("cancelled"), "departure_delay")
+    distinct = merge_copies_by_day(rows, ROUTE, FLIGHT_SORT_KEY).withColumnRenamed("day", "planned_day")
+    cancelled, planned = F.col("cancelled"), F.col("scheduled_departure")
+    moment = F.when(cancelled, planned).otherwise(planned + minutes(F.col("departure_delay")))
+    timed = distinct.withColumns({"moment": moment, "day": moment.cast("date")}).where(F.col("moment").isNotNull())
+
+    # Left to the window, the sort would also carry `departure` in every row.
+    ordered = timed.sortWithinPartitions(*_ROUTE_DAY, "planned_day", F.desc("moment"))
+    backwards = Window.partitionBy(*_ROUTE_DAY, "planned_day").orderBy(F.desc("moment"))
+    departure = F.when(~cancelled, F.struct("moment", "airline", "flight_number"))
+    marks = {
+        "same_day": F.min(departure).over(backwards),
+        "any_cancelled": F.bool_or(cancelled).over(backwards),
+        "opens_day": F.lead("moment").over(backwards).isNull(),
+        "moved": F.col("day") != F.col("planned_day"),
+    }
+    marked = ordered.withColumns(marks).where("cancelled OR moved OR opens_day")
+    return marked.drop("scheduled_departure", "departure_delay", "planned_day")

@@ -2,12 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.operators.joins import fits_broadcast
 from skytally.sources.shared import checkpoint
 
+# Fewer rows than this are not worth a task of their own.
+_SMALL_TASK_ROWS = 50_000
+
 
 def split_off_singles(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Rows that are sure to be alone with their key, and all the others. Neither is shuffled.
@@ -21,3 +24,40 @@ def split_off_singles(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, D
         return rows.limit(0), rows
     hashes, matches = F.broadcast(repeated), key_hash == F.col("_repeated")
     return rows.join(hashes, matches, "anti"), rows.join(hashes, matches, "semi")
+
+
+def merge_copies_by_day(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Merge rows that are equal in `group` and `order`, keeping the greatest value of each other column.
+
+    `order` includes `scheduled_departure`, whose date is added as `day`. The rows are shuffled by
+    `group` and `day` instead of by their whole key, so windows over a group's day need no shuffle
+    of their own. Only where copies would crowd a task are they merged before that shuffle.
+    """
+    key, day = [*group, *order], F.to_date("scheduled_departure")
+    values = [name for name in rows.columns if name not in key]
+    partitions, hot = _size_shuffle(rows, key)
+    merged_early = rows.where(hot).groupBy(*key).agg(*(F.max(name).alias(name) for name in values))
+    by_day = rows.where(~hot).unionByName(merged_early).repartition(partitions, *group, day).withColumn("day", day)
+
+    # A window needs one sort, where an aggregate would hold a partial and a final hash table at once.
+    copies = Window.partitionBy(*group, "day", *order).orderBy(*values)
+    all_copies = copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    greatest = {name: F.max(name).over(all_copies) for name in values}
+    return by_day.withColumns(greatest | {"_copy": F.row_number().over(copies)}).where("_copy = 1").drop("_copy")
+
+
+def _size_shuffle(rows: DataFrame, key: Sequence[str]) -> tuple[int, Column]:
+    """The number of partitions for the rows, and a condition that holds for every key too frequent for one.
+
+    There are twice the session's partitions, so that a task can hold two sorts in the memory of
+    one, or fewer for few rows if the session lets partitions be coalesced. Rows are counted in
+    eight hash buckets per partition, and a bucket is hot if it would fill a quarter of a partition.
+    """
+    conf = rows.sparkSession.conf
+    partitions = 2 * int(conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64(*key), F.lit(8 * partitions))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    total = sum(sizes.values())
+    if conf.get("spark.sql.adaptive.coalescePartitions.enabled").lower() == "true":
+        partitions = min(partitions, total // _SMALL_TASK_ROWS + 1)
+    return partitions, bucket.isin([number for number, size in sizes.items() if size > total / partitions / 4])
