delay_chains: shuffle each leg once

Symptom: The query shuffled 250 MB to process 0.05 GB of flights.
Evidence: Every leg moved twice, 83 MB to merge its copies and 151 MB to order its aircraft's day, the second time with its columns repeated in a struct.
Fix: Copies are merged inside one shuffle by aircraft and day, whose sort the linking window reuses. Hot leg keys are still merged before that shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 490 -> 390 s, shuffle 2.64 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.49 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 436 -> 336 MB; at 6 GB of input CPU 1670 -> 1172 s, shuffle 15.97 -> 6.30 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 2.93 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 738 -> 638 MB; with hot keys, at 1 GB of input CPU 449 -> 389 s, shuffle 2.61 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.49 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 436 -> 336 MB.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.flights import all_known, is_cancelled
 from skytally.functions.times import hours
+from skytally.operators.repeats import merge_copies_by_day
 from skytally.schemas import ROUTE
 
 # Must not exceed a day, or legs that are two dates apart could be linked.
@@ -39,10 +40,11 @@ def delay_chains(flights: DataFrame) -> DataFrame:
 
 
 def _legs(flights: DataFrame) -> DataFrame:
-    key = ("tail_number", *_LEG_ORDER)
-    delays = (F.coalesce(F.max(name), F.lit(0)).alias(name) for name in ("arrival_delay", "late_aircraft_delay"))
-    legs = flights.where(all_known(key) & ~is_cancelled()).groupBy(*key).agg(*delays)
-    return legs.withColumn("day", F.to_date("scheduled_departure"))
+    """The distinct legs, already partitioned and sorted for the windows over an aircraft's `day`."""
+    key, delays = ("tail_number", *_LEG_ORDER), ("arrival_delay", "late_aircraft_delay")
+    rows = flights.where(all_known(key) & ~is_cancelled()).select(*key, *delays)
+    legs = merge_copies_by_day(rows, ["tail_number"], _LEG_ORDER)
+    return legs.withColumns({name: F.coalesce(name, F.lit(0)) for name in delays})
 
 
 def _in_order(*columns: str) -> WindowSpec:

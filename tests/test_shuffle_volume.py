@@ -6,7 +6,7 @@ from random import Random
 
 import pytest
 
-from skytally.analytics import rebooking
+from skytally.analytics import chains, rebooking
 from skytally.operators import repeats
 from skytally.queries import all_queries
 from skytally.sources.shared import keep_as_table
@@ -46,7 +46,7 @@ def tangled_flights() -> list[dict]:
 
 
 @pytest.mark.parametrize("hot_copies", [0, 100])
-@pytest.mark.parametrize("name", ["cancellation_rebooking"])
+@pytest.mark.parametrize("name", ["cancellation_rebooking", "delay_chains"])
 def test_copies_and_nulls_keep_their_meaning_over_many_partitions(spark, tmp_path, monkeypatch, name, hot_copies):
     monkeypatch.setattr(repeats, "_SMALL_TASK_ROWS", 100)
     hot = flight(origin_airport="A", destination_airport="B", scheduled_departure=at("2015-03-08 06:00"))
@@ -87,3 +87,27 @@ def test_a_flight_replaces_others_on_the_day_that_it_really_left(spark):
     ]
     result = rebooking.cancellation_rebooking(frame(spark, "flights", flights))
     assert_rows(result.select("flight_number", "next_flight_number"), [(1, 11), (2, 12), (3, 13), (4, 14)])
+
+
+def test_chains_shuffle_the_legs_once_and_then_only_pieces(spark, medium_dir, monkeypatch):
+    monkeypatch.setattr(repeats, "_SMALL_TASK_ROWS", 100)
+    plan = plan_of(QUERIES["delay_chains"](spark, medium_dir))
+    assert shuffles(plan) == 2
+    assert shuffles(plan[plan.rindex("Window") :]) == 1
+
+
+def test_a_leg_takes_each_of_its_delays_from_whichever_copy_has_the_greatest(spark):
+    first = flight(arrival_delay=None)
+    second = flight(scheduled_departure=at("2015-01-10 10:00"), origin_airport="XXB", destination_airport="XXC")
+    third = flight(scheduled_departure=at("2015-01-10 12:00"), origin_airport="XXC", late_aircraft_delay=1.0)
+    flights = [
+        first,
+        first | {"arrival_delay": 30},
+        second | {"arrival_delay": 20, "late_aircraft_delay": None},
+        second | {"arrival_delay": -5, "late_aircraft_delay": 15.0},
+        second | {"scheduled_departure": at("2015-01-10 11:00"), "destination_airport": None},
+        third,
+        third,
+    ]
+    result = chains.delay_chains(frame(spark, "flights", flights))
+    assert_rows(result, [("T1", first["scheduled_departure"], "XXA", "XXB", 30, 2, 16.0)])
