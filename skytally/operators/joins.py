delay_rate_restatement: shuffle only what an update can change

Symptom: Once the updated keys exceeded the broadcast limit, the query shuffled 84 MB to process 0.05 GB; below that limit, 10 MB.
Evidence: With the limit set to 0, all 3.6 million flights (71 MB) moved to meet 137,000 keys. At any limit, updates moved with all 21 columns (10 MB).
Fix: Updates are cut to key, month and lateness before the winner is chosen. Above the limit, Spark's Bloom filter of the keys, 8 MiB at most, keeps flights that cannot match out of the join; it is skipped beyond 16.8 million keys.
Effect: at 1 GB of input CPU 303 -> 210 s, shuffle 0.86 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.45 GB, longest task 9 -> 3 s, peak JVM execution memory of a task 441 -> 109 MB; at 6 GB of input CPU 686 -> 554 s, shuffle 5.15 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 2.73 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 304 -> 252 MB; with hot keys, at 1 GB of input CPU 341 -> 216 s, shuffle 0.86 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.44 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 441 -> 109 MB.

@@ -1,8 +1,8 @@
-"""Join helpers: null-safe keys, and broadcasts that are checked against a measured size."""
+"""Join helpers: null-safe keys, broadcasts that are checked against a measured size, and sparse matches."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_SETTING = "spark.skytally.broadcastLimitBytes"
@@ -11,6 +11,15 @@ BROADCAST_LIMIT_SETTING = "spark.skytally.broadcastLimitBytes"
 _HEAP_SHARE = 1 / 32
 _MAX_DEFAULT_LIMIT = 512 * 1024 * 1024
 
+# Spark cuts every Bloom filter down to this setting, 8 MiB by default.
+BLOOM_BITS_SETTING = "spark.sql.optimizer.runtime.bloomFilter.maxNumBits"
+
+# With so many bits, a filter lets about 2% of the other keys pass. Under half as many are not worth a scan.
+_BLOOM_BITS_PER_KEY = 8
+
+# Every task sends a filter of the full size, so it should have many keys to put in.
+_BLOOM_KEYS_PER_TASK = 1_000_000
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named keys, with null matching null; the left side's keys are kept."""
@@ -19,6 +28,19 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
 
 
+def left_join_sparse(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join with a checkpointed table that only few of the rows match.
+
+    A small table is broadcast. Otherwise the rows are read twice: those that a Bloom filter of its
+    keys lets pass are shuffled and joined, and the others, which cannot match, stay where they are.
+    """
+    side, stored_keys = broadcast_if_small(stored), stored.select(*keys)
+    shuffled, hashed_alike = side is stored, rows.select(*keys).dtypes == stored_keys.dtypes
+    may_match = _might_be_among(stored_keys) if shuffled and hashed_alike else F.lit(True)
+    joined = rows.where(may_match).join(side, list(keys), "left")
+    return joined.unionByName(rows.where(~may_match), allowMissingColumns=True)
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Mark a checkpointed table for broadcast if it `fits_broadcast`.
 
@@ -45,3 +67,25 @@ def broadcast_limit(spark: SparkSession) -> int:
     executor_heap = spark._jsc.getConf().getSizeAsBytes("spark.executor.memory", "1g")
     own_heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
     return min(int(min(executor_heap, own_heap) * _HEAP_SHARE), _MAX_DEFAULT_LIMIT)
+
+
+def _might_be_among(keys: DataFrame) -> Column:
+    """False only if `keys` lacks a row's values in its columns; never null. Always true for too many keys."""
+    spark, count = keys.sparkSession, keys.count()
+    bits = count * _BLOOM_BITS_PER_KEY
+    if count == 0:
+        return F.lit(False)
+    if int(spark.conf.get(BLOOM_BITS_SETTING)) < bits / 2:
+        return F.lit(True)
+
+    key_hash, sizes = F.xxhash64(*keys.columns), (F.lit(size).cast("bigint") for size in (count, bits))
+    build = _spark_expression(spark, "aggregate.BloomFilterAggregate", key_hash, *sizes)
+    bloom_filter = keys.coalesce(count // _BLOOM_KEYS_PER_TASK + 1).agg(build).scalar()
+    return _spark_expression(spark, "BloomFilterMightContain", bloom_filter, key_hash)
+
+
+def _spark_expression(spark: SparkSession, name: str, *arguments: Column) -> Column:
+    """One of Spark's built-in expressions for which neither PySpark nor SQL has a function."""
+    package = spark._jvm.org.apache.spark.sql
+    children = (spark._jsparkSession.expression(argument._jc) for argument in arguments)
+    return Column(package.classic.ExpressionUtils.column(getattr(package.catalyst.expressions, name)(*children)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.flights import all_known, is_late
 from skytally.functions.times import date_label
-from skytally.operators.joins import broadcast_if_small, fits_broadcast
+from skytally.operators.joins import fits_broadcast, left_join_sparse
 from skytally.schemas import FLIGHT_KEY, FLIGHT_SORT_KEY, TABLE_TYPES, ddl
 from skytally.sources.outputs import publish
 from skytally.sources.partitioned_table import PartitionedTable
@@ -87,15 +87,17 @@ def run_merge(flights: DataFrame, updates: DataFrame, output: str) -> DataFrame:
 def delay_rate_restatement(flights: DataFrame, updates: DataFrame) -> DataFrame:
     """The airline months whose flights or late flights the updates would change, before and after.
 
-    Nothing is merged: one narrow pass marks each flight as staying or going.
+    Nothing is merged: each flight is marked as staying or going. Updates are first reduced to what
+    is counted, and only flights that one of them may concern are shuffled.
     """
     group = ("airline", "year", "month")
-    winners = checkpoint(winning_updates(updates))
-    replaced = broadcast_if_small(winners.select(*FLIGHT_KEY, "update_id"))
-    existing = flights.join(replaced, list(FLIGHT_SORT_KEY), "left").select(
-        *group, is_late().alias("late"), F.lit(True).alias("before"), replaced["update_id"].isNull().alias("after")
+    narrow = updates.select("update_id", "change_type", *FLIGHT_KEY, "year", "month", is_late().alias("late"))
+    winners = checkpoint(winning_updates(narrow))
+    # Flights keep their delays until after the join: without them, a hot key compresses too well to be split.
+    existing = left_join_sparse(flights, winners.select(*FLIGHT_KEY, "update_id"), FLIGHT_SORT_KEY).select(
+        *group, is_late().alias("late"), F.lit(True).alias("before"), F.col("update_id").isNull().alias("after")
     )
-    added = winners.where(F.col("change_type") == UPSERT).select(*group, is_late(), F.lit(False), F.lit(True))
+    added = winners.where(F.col("change_type") == UPSERT).select(*group, "late", F.lit(False), F.lit(True))
 
     before, after, late = F.col("before"), F.col("after"), F.col("late")
     counts = (

@@ -5,15 +5,20 @@ from datetime import timedelta
 from random import Random
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skytally.analytics import chains, rebooking
 from skytally.operators import repeats
+from skytally.operators.joins import BLOOM_BITS_SETTING, left_join_sparse
+from skytally.plans import corrections
 from skytally.queries import all_queries
-from skytally.sources.shared import keep_as_table
+from skytally.schemas import FLIGHT_KEY
+from skytally.sources.shared import checkpoint, keep_as_table
 from skytally.sources.tables import read_table
 from tests.support.compare import assert_matches_sql, assert_rows, statement_of
 from tests.support.conditions import NO_BROADCASTS, settings
-from tests.support.tables import at, flight, frame, write_tables
+from tests.support.tables import at, flight, frame, update, write_tables
 from tests.test_scaling import plan_of
 
 QUERIES = all_queries()
@@ -23,6 +28,19 @@ def shuffles(plan: str) -> int:
     return len(re.findall(r"\bExchange", plan))
 
 
+def shuffled_rows(result: DataFrame) -> int:
+    """Compute a result, without adaptive execution, and count the rows that its shuffles write."""
+
+    def written(node) -> int:
+        own, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = sum(written(children.apply(number)) for number in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    with settings(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        result.collect()
+    return written(result._jdf.queryExecution().executedPlan())
+
+
 def tangled_flights() -> list[dict]:
     """Flights with so few keys that they tie and repeat with other values; any column may be null."""
     random = Random(3)
@@ -111,3 +129,53 @@ def test_a_leg_takes_each_of_its_delays_from_whichever_copy_has_the_greatest(spa
     ]
     result = chains.delay_chains(frame(spark, "flights", flights))
     assert_rows(result, [("T1", first["scheduled_departure"], "XXA", "XXB", 30, 2, 16.0)])
+
+
+def test_restatement_keeps_of_an_update_only_what_it_counts(spark, small_dir, monkeypatch):
+    kept = set()
+
+    def recorded(rows):
+        kept.update(rows.columns)
+        return checkpoint(rows)
+
+    monkeypatch.setattr(corrections, "checkpoint", recorded)
+    QUERIES["delay_rate_restatement"](spark, small_dir)
+    assert kept == {*FLIGHT_KEY, "update_id", "change_type", "year", "month", "late"}
+
+
+def test_restatement_shuffles_few_flights_when_the_updates_are_too_many_to_broadcast(spark, tmp_path):
+    flights = [flight(flight_number=number) for number in range(10_000)]
+    updates = [update(number, "delete", flight_number=number) for number in range(0, 10_000, 100)]
+    with settings(spark, NO_BROADCASTS):
+        data_dir = write_tables(tmp_path, flights=flights, flight_updates=updates)
+        result = QUERIES["delay_rate_restatement"](spark, data_dir)
+        assert 2 * len(updates) <= shuffled_rows(result) < len(flights) / 10
+        assert_rows(result, [("AA", 2015, 1, 10_000, 9_900, 0, 0, 0.0, 0.0)])
+
+
+@pytest.mark.parametrize("filter_size", [{}, {BLOOM_BITS_SETTING: "1"}])
+@pytest.mark.parametrize("folder", ["small_dir", "awkward_dir", "empty_dir"])
+def test_restatement_holds_without_broadcasts_whether_or_not_a_filter_fits(request, spark, folder, filter_size):
+    query, data_dir = QUERIES["delay_rate_restatement"], request.getfixturevalue(folder)
+    with settings(spark, NO_BROADCASTS | filter_size):
+        assert_matches_sql(query(spark, data_dir), statement_of(query), data_dir)
+
+
+@pytest.mark.parametrize("conditions", [{}, NO_BROADCASTS])
+def test_restatement_removes_every_copy_and_no_flight_with_a_null_key(spark, conditions):
+    flights = [flight(arrival_delay=5), flight(month=None), flight(flight_number=None), flight(flight_number=2)] * 2
+    updates = [update(1, "delete"), update(2, departure_delay=None), update(3, "delete", flight_number=None)] * 2
+    tables = frame(spark, "flights", flights), frame(spark, "flight_updates", updates)
+    with settings(spark, conditions):
+        assert_rows(
+            corrections.delay_rate_restatement(*tables),
+            [("AA", 2015, 1, 6, 5, 2, 0, 1 / 3, 0.0), ("AA", 2015, None, 2, 0, 0, 0, 0.0, None)],
+        )
+
+
+@pytest.mark.parametrize(("count", "kind"), [(0, "bigint"), (5, "bigint"), (5, "int")])
+def test_a_sparse_join_keeps_every_row_and_finds_every_match(spark, count, kind):
+    stored = checkpoint(spark.range(count).select(F.col("id").cast(kind), F.lit("found").alias("mark")))
+    with settings(spark, NO_BROADCASTS):
+        result = left_join_sparse(spark.range(500), stored, ["id"])
+        assert_rows(result, [(number, "found" if number < count else None) for number in range(500)])
